@@ -46,7 +46,12 @@ def order_facts(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> D
 
 
 def _unit_price(total: Column, qty: Column) -> Column:
-    return F.when(qty != 0, F.try_divide(total, qty))
+    """Revenue per unit, NULL at zero units.
+
+    The sums stay exact decimals; the quotient is taken in double, because a
+    decimal quotient would be rounded to a fixed scale before publication.
+    """
+    return F.when(qty != 0, F.try_divide(total.cast("double"), qty.cast("double")))
 
 
 def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
