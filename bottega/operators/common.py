@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Number of tasks over which rows with a NULL join key are spread.
+NULL_KEY_SPREAD = 256
+SPREAD_KEY = "_null_key_spread"
+
 
 def all_present(cols: list[str]) -> Column:
     """True when every named column is non-NULL (a key that can match)."""
@@ -28,17 +32,21 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
-def left_join_present_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left equi-join where rows with a NULL key part bypass the join.
+def left_join_present_keys(left: DataFrame, right: DataFrame, keys: list[str],
+                           spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left equi-join in one pass, where rows with a NULL key part cannot pile into one task.
 
-    NULL keys never match, but a shuffle join still sends them all to one
-    task; routing them around the join keeps a large NULL group from becoming
-    one skewed partition.  The result equals ``left.join(right, keys, "left")``.
+    NULL keys never match, but hash partitioning would send them all to one
+    task.  Both sides carry one extra join key: 0 on every right row and on
+    left rows whose key is complete; for a left row with a NULL key part, a
+    value in 1..``spread`` taken from a hash of the row.  Such rows still
+    match nothing, but they spread over many tasks, and the input is read
+    once.  Identical rows share a hash, so a hot group of exact copies is
+    left to adaptive execution's skew-join splitting.  The result equals
+    ``left.join(right, keys, "left")``.
     """
-    extra = [c for c in right.columns if c not in keys]
     present = all_present(keys)
-    matched = left.filter(present).join(right.filter(all_present(keys)), keys, "left")
-    missing = left.filter(~present)
-    for c in extra:
-        missing = missing.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(missing)
+    salt = F.when(present, F.lit(0)).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(spread)) + 1)
+    salted = left.withColumn(SPREAD_KEY, salt)
+    keyed = right.filter(all_present(keys)).withColumn(SPREAD_KEY, F.lit(0))
+    return salted.join(keyed, [*keys, SPREAD_KEY], "left").drop(SPREAD_KEY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,12 +148,16 @@ def backfill_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the history zone, insert missing history rows into live, one status row per table."""
     wh = Warehouse(spark, data_dir)
-    rows = []
-    for table in ARCHIVED:
+
+    def backfill(table: str) -> tuple:
         history = wh.history_zone(table).count()
         live = wh.load(table).count()
         merged = wh.backfilled(table).count()
-        rows.append((table, history, merged - live, merged))
+        return table, history, merged - live, merged
+
+    # The three tables are independent; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(ARCHIVED)) as pool:
+        rows = list(pool.map(backfill, ARCHIVED))
     return spark.createDataFrame(rows, "table_name string, history_rows bigint, inserted bigint, live_rows bigint")
 
 

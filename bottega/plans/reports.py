@@ -40,6 +40,8 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_daily_table(wh: Warehouse) -> DataFrame:
     """The daily supplier table with exact decimal measures, written once per run."""
     def build() -> DataFrame:
+        wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS),
+                   wh.catalog)
         shipped = R.shipped_lines(wh.backfilled(config.ORDER_LINES))
         return R.supplier_sales_daily(shipped, _catalog(wh), wh.backfilled(config.ORDER_HEADERS))
     return wh._store("reports/supplier_daily", build)
@@ -109,8 +111,10 @@ def stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_daily_table(wh: Warehouse) -> DataFrame:
-    return wh._store("reports/stock_daily",
-                     lambda: R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh)))
+    def build() -> DataFrame:
+        wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), wh.catalog)
+        return R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh))
+    return wh._store("reports/stock_daily", build)
 
 
 def stock_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ executor only recomputes from the last written table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,17 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
 
+    def prepare(self, *steps) -> None:
+        """Build several independent tables at once, from driver threads.
+
+        Each step is a zero-argument callable such as ``lambda:
+        wh.backfilled(t)``; their Spark jobs share the cluster instead of
+        queuing behind each other.  Steps must store distinct tables.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -100,10 +113,18 @@ class Warehouse:
         return self._store(f"history/{table}", lambda: self.history(table))
 
     def backfilled(self, table: str) -> DataFrame:
-        """Live table plus history rows whose key it lacks (the live row always wins)."""
-        return self._store(
-            f"merged/{table}",
-            lambda: insert_missing(self.load(table), self.history_zone(table), config.TABLE_KEYS[table]))
+        """Live table plus history rows whose key it lacks (the live row always wins).
+
+        History rows come from the history zone when this run has written it,
+        else straight from the cleaned raw rows (the same rows), so jobs that
+        only need the merged table do not write a zone copy first.
+        """
+        def build() -> DataFrame:
+            history = self._stored.get(f"history/{table}")
+            if history is None:
+                history = self.history(table)
+            return insert_missing(self.load(table), history, config.TABLE_KEYS[table])
+        return self._store(f"merged/{table}", build)
 
     # Catalog ------------------------------------------------------------
 

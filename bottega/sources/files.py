@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bottega import config
+from bottega.operators.common import bounded_broadcast
 
 
 def binary_listing(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -65,7 +66,7 @@ def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     of unknown time.
     """
     marks = ledger.groupBy("folder").agg(F.max("processed_at").alias("_mark"))
-    joined = files.join(F.broadcast(marks), "folder", "left")
+    joined = files.join(bounded_broadcast(marks), "folder", "left")
     keep = F.col("_mark").isNull() | F.col("created_time").isNull() | (F.col("created_time") > F.col("_mark"))
     return joined.filter(keep).drop("_mark")
 
