@@ -91,31 +91,59 @@ def rate_bands(rates: DataFrame) -> DataFrame:
     return usable.groupBy("market", "tabella", "classe").agg(F.array_sort(F.collect_list(band)).alias("bands"))
 
 
-def stepped_fee(items: DataFrame, rates: DataFrame, markets: Sequence[str] = config.MARKETS,
-                rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
-    """Fee and status per item and market from classified items and the long rate table.
+def _fee(bands: Column, step: Column, billable: Column) -> tuple[Column, Column]:
+    """(fee, status) of one item in one market from that market's sorted bands for its class.
 
-    Flat classes take the lowest band at or above the billable weight and pay
-    its price; stepped classes take their lowest band and add one increment
-    per started step above it.  No class, no rate or no band gives 0 with
-    ``fee_status`` no_class, no_rate or no_band.
+    Flat classes (step 0) take the lowest band at or above the billable
+    weight and pay its price; stepped classes take their lowest band and add
+    one increment per started step above it.  No class, no rate or no band
+    gives 0 with status no_class, no_rate or no_band.
     """
-    bands = bounded_broadcast(rate_bands(rates).withColumnRenamed("classe", "CLASSE"))
-    per_market = items.withColumn("market", F.explode(F.array(*[F.lit(m) for m in markets])))
-    joined = per_market.join(bands.withColumnRenamed("tabella", "TABELLA"), ["market", "TABELLA", "CLASSE"], "left")
-    step = F.try_element_at(class_steps(rules), F.concat_ws("|", F.col("TABELLA"), F.col("CLASSE")))
-    billable = F.col("billable_g")
-    flat_band = F.get(F.filter("bands", lambda b: b.band_g >= billable), 0)
-    low_band = F.get(F.col("bands"), 0)
+    flat_band = F.get(F.filter(bands, lambda b: b.band_g >= billable), 0)
+    low_band = F.get(bands, 0)
     over = billable - low_band.band_g
     steps = F.when(over > 0, F.ceil(over / step)).otherwise(F.lit(0))
     fee = F.when(step == 0, flat_band.price).otherwise(low_band.price + steps * low_band.increment)
     status = (F.when(step.isNull(), F.lit("no_class"))
-              .when(F.col("bands").isNull(), F.lit("no_rate"))
+              .when(bands.isNull(), F.lit("no_rate"))
               .when((step == 0) & flat_band.isNull(), F.lit("no_band"))
               .otherwise(F.lit("ok")))
-    return joined.withColumn("fee_status", status).withColumn(
-        "fee", F.when(F.col("fee_status") == "ok", fee.cast("double")).otherwise(F.lit(0.0))).drop("bands")
+    return F.when(status == "ok", fee.cast("double")).otherwise(F.lit(0.0)), status
+
+
+def _step(rules: Sequence[SizeClass]) -> Column:
+    return F.try_element_at(class_steps(rules), F.concat_ws("|", F.col("TABELLA"), F.col("CLASSE")))
+
+
+def stepped_fee(items: DataFrame, rates: DataFrame, markets: Sequence[str] = config.MARKETS,
+                rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
+    """Fee and status per item and market (long form) from classified items and the long rate table."""
+    bands = bounded_broadcast(rate_bands(rates).withColumnRenamed("classe", "CLASSE"))
+    per_market = items.withColumn("market", F.explode(F.array(*[F.lit(m) for m in markets])))
+    joined = per_market.join(bands.withColumnRenamed("tabella", "TABELLA"), ["market", "TABELLA", "CLASSE"], "left")
+    fee, status = _fee(F.col("bands"), _step(rules), F.col("billable_g"))
+    return joined.withColumn("fee_status", status).withColumn("fee", fee).drop("bands")
+
+
+def market_bands(rates: DataFrame, markets: Sequence[str] = config.MARKETS) -> DataFrame:
+    """One row per (rate table, class) holding each market's sorted bands as ``bands_<market>``."""
+    return rate_bands(rates).groupBy(F.col("tabella").alias("TABELLA"), F.col("classe").alias("CLASSE")).agg(
+        *[F.first(F.when(F.col("market") == m, F.col("bands")), ignorenulls=True).alias(f"bands_{m}")
+          for m in markets])
+
+
+def fee_columns(items: DataFrame, bands: DataFrame, markets: Sequence[str] = config.MARKETS,
+                rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
+    """Items with one ``Trasporto <market>`` fee column per market, priced row by row.
+
+    ``bands`` is ``market_bands`` output: one small row per class, checked
+    for size and broadcast, so the items are never shuffled and the four
+    fees are plain projections.
+    """
+    joined = items.join(bounded_broadcast(bands), ["TABELLA", "CLASSE"], "left")
+    step = _step(rules)
+    fees = [_fee(F.col(f"bands_{m}"), step, F.col("billable_g"))[0].alias(f"Trasporto {m}") for m in markets]
+    return joined.select(*items.columns, *fees)
 
 
 def attach_fees(items: DataFrame, fees: DataFrame, markets: Sequence[str] = config.MARKETS) -> DataFrame:

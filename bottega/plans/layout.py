@@ -12,19 +12,39 @@ from bottega.functions.names import output_name
 from bottega.operators import layout as L
 from bottega.sources import tables
 from bottega.sources.files import route
+from bottega.sources.sinks import overwrite_table
 
 DEFAULT_DAY = dt.date(2025, 12, 31)
 
 
 class Layouts:
-    """The layout tables of one run, built from ``ocr_pages`` and ``model_replies``."""
+    """The layout tables of one run, built from ``ocr_pages`` and ``model_replies``.
 
-    def __init__(self, pages: DataFrame, replies: DataFrame):
+    Several tables feed many others (the logical blocks, their words, the
+    corrected texts and the block boxes).  With ``keep=True`` each of those is
+    written once under a fresh run folder in the shared checkpoint directory
+    and read back, so it is computed once per run and later steps start from
+    written files; with ``keep=False`` everything stays one lazy plan.
+    """
+
+    def __init__(self, pages: DataFrame, replies: DataFrame, keep: bool = True):
         self.pages = pages
         self.replies = replies
+        self.keep = keep
+        self._root: str | None = None
+        self._kept: dict[str, DataFrame] = {}
+
+    def _stored(self, name: str, build) -> DataFrame:
+        if not self.keep:
+            return build()
+        if name not in self._kept:
+            if self._root is None:
+                self._root = tables.new_run_folder(self.pages.sparkSession, "layouts")
+            self._kept[name] = overwrite_table(build(), f"{self._root}/{name}")
+        return self._kept[name]
 
     def logical(self) -> DataFrame:
-        return L.parse_logical_blocks(self.replies)
+        return self._stored("logical", lambda: L.parse_logical_blocks(self.replies))
 
     def corrections(self) -> DataFrame:
         return L.parse_corrections(self.replies)
@@ -39,16 +59,17 @@ class Layouts:
         return L.append_missing_blocks(self.logical(), self.applied())
 
     def corrected(self) -> DataFrame:
-        return L.apply_corrections(self.logical(), L.parse_translations(self.replies), self.applied(), self.appended())
+        return self._stored("corrected", lambda: L.apply_corrections(
+            self.logical(), L.parse_translations(self.replies), self.applied(), self.appended()))
 
     def words(self) -> DataFrame:
-        return L.logical_block_words(self.logical(), self.pages)
+        return self._stored("words", lambda: L.logical_block_words(self.logical(), self.pages))
 
     def kept_words(self) -> DataFrame:
         return L.drop_protected(self.words(), self.corrected())
 
     def boxes(self) -> DataFrame:
-        return L.block_boxes(self.words())
+        return self._stored("boxes", lambda: L.block_boxes(self.words()))
 
     def sizes(self) -> DataFrame:
         return L.page_sizes(self.pages)

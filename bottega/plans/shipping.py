@@ -70,12 +70,12 @@ def stepped_fee(spark, data_dir):
 
 def shipping_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items plus sides, weights, class and one fee column per market, exported with a header."""
-    items = priced_items(spark, data_dir)
-    fees = S.stepped_fee(items, RT.unify_rate_cards(rate_cards_table(spark, data_dir)))
-    out = S.attach_fees(items, fees).select(
+    root = tables.new_run_folder(spark, "shipping")
+    bands = sinks.overwrite_table(S.market_bands(RT.unify_rate_cards(rate_cards_table(spark, data_dir))),
+                                  f"{root}/bands")
+    out = S.fee_columns(priced_items(spark, data_dir), bands).select(
         "file_name", "row_no", "SKU", "DIMENSIONI", "TABELLA", "d1", "d2", "d3", "PESO_G",
         "volumetric_g", "billable_g", "CLASSE", *[f"Trasporto {m}" for m in config.MARKETS])
-    root = tables.new_run_folder(spark, "shipping")
     safe = out.toDF(*[c.replace(" ", "_") for c in out.columns])
     return sinks.export_table(safe, f"{root}/fees").toDF(*out.columns)
 
