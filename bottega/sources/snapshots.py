@@ -1,0 +1,147 @@
+"""Zipped SQLite snapshot exports as Spark tables.
+
+A weekly export is a ZIP archive holding one SQLite database.  Archives are
+unsplittable, so the unit of parallelism is the archive: each scan task opens
+its archives in memory with the standard library (``zipfile``, ``sqlite3``)
+and yields Arrow batches.  Work therefore scales with the number of archives,
+no archive passes through the driver, and a table is streamed out in bounded
+batches, never held whole.  An empty database file counts as one without
+tables.
+
+* ``snapshot_tables`` lists, per archive, the tables of its database with
+  their row counts (names with spaces or ``-`` become ``_``).
+* ``scan_snapshot`` reads one table from every archive into one DataFrame,
+  tagged with the archive name.  SQLite cells need not match their declared
+  type, so every column arrives as text and callers cast what they need.
+"""
+
+from __future__ import annotations
+
+import io
+import sqlite3
+import zipfile
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+TABLES_SCHEMA = "archive string, table_name string, source_name string, rows bigint"
+BATCH_ROWS = 50_000
+
+
+def table_name(source: str) -> str:
+    """Table name as the warehouse stores it: spaces and '-' become '_'."""
+    return source.replace(" ", "_").replace("-", "_")
+
+
+def _database(content: bytes) -> sqlite3.Connection:
+    """Open the first top-level ``.sqlite`` file of a ZIP archive, in memory."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        members = [n for n in archive.namelist() if "/" not in n.strip("/") and n.lower().endswith(".sqlite")]
+        if not members:
+            raise ValueError("the archive holds no top-level .sqlite file")
+        data = archive.read(members[0])
+    db = sqlite3.connect(":memory:")
+    if data:
+        db.deserialize(data)
+    return db
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _source_tables(db: sqlite3.Connection) -> list[str]:
+    rows = db.execute("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name").fetchall()
+    return [r[0] for r in rows if not r[0].startswith("sqlite_")]
+
+
+def _archive_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _archives(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Archive files with their content.
+
+    The scan reads each file whole inside the task that processes it and packs
+    files into partitions of at most ``spark.sql.files.maxPartitionBytes``, so
+    archive bytes are never shuffled and a task holds a bounded amount.
+    """
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+
+
+def snapshot_tables(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """One row per archive and table of its database, with the table's row count."""
+    def list_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                db = _database(content)
+                names = _source_tables(db)
+                counts = [db.execute(f"SELECT count(*) FROM {_quoted(n)}").fetchone()[0] for n in names]
+                db.close()
+                yield pa.RecordBatch.from_pydict({
+                    "archive": [_archive_name(file_path)] * len(names),
+                    "table_name": [table_name(n) for n in names],
+                    "source_name": names,
+                    "rows": counts,
+                }, schema=pa.schema([("archive", pa.string()), ("table_name", pa.string()),
+                                     ("source_name", pa.string()), ("rows", pa.int64())]))
+
+    return _archives(spark, path, glob).mapInArrow(list_tables, TABLES_SCHEMA)
+
+
+def snapshot_columns(spark: SparkSession, path: str, table: str, glob: str = "*.zip") -> list[str]:
+    """Columns of ``table`` across all archives, in first-seen order (a small listing job)."""
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                db = _database(content)
+                names = [n for n in _source_tables(db) if table_name(n) == table]
+                cols = [r[1] for n in names[:1] for r in db.execute(f"PRAGMA table_info({_quoted(n)})").fetchall()]
+                db.close()
+                yield pa.RecordBatch.from_pydict({
+                    "archive": [_archive_name(file_path)] * len(cols),
+                    "position": list(range(len(cols))),
+                    "column": cols,
+                }, schema=pa.schema([("archive", pa.string()), ("position", pa.int64()), ("column", pa.string())]))
+
+    listed = _archives(spark, path, glob).mapInArrow(columns, "archive string, position bigint, column string")
+    firsts = listed.groupBy("column").agg(F.min(F.struct("archive", "position")).alias("_first"))
+    return [r.column for r in firsts.orderBy("_first").collect()]
+
+
+def scan_snapshot(spark: SparkSession, path: str, table: str, glob: str = "*.zip",
+                  columns: list[str] | None = None) -> DataFrame:
+    """Every row of ``table`` in every archive, as text columns plus the archive name.
+
+    An archive without the table contributes no rows; a column missing from
+    one archive is NULL there.  ``columns`` skips the discovery job when the
+    caller already knows them.
+    """
+    cols = columns if columns is not None else snapshot_columns(spark, path, table, glob)
+    schema = StructType([StructField("archive", StringType())] + [StructField(c, StringType()) for c in cols])
+    arrow_schema = pa.schema([("archive", pa.string())] + [(c, pa.string()) for c in cols])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                db = _database(content)
+                names = [n for n in _source_tables(db) if table_name(n) == table]
+                if names:
+                    present = {r[1] for r in db.execute(f"PRAGMA table_info({_quoted(names[0])})").fetchall()}
+                    select = ", ".join(f"CAST({_quoted(c)} AS TEXT)" if c in present else "NULL" for c in cols)
+                    cursor = db.execute(f"SELECT {select} FROM {_quoted(names[0])}")
+                    archive = _archive_name(file_path)
+                    while True:
+                        rows = cursor.fetchmany(BATCH_ROWS)
+                        if not rows:
+                            break
+                        data = {"archive": [archive] * len(rows)}
+                        for i, c in enumerate(cols):
+                            data[c] = [r[i] for r in rows]
+                        yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+                db.close()
+
+    return _archives(spark, path, glob).mapInArrow(read, schema)

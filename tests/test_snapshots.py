@@ -1,0 +1,64 @@
+"""Snapshot archives: tables listed and scanned back exactly from small archives built here."""
+
+from __future__ import annotations
+
+import sqlite3
+import tempfile
+import zipfile
+from collections import Counter
+from pathlib import Path
+
+import pytest
+
+from bottega.sources.snapshots import scan_snapshot, snapshot_tables
+
+
+def _archive(folder: Path, name: str, tables: dict[str, tuple[list[str], list[tuple]]]) -> None:
+    """Write ``name`` (a zip holding one SQLite file) with the given tables."""
+    db_path = folder / f"{name}.sqlite"
+    db = sqlite3.connect(db_path)
+    for table, (cols, rows) in tables.items():
+        db.execute(f'CREATE TABLE "{table}" ({", ".join(c + " TEXT" for c in cols)})')
+        db.executemany(f'INSERT INTO "{table}" VALUES ({", ".join("?" for _ in cols)})', rows)
+    db.commit()
+    db.close()
+    with zipfile.ZipFile(folder / name, "w") as z:
+        z.write(db_path, arcname="export.sqlite")
+        z.writestr("leggimi.txt", "not a database")
+    db_path.unlink()
+
+
+@pytest.fixture(scope="module")
+def inbox():
+    folder = Path(tempfile.mkdtemp(prefix="snapshots-"))
+    lines = ["ORDINE", "NUMERO_RIGA", "sku"]
+    _archive(folder, "export_20250302.zip", {
+        "dbo.ordini righe": (lines, [("1", "1", " A "), ("1", "2", None), ("2", "1", "B")]),
+        "dbo-movimenti": (["SKU", "QTA"], [("A", "3")]),
+    })
+    # The second archive's lines carry one more column and store a number in a text column.
+    _archive(folder, "export_20250309.zip", {
+        "dbo.ordini righe": (lines + ["note"], [("3", "1", "C", "x"), ("3", "2", 7, None)]),
+    })
+    _archive(folder, "export_20250316.zip", {})
+    return str(folder)
+
+
+def test_tables_per_archive(spark, inbox):
+    got = {(r.archive, r.table_name, r.rows) for r in snapshot_tables(spark, inbox).collect()}
+    assert got == {("export_20250302.zip", "dbo.ordini_righe", 3), ("export_20250302.zip", "dbo_movimenti", 1),
+                   ("export_20250309.zip", "dbo.ordini_righe", 2)}
+
+
+def test_scan_round_trip_across_archives(spark, inbox):
+    df = scan_snapshot(spark, inbox, "dbo.ordini_righe")
+    assert df.columns == ["archive", "ORDINE", "NUMERO_RIGA", "sku", "note"]
+    got = Counter(tuple(r) for r in df.collect())
+    assert got == Counter([
+        ("export_20250302.zip", "1", "1", " A ", None), ("export_20250302.zip", "1", "2", None, None),
+        ("export_20250302.zip", "2", "1", "B", None), ("export_20250309.zip", "3", "1", "C", "x"),
+        ("export_20250309.zip", "3", "2", "7", None)])
+
+
+def test_missing_table_gives_no_rows(spark, inbox):
+    assert scan_snapshot(spark, inbox, "dbo_giacenze", columns=["ID"]).count() == 0
