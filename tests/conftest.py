@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folder."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def _folder(name: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,7 @@ def spark():
         .appName("bottega-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
@@ -39,14 +41,14 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return str(data_root() / "sf0.01")
+    return _folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
-    return str(data_root() / "sf0.001")
+    return _folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_root() / "odd")
+    return _folder("odd")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bottega.plans import catalog, ingest, layout, reports, shipping
-from conftest import data_root
+from data_paths import data_root
 
 JOBS = {
     "supplier_report_monthly": reports.supplier_report_monthly,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bottega.operators import reports as R
 from bottega.plans import reports as jobs
-from conftest import data_root
+from data_paths import data_root
 
 LINES = "ORDINE long, NUMERO_RIGA long, sku string, qta_spedita long, DATAISO string, DATA_SPEDIZIONE string, " \
         "PREZZO_UNITARIO string, PREZZO_TOTALE string"
