@@ -16,7 +16,7 @@ from bottega.plans.warehouse import ARCHIVED, RAW_TABLES, Warehouse
 from bottega.sources import files as FS
 from bottega.sources import tables
 
-# Reference time of a weekly run when none is given (UTC).
+# Time a weekly run is evaluated at when none is given (UTC).
 DEFAULT_NOW = dt.datetime(2025, 12, 31, 0, 0, 0)
 
 SNAPSHOT_TABLES = [config.ORDER_LINES, config.ORDER_HEADERS, config.MOVEMENTS, config.ATTRIBUTES, config.ARTICLES]

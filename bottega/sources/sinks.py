@@ -41,14 +41,15 @@ def publish_dated(df: DataFrame, root: str, report: str, day: dt.date) -> DataFr
     Control characters are stripped on the way out.  Returns the stored copy.
     """
     out = scrub_controls(df).withColumn("report", F.lit(report)).withColumn("report_date", F.lit(day))
-    if out.isEmpty():
-        log.warning("report %s for %s is empty", report, day)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report", "report_date")
         .parquet(root))
     stored = df.sparkSession.read.parquet(root)
-    return stored.filter((F.col("report") == report) & (F.col("report_date") == F.lit(day)))
+    copy = stored.filter((F.col("report") == report) & (F.col("report_date") == F.lit(day)))
+    if copy.isEmpty():
+        log.warning("report %s for %s is empty", report, day)
+    return copy
 
 
 def published_copies(spark: SparkSession, root: str) -> DataFrame:
