@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bottega.operators.common import all_present, bounded_broadcast
@@ -92,14 +92,15 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     failed = _resolve_failures(order, {(r._later, r._before) for r in pairs})
 
     good = rows.filter(~F.col(RANK).isin(list(failed))) if failed else rows
-    w = Window.partitionBy(*keys)
-    first_rank = F.min(RANK).over(w)
-    last_rank = F.max(RANK).over(w)
-    staged = good.filter(present).withColumn("_first", first_rank).withColumn("_last", last_rank)
-    staged = staged.withColumn("_first_n", F.sum(F.when(F.col(RANK) == F.col("_first"), 1).otherwise(0)).over(w))
-    latest = staged.filter(F.col(RANK) == F.col("_last"))
+    good_counts = counts.filter(~F.col(RANK).isin(list(failed))) if failed else counts
+    # Per key: first and last successful snapshot holding it, and how many rows the first inserted.  These are
+    # aggregates over the (key, snapshot) counts, so a key with very many copies is combined map-side and never
+    # gathered into one task; the join back is a plain equi-join that adaptive execution can split when skewed.
+    spans = good_counts.groupBy(*keys).agg(
+        F.min(RANK).alias("_first"), F.max(RANK).alias("_last"), F.min_by("_n", RANK).alias("_first_n"))
+    latest = good.filter(present).join(spans, keys).filter(F.col(RANK) == F.col("_last"))
     copies = F.when(F.col("_first") < F.col("_last"), F.col("_first_n")).otherwise(F.lit(1))
-    merged = latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(*cols)
+    merged = latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*cols)
     unkeyed = good.filter(~present).select(*cols)
 
     loaded = [n for i, n in enumerate(order, start=1) if i not in failed]

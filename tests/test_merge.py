@@ -95,3 +95,13 @@ def test_rerun_of_same_snapshot_changes_nothing(spark):
     once = upsert_archives(None, spark.createDataFrame(rows, "archive string, k long, v string"), ["k"]).table
     again = upsert(once.filter("k is not null"), once.filter("k is not null"), ["k"])
     assert Counter(tuple(r) for r in again.collect()) == Counter([(1, "x"), (2, "y")])
+
+
+def test_hot_key_copies_are_aggregated_not_windowed(spark):
+    rows = [("a.zip", 1, "x")] * 500 + [("b.zip", 1, "y")] + [("a.zip", k, "z") for k in range(2, 50)]
+    df = spark.createDataFrame(rows, "archive string, k long, v string")
+    result = upsert_archives(None, df, ["k"])
+    plan = result.table._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    got = Counter(tuple(r) for r in result.table.collect())
+    assert got[(1, "y")] == 500 and got[(1, "x")] == 0 and sum(got.values()) == 548
