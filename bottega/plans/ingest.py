@@ -178,26 +178,28 @@ def incremental_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
         not_newer = marker is not None and created is not None and created <= marker
         reason = "too old" if too_old else ("not newer" if not_newer else None)
     wh = Warehouse(spark, data_dir)
-    status = []
-    for table in SNAPSHOT_TABLES:
-        rows_read = 0
+
+    def apply(table: str) -> tuple:
         if reason is not None:
-            status.append((table, archive, 0, "skipped"))
-            continue
+            return table, archive, 0, "skipped"
+        rows_read = 0
         try:
             if table in ARCHIVED:
                 source = wh.weekly(table).filter(F.col("archive") == archive)
                 rows_read = source.count()
                 wh.load(table, source)
-                failed = wh.merges[table].failed
-                status.append((table, archive, rows_read, "error" if failed else "loaded"))
+                outcome = "error" if wh.merges[table].failed else "loaded"
             else:
                 rows_read = wh.raw(RAW_TABLES[table]).count()
                 wh.single_snapshot(table)
-                status.append((table, archive, rows_read, "loaded"))
+                outcome = "loaded"
         except Exception:
-            status.append((table, archive, rows_read, "error"))
-            continue
-        if status[-1][3] == "loaded":
+            return table, archive, rows_read, "error"
+        if outcome == "loaded":
             tables.write_text(spark, f"{wh.root}/markers/{table}", str(created))
+        return table, archive, rows_read, outcome
+
+    # The five targets are independent; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(SNAPSHOT_TABLES)) as pool:
+        status = list(pool.map(apply, SNAPSHOT_TABLES))
     return spark.createDataFrame(status, "table_name string, archive string, rows_read bigint, status string")
