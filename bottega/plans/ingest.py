@@ -66,7 +66,9 @@ def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = (tables.read_table(spark, data_dir, "item_sheets").select(F.col("file_name").alias("name"), F.lit("sheets").alias("inbox"))
+    """Arriving file names of each inbox routed to sheet, pdf, image, skip (already processed) or reject."""
+    sheets = tables.read_table(spark, data_dir, "item_sheets")
+    names = (sheets.select(F.col("file_name").alias("name"), F.lit("sheets").alias("inbox"))
              .unionByName(tables.read_table(spark, data_dir, "model_replies").select(
                  F.col("source_file").alias("name"), F.lit("price_lists").alias("inbox")))
              .unionByName(tables.read_table(spark, data_dir, "ocr_pages").select(
@@ -75,19 +77,23 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with every string stripped of Unicode white space at both ends, as every load does first."""
     return CL.trim_strings(tables.read_table(spark, data_dir, "order_rows"))
 
 
 def normalize_movement_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement rows trimmed, with inner SKU spaces removed and codes as text."""
     return CL.clean_movements(tables.read_table(spark, data_dir, "movement_rows"))
 
 
 def dedupe_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement code and type lookups cleaned to one row per code (lowest row number)."""
     return CL.dedupe_lookups(tables.read_table(spark, data_dir, "movement_codes"),
                              tables.read_table(spark, data_dir, "movement_types"))
 
 
 def enrich_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement rows with code description, classification and type description."""
     rows = CL.clean_movements(tables.read_table(spark, data_dir, "movement_rows"))
     out = CL.enrich_movements(rows, tables.read_table(spark, data_dir, "movement_codes"),
                               tables.read_table(spark, data_dir, "movement_types"))
@@ -96,52 +102,63 @@ def enrich_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_movement_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement codes and types without a lookup row, with how many movements carry them."""
     rows = CL.clean_movements(tables.read_table(spark, data_dir, "movement_rows"))
     return CL.unmatched_movement_codes(rows, tables.read_table(spark, data_dir, "movement_codes"),
                                        tables.read_table(spark, data_dir, "movement_types"))
 
 
 def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line unit and total prices parsed from comma-decimal text (anything else is NULL)."""
     rows = tables.read_table(spark, data_dir, "order_rows")
     return rows.select("ORDINE", "NUMERO_RIGA", "archive", parse_money(F.col("PREZZO_UNITARIO")).alias("unit"),
                        parse_money(F.col("PREZZO_TOTALE")).alias("total"))
 
 
 def compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping day, year and month of each order line from its compact DATAISO text."""
     rows = tables.read_table(spark, data_dir, "order_rows")
     day, year, month = compact_date_fn(F.col("DATAISO"))
     return rows.select("ORDINE", "NUMERO_RIGA", "archive", day.alias("day"), year.alias("year"), month.alias("month"))
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line table after upserting every weekly archive in name order, from empty."""
     return Warehouse(spark, data_dir).load(config.ORDER_LINES)
 
 
 def load_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-header table after upserting every weekly archive in name order, from empty."""
     return Warehouse(spark, data_dir).load(config.ORDER_HEADERS)
 
 
 def load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-movement table after cleaning, enriching and upserting every weekly archive in order."""
     return Warehouse(spark, data_dir).load(config.MOVEMENTS)
 
 
 def load_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute table loaded from its one snapshot (a repeated id fails the load)."""
     return Warehouse(spark, data_dir).attributes().select("id", "sku", "additional_attributes")
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article table loaded from its one snapshot with trimmed strings (a repeated id fails the load)."""
     return Warehouse(spark, data_dir).articles()
 
 
 def backfill_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live order lines plus history lines whose key the live table lacks."""
     return Warehouse(spark, data_dir).backfilled(config.ORDER_LINES)
 
 
 def backfill_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live order headers plus history headers whose order number the live table lacks."""
     return Warehouse(spark, data_dir).backfilled(config.ORDER_HEADERS)
 
 
 def backfill_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live movements plus history movements whose six-part key the live table lacks."""
     return Warehouse(spark, data_dir).backfilled(config.MOVEMENTS)
 
 

@@ -110,80 +110,99 @@ def _layouts(spark: SparkSession, data_dir: str) -> Layouts:
     return Layouts(tables.read_table(spark, data_dir, "ocr_pages"), tables.read_table(spark, data_dir, "model_replies"))
 
 
-def span_text(spark, data_dir):
+def span_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every OCR token (empty ones dropped) and block, cut from the page text by its segments."""
     return L.span_text(tables.read_table(spark, data_dir, "ocr_pages"))
 
 
-def scale_vertices(spark, data_dir):
+def scale_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's polygon in whole pixels (normalised vertices times page size, truncated)."""
     return L.scale_vertices(tables.read_table(spark, data_dir, "ocr_pages"))
 
 
-def tokens_in_blocks(spark, data_dir):
+def tokens_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which OCR tokens lie inside which blocks' character spans, per page, with their order."""
     return L.tokens_in_blocks(tables.read_table(spark, data_dir, "ocr_pages"))
 
 
-def block_markdown(spark, data_dir):
+def block_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each OCR block's words joined in order, bold words as **word**, plus the plain word list."""
     return L.block_markdown(tables.read_table(spark, data_dir, "ocr_pages"))
 
 
-def parse_logical_blocks(spark, data_dir):
+def parse_logical_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logical blocks of each image's grouping reply, with defaults for text, role and alignment."""
     return _layouts(spark, data_dir).logical()
 
 
-def translation_requests(spark, data_dir):
+def translation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON translation request per image: block id -> original text and role."""
     return L.translation_requests(_layouts(spark, data_dir).logical())
 
 
-def parse_translations(spark, data_dir):
+def parse_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translated text per image, block and language; the last non-empty candidate wins."""
     return L.parse_translations(tables.read_table(spark, data_dir, "model_replies"))
 
 
-def parse_reviews(spark, data_dir):
+def parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and reason of each review reply; malformed replies count as rejected."""
     return L.parse_reviews(tables.read_table(spark, data_dir, "model_replies"))
 
 
-def parse_corrections(spark, data_dir):
+def parse_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered corrections of each correction reply; offsets default to zero."""
     return _layouts(spark, data_dir).corrections()
 
 
-def review_outcomes(spark, data_dir):
+def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per image and language, the review attempt at which the loop stops, and why."""
     return _layouts(spark, data_dir).outcomes()
 
 
-def append_missing_blocks(spark, data_dir):
+def append_missing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callout blocks added, per language, for OCR blocks a correction says the grouping missed."""
     return _layouts(spark, data_dir).appended().drop("attempt", "pos")
 
 
-def apply_corrections(spark, data_dir):
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final text, offsets and protected words per image, language and block."""
     return _layouts(spark, data_dir).corrected()
 
 
-def logical_block_words(spark, data_dir):
+def logical_block_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OCR words of each logical block with text, boldness, pixel polygon and colour."""
     return _layouts(spark, data_dir).words()
 
 
-def drop_protected(spark, data_dir):
+def drop_protected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words to paint over per language: a block's words minus its protected words."""
     return _layouts(spark, data_dir).kept_words().select(
         "image_id", "lang", "id", "source_pos", "token_pos", "text")
 
 
-def block_boxes(spark, data_dir):
+def block_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding box and text colour of each logical block."""
     return _layouts(spark, data_dir).boxes()
 
 
-def resolve_alignment(spark, data_dir):
+def resolve_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective alignment of each block: callouts and near-centred titles are centred."""
     return _layouts(spark, data_dir).alignment()
 
 
-def mask_boxes(spark, data_dir):
+def mask_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded rectangle over each word being replaced, per language."""
     return _layouts(spark, data_dir).masks()
 
 
-def shift_boxes(spark, data_dir):
+def shift_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block boxes moved by the corrected offsets, per language."""
     return _layouts(spark, data_dir).shifted()
 
 
-def text_frames(spark, data_dir):
+def text_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text frame of each block and language: widened by role, placed by alignment, inside the margin."""
     return _layouts(spark, data_dir).frames()
 
 

@@ -53,6 +53,7 @@ def supplier_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_supplier(wh: Warehouse) -> DataFrame:
+    """Monthly supplier sales in published form, summed again from this run's daily table."""
     keys = [k for k in R.SUPPLIER_KEYS if k != "data_spedizione"]
     return R.supplier_output(R.supplier_sales_monthly(supplier_daily_table(wh)), keys)
 
@@ -111,6 +112,7 @@ def stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_daily_table(wh: Warehouse) -> DataFrame:
+    """The daily stock-movement table, written once per run."""
     def build() -> DataFrame:
         wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), wh.catalog)
         return R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh))
