@@ -1,7 +1,7 @@
 -- Correction replies: one row per element of 'correzioni', in order.
 correction_replies AS (
   SELECT subject AS image_id, lang, attempt, body FROM model_replies
-  WHERE task = 'correction' AND json_valid(body) AND json_type(body, '$.correzioni') = 'ARRAY'),
+  WHERE task = 'correction' AND CASE WHEN json_valid(body) THEN json_type(body, '$.correzioni') = 'ARRAY' ELSE false END),
 correction_elements AS (
   SELECT image_id, lang, attempt, pos, json_extract(body, '$.correzioni[' || pos || ']') AS e
   FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.correzioni') AS BIGINT))) AS pos FROM correction_replies)),

@@ -1,7 +1,7 @@
 -- Logical blocks of each grouping reply, id = position, with defaults.
 grouping_replies AS (
   SELECT subject AS image_id, body FROM model_replies
-  WHERE task = 'grouping' AND json_valid(body) AND json_type(body, '$.blocchi_validi') = 'ARRAY'),
+  WHERE task = 'grouping' AND CASE WHEN json_valid(body) THEN json_type(body, '$.blocchi_validi') = 'ARRAY' ELSE false END),
 grouping_elements AS (
   SELECT image_id, pos, json_extract(body, '$.blocchi_validi[' || pos || ']') AS e
   FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.blocchi_validi') AS BIGINT))) AS pos FROM grouping_replies)),

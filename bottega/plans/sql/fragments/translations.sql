@@ -1,7 +1,7 @@
 -- Per image, block and language the last non-empty translated text.
 translation_replies AS (
   SELECT subject AS image_id, received_at, reply_id, body FROM model_replies
-  WHERE task = 'translation' AND json_valid(body) AND json_type(body, '$.traduzioni') = 'ARRAY'),
+  WHERE task = 'translation' AND CASE WHEN json_valid(body) THEN json_type(body, '$.traduzioni') = 'ARRAY' ELSE false END),
 translation_elements AS (
   SELECT image_id, received_at, reply_id, pos, json_extract(body, '$.traduzioni[' || pos || ']') AS e
   FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.traduzioni') AS BIGINT))) AS pos FROM translation_replies)),
