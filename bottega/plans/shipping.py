@@ -118,6 +118,7 @@ def rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     root = tables.new_run_folder(spark, "rate_cards")
     cards = sinks.overwrite_table(rate_cards_table(spark, data_dir), f"{root}/table")
     (cards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("card").csv(f"{root}/export"))
     unknown = RT.unknown_rate_labels(cards).count()
     if unknown:

@@ -82,6 +82,14 @@ def prune_copies(spark: SparkSession, root: str, keep: dict[str, int], default:
 
 
 def export_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a result as headed CSV, replacing the previous export; returns what was written."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    """Export a result as headed CSV under ``path/csv``, replacing the previous export.
+
+    The rows are first stored exactly as Parquet under ``path/table`` and the
+    CSV is written from that copy, which is what is returned: CSV cannot tell
+    an empty text from a missing one on the way back in.  White space is kept
+    in the CSV too (a rate table ' B' must stay ' B').
+    """
+    stored = overwrite_table(df, f"{path}/table")
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    stored.write.mode("overwrite").options(**exact).csv(f"{path}/csv")
+    return stored
