@@ -81,3 +81,22 @@ def test_stock_monthly_equals_daily(spark):
     d = jobs.stock_report_daily(spark, data_dir).agg(F.sum("tot_qta")).first()[0]
     m = jobs.stock_report_monthly(spark, data_dir).agg(F.sum("tot_qta")).first()[0]
     assert d == m
+
+
+def test_report_order_positions(spark):
+    data_dir = str(data_root() / "sf0.01")
+    ranked = jobs.report_order(spark, data_dir).collect()
+    monthly = jobs.supplier_report_monthly(spark, data_dir).collect()
+    assert sorted(r.pos for r in ranked) == list(range(1, len(monthly) + 1))
+
+    def key(r):
+        return tuple((v is None, v) for v in (r.anno_spedizione, r.mese_spedizione, r.fornitore))
+    ordered = [key(r) for r in sorted(ranked, key=lambda r: r.pos)]
+    for a, b in zip(ordered, ordered[1:]):
+        for (an, av), (bn, bv) in zip(a, b):
+            if (an, av) != (bn, bv):
+                assert (not an and bn) or (an == bn and av > bv)
+                break
+    def rows(rs):
+        return sorted((r.anno_spedizione or "", r.mese_spedizione or "", r.fornitore or "", r.sku or "") for r in rs)
+    assert rows(ranked) == rows(monthly)
