@@ -34,11 +34,13 @@ def list_snapshots(spark: SparkSession, data_dir: str, folder: str = config.WEEK
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder, the zip file with the greatest lower-cased name (ties: greatest file id), as the weekly job picks it."""
     return FS.latest_snapshot(_files(spark, data_dir))
 
 
 def fresh_files(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW,
                 days: int = config.MAX_AGE_DAYS) -> DataFrame:
+    """Files created at most ``days`` days before ``now``, or of unknown time."""
     return FS.fresh_files(_files(spark, data_dir), now, days).select("file_id", "folder", "name", "created_time")
 
 
@@ -50,6 +52,7 @@ def default_ledger(spark: SparkSession) -> DataFrame:
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Files newer than the last processed time recorded for their folder (no mark: every file)."""
     ledger = default_ledger(spark) if ledger is None else ledger
     return FS.unprocessed_files(_files(spark, data_dir), ledger).select("file_id", "folder", "name", "created_time")
 

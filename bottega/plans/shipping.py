@@ -66,6 +66,7 @@ def classify_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_cards_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four rate cards in long form, computed but not exported."""
     return RT.rate_cards(_replies(spark, data_dir))
 
 
