@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bottega.operators.common import all_present, bounded_broadcast
+from bottega.operators.common import BROADCAST_ROW_LIMIT, all_present
 
 RANK = "_snapshot_rank"
 
@@ -78,7 +78,9 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     order = snapshot_order(batches, archive)
     spark = batches.sparkSession
     ranks = spark.createDataFrame([(n, i + 1) for i, n in enumerate(order)], f"{archive} string, {RANK} int")
-    rows = batches.join(bounded_broadcast(ranks), archive).select(*cols, RANK)
+    # One row per snapshot, built on the driver from the (already collected) names: its size is known.
+    small = len(order) <= BROADCAST_ROW_LIMIT
+    rows = batches.join(F.broadcast(ranks) if small else ranks, archive).select(*cols, RANK)
     if target is not None:
         rows = target.select(*cols).withColumn(RANK, F.lit(0)).unionByName(rows)
 
