@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bottega.operators.common import BROADCAST_ROW_LIMIT, all_present
+from bottega.operators.common import BROADCAST_ROW_LIMIT, all_present, bounded_broadcast
 
 RANK = "_snapshot_rank"
 
@@ -81,10 +81,18 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     # One row per snapshot, built on the driver from the (already collected) names: its size is known.
     small = len(order) <= BROADCAST_ROW_LIMIT
     rows = batches.join(F.broadcast(ranks) if small else ranks, archive).select(*cols, RANK)
+    present = all_present(keys)
+    untouched = None
     if target is not None:
-        rows = target.select(*cols).withColumn(RANK, F.lit(0)).unionByName(rows)
+        # Only target rows whose key the incoming snapshots hold can change; the rest pass through untouched, so a
+        # large target is filtered by the (usually small, size-checked) set of incoming keys instead of being
+        # re-aggregated.  Target rows with a NULL key part never match and are always untouched.
+        incoming = bounded_broadcast(rows.filter(present).select(*keys).distinct())
+        current = target.select(*cols)
+        untouched = current.join(incoming, keys, "left_anti")
+        touched = current.join(incoming, keys, "left_semi")
+        rows = touched.withColumn(RANK, F.lit(0)).unionByName(rows)
 
-    present = all_present(keys)
     keyed = rows.filter(present)
     counts = keyed.groupBy(*keys, RANK).agg(F.count(F.lit(1)).alias("_n"))
     repeated = counts.filter((F.col("_n") > 1) & (F.col(RANK) > 0)).select(*keys, F.col(RANK).alias("_later"))
@@ -106,7 +114,10 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     unkeyed = good.filter(~present).select(*cols)
 
     loaded = [n for i, n in enumerate(order, start=1) if i not in failed]
-    return MergeResult(merged.unionByName(unkeyed), loaded, [order[i - 1] for i in sorted(failed)])
+    table = merged.unionByName(unkeyed)
+    if untouched is not None:
+        table = untouched.unionByName(table)
+    return MergeResult(table, loaded, [order[i - 1] for i in sorted(failed)])
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], allow_partial_keys: bool = False) -> DataFrame:

@@ -43,9 +43,9 @@ def test_upsert_requires_every_key_column_unless_allowed(spark):
     assert [tuple(r) for r in got] == [(1, "b")]
 
 
-def sequential_merge(rows, keys=("k",)):
+def sequential_merge(rows, keys=("k",), start=()):
     """Apply archives one at a time in lower-cased name order, as a row-by-row MERGE would."""
-    target: list[dict] = []
+    target: list[dict] = [dict(r) for r in start]
     for archive in sorted({r["archive"] for r in rows}, key=lambda a: (a.lower(), a)):
         batch = [dict(r) for r in rows if r["archive"] == archive]
         keyed = Counter(tuple(r[k] for k in keys) for r in batch if all(r[k] is not None for k in keys))
@@ -105,3 +105,18 @@ def test_hot_key_copies_are_aggregated_not_windowed(spark):
     assert "Window" not in plan
     got = Counter(tuple(r) for r in result.table.collect())
     assert got[(1, "y")] == 500 and got[(1, "x")] == 0 and sum(got.values()) == 548
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ordered_upsert_into_existing_target_equals_sequential_merge(spark, seed):
+    rnd = random.Random(100 + seed)
+    start = [{"k": rnd.choice([1, 2, 3, 7, 8, None]), "v": rnd.choice(["t", "u", None])}
+             for _ in range(rnd.randint(0, 8))]
+    rows = [{"archive": a, "k": rnd.choice([1, 2, 3, 4, None]), "v": rnd.choice(["x", "y", None])}
+            for a in ["b.zip", "a.zip", "C.zip"] for _ in range(rnd.randint(0, 5))]
+    if not rows:
+        rows = [{"archive": "a.zip", "k": 1, "v": "x"}]
+    target = spark.createDataFrame([(r["k"], r["v"]) for r in start], "k long, v string")
+    df = spark.createDataFrame([(r["archive"], r["k"], r["v"]) for r in rows], "archive string, k long, v string")
+    got = Counter(tuple(r) for r in upsert_archives(target, df, ["k"]).table.select("k", "v").collect())
+    assert got == sequential_merge(rows, start=start)
