@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bottega.llm import byte_bpe, decontamination, simhash, token_counts, toxicity, vector_search
+from bottega.llm import (byte_bpe, decontamination, lattice_lm, line_templates, simhash, token_counts, toxicity,
+                         vector_search)
 from bottega.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -27,15 +28,34 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learnt from three quarters of the labels; the rest is held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learnt from three quarters of the labels; the rest is held out to measure it."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = toxicity.fit(documents, labels.filter(~in_fold(F.col("doc_id"), 4, 2)))
-    return toxicity.score_texts(documents, model).select(
+    return toxicity.fit(documents, labels.filter(~in_fold(F.col("doc_id"), 4, 2)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the nearest examples as evidence."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.score_texts(documents, toxicity_model(spark, data_dir)).select(
         "doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
 
 
+def document_probabilities(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 probability of every document under the lattice and the add-one word model, a seventh held out."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return lattice_lm.score_documents(documents, ranks).withColumn("training", ~F.col("training")).withColumnRenamed(
+        "training", "held_out")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template occurs in an earlier one."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -111,20 +111,33 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _grouped(documents: DataFrame, radius: int, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``print`` and ``component`` (a print) for every row."""
+    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"), "text")
+    prints = stored(fingerprints(rows, "row", "text", shingle_words).select("row.*", "print"), "simhash")
+    distinct = prints.select("print").distinct()
+    groups = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "print")
+    return prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
+
+
 def near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``documents``.
 
     ``component_id`` is the smallest doc_id that a document reaches over links.  Texts without words, NULL ones
     included, have fingerprint 0 and link like all others.  Equal fingerprints are compared once, however many rows
-    share them.  Rows without doc_id keep a fingerprint and join components but never name one, unless no row of
-    the component has an id; then its component_id is NULL.
+    share them.  Rows without doc_id join components but never name one; a component without any id has NULL.
     """
-    prints = stored(fingerprints(documents, "doc_id", "text", shingle_words), "simhash")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(distinct.select("print"), radius))
-    linked = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "print"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.select("print", "component").join(smallest, "component").select("print", "component_id")
-    return prints.join(named, "print").select(
+    grouped = _grouped(documents, radius, shingle_words)
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``documents`` with one row of each component: that of the smallest doc_id, a missing one coming last."""
+    at = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+    first = _grouped(documents, radius, shingle_words).groupBy("component").agg(F.min(at).alias("first")).select("first")
+    rows = documents.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key")).alias("at"))
+    kept = rows.join(first, rows.at == F.col("first"), "left_semi")
+    return kept.dropDuplicates(["at"]).select("row.*")
