@@ -142,8 +142,6 @@ SIZE_CLASSES = [
     SizeClass("A", "Fuori misura pesante", None, None, None, 31500, 126000, 1000),
 ]
 
-# Labels for items no rule fits, and for an unknown table.
-UNCLASSIFIED = {"A": "Tipo A - Fuori range / Non classificato", "B": "Tipo B - Fuori range / Non classificato"}
 UNKNOWN_TABLE = "Tabella sconosciuta"
 
 # Volumetric grams = product of the sides in cm divided by this.

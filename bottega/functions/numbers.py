@@ -18,6 +18,9 @@ PLAIN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 MONEY = "decimal(18,4)"
 
+# Reports add up money exactly as it was written: up to 28 digits before the mark and 10 after it.
+REPORT_MONEY = "decimal(38,10)"
+
 
 def parse_decimal_comma(c: Column, dtype: str = MONEY) -> Column:
     """Comma-decimal money text as a decimal: ',' -> '.', then a plain number, else NULL."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bottega.functions.text import trim_all
-from bottega.operators.common import bounded_broadcast
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -70,15 +69,15 @@ def enrich_movements(movements: DataFrame, codes: DataFrame, types: DataFrame) -
     Lookups are de-duplicated first, so the row count never changes; they are
     small, size-checked and broadcast, so the movements never shuffle here.
     """
-    c = bounded_broadcast(dedupe_lookup(codes, "MOVIMENTO").select("MOVIMENTO", "DESCRIZIONE_MOVIMENTO", "CLASSIFICAZIONE"))
-    t = bounded_broadcast(dedupe_lookup(types, "TIPO").select("TIPO", "DESCRIZIONE_TIPO"))
+    c = dedupe_lookup(codes, "MOVIMENTO").select("MOVIMENTO", "DESCRIZIONE_MOVIMENTO", "CLASSIFICAZIONE")
+    t = dedupe_lookup(types, "TIPO").select("TIPO", "DESCRIZIONE_TIPO")
     return movements.join(c, "MOVIMENTO", "left").join(t, "TIPO", "left").select(
         *movements.columns, "DESCRIZIONE_MOVIMENTO", "CLASSIFICAZIONE", "DESCRIZIONE_TIPO")
 
 
 def unmatched_movement_codes(movements: DataFrame, codes: DataFrame, types: DataFrame) -> DataFrame:
     """Per kind and code without a lookup row (NULL included), how many movements carry it."""
-    lookups = bounded_broadcast(dedupe_lookups(codes, types).select("kind", "code"))
+    lookups = dedupe_lookups(codes, types).select("kind", "code")
     pairs = movements.select(F.inline(F.array(
         F.struct(F.lit("MOVIMENTO").alias("kind"), F.col("MOVIMENTO").alias("code")),
         F.struct(F.lit("TIPO").alias("kind"), F.col("TIPO").alias("code")),

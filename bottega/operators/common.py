@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
 # Number of tasks over which rows with a NULL join key are spread.
 NULL_KEY_SPREAD = 256
 SPREAD_KEY = "_null_key_spread"
@@ -20,18 +17,6 @@ def all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``limit`` rows.
-
-    The check is a bounded scan (``limit(limit + 1).count()``), so a lookup
-    that has grown past the bound silently falls back to a shuffle join
-    chosen by the planner instead of flooding executor memory.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_present_keys(left: DataFrame, right: DataFrame, keys: list[str],
                            spread: int = NULL_KEY_SPREAD) -> DataFrame:
     """Left equi-join in one pass, where rows with a NULL key part cannot pile into one task.

@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bottega.operators.common import BROADCAST_ROW_LIMIT, all_present, bounded_broadcast
+from bottega.operators.common import all_present
 
 RANK = "_snapshot_rank"
 
@@ -78,16 +78,14 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     order = snapshot_order(batches, archive)
     spark = batches.sparkSession
     ranks = spark.createDataFrame([(n, i + 1) for i, n in enumerate(order)], f"{archive} string, {RANK} int")
-    # One row per snapshot, built on the driver from the (already collected) names: its size is known.
-    small = len(order) <= BROADCAST_ROW_LIMIT
-    rows = batches.join(F.broadcast(ranks) if small else ranks, archive).select(*cols, RANK)
+    # One row per snapshot, built on the driver from the names.
+    rows = batches.join(F.broadcast(ranks), archive).select(*cols, RANK)
     present = all_present(keys)
     untouched = None
     if target is not None:
         # Only target rows whose key the incoming snapshots hold can change; the rest pass through untouched, so a
-        # large target is filtered by the (usually small, size-checked) set of incoming keys instead of being
-        # re-aggregated.  Target rows with a NULL key part never match and are always untouched.
-        incoming = bounded_broadcast(rows.filter(present).select(*keys).distinct())
+        # large target is filtered by the incoming keys instead of being re-aggregated.  Target rows with a NULL key part never match and are always untouched.
+        incoming = rows.filter(present).select(*keys).distinct()
         current = target.select(*cols)
         untouched = current.join(incoming, keys, "left_anti")
         touched = current.join(incoming, keys, "left_semi")

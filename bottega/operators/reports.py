@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bottega.functions.numbers import compact_date, parse_decimal_comma
+from bottega.functions.numbers import REPORT_MONEY, compact_date, parse_decimal_comma
 from bottega.functions.text import strip_quotes, trim_all
 from bottega.operators.common import left_join_present_keys
 
@@ -63,10 +63,10 @@ def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFr
     multiply the raw lines.
     """
     day, year, month = compact_date(F.col("DATAISO"))
-    unit = parse_decimal_comma(F.col("PREZZO_UNITARIO"))
+    unit = parse_decimal_comma(F.col("PREZZO_UNITARIO"), "double")
     lines = shipped.select(
         "sku", "ORDINE", "qta_spedita",
-        parse_decimal_comma(F.col("PREZZO_TOTALE")).alias("_total"),
+        parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY).alias("_total"),
         F.when(unit == 0, F.col("qta_spedita")).alias("_free"),
         day.alias("data_spedizione"), year.alias("anno_spedizione"), month.alias("mese_spedizione"))
     with_head = left_join_present_keys(lines, headers_for_orders(headers), ["ORDINE"])
@@ -75,7 +75,7 @@ def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFr
         "data_spedizione", "anno_spedizione", "mese_spedizione",
     ).agg(F.sum("_total").alias("_total"), F.sum("qta_spedita").alias("_qty"), F.sum("_free").alias("_free"))
     cat = catalog_for_orders(catalog).select(
-        "sku", "fornitore", parse_decimal_comma(F.col("costo")).alias("costo"), "iva",
+        "sku", "fornitore", parse_decimal_comma(F.col("costo"), REPORT_MONEY).alias("costo"), "iva",
         strip_quotes(F.col("name")).alias("nome"))
     joined = left_join_present_keys(partial, cat, ["sku"])
     daily = joined.groupBy(*SUPPLIER_KEYS).agg(

@@ -16,7 +16,6 @@ from bottega import config
 from bottega.config import SizeClass
 from bottega.functions.numbers import parse_dimensions, parse_weight
 from bottega.functions.text import trim_all
-from bottega.operators.common import bounded_broadcast
 
 
 def default_blank(c: Column | None, value: str) -> Column:
@@ -118,7 +117,7 @@ def _step(rules: Sequence[SizeClass]) -> Column:
 def stepped_fee(items: DataFrame, rates: DataFrame, markets: Sequence[str] = config.MARKETS,
                 rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
     """Fee and status per item and market (long form) from classified items and the long rate table."""
-    bands = bounded_broadcast(rate_bands(rates).withColumnRenamed("classe", "CLASSE"))
+    bands = rate_bands(rates).withColumnRenamed("classe", "CLASSE")
     per_market = items.withColumn("market", F.explode(F.array(*[F.lit(m) for m in markets])))
     joined = per_market.join(bands.withColumnRenamed("tabella", "TABELLA"), ["market", "TABELLA", "CLASSE"], "left")
     fee, status = _fee(F.col("bands"), _step(rules), F.col("billable_g"))
@@ -136,19 +135,11 @@ def fee_columns(items: DataFrame, bands: DataFrame, markets: Sequence[str] = con
                 rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
     """Items with one ``Trasporto <market>`` fee column per market, priced row by row.
 
-    ``bands`` is ``market_bands`` output: one small row per class, checked
-    for size and broadcast, so the items are never shuffled and the four
-    fees are plain projections.
+    ``bands`` is ``market_bands`` output: one small row per class, which
+    the planner broadcasts, so the items are not shuffled and the four fees
+    are plain projections.
     """
-    joined = items.join(bounded_broadcast(bands), ["TABELLA", "CLASSE"], "left")
+    joined = items.join(bands, ["TABELLA", "CLASSE"], "left")
     step = _step(rules)
     fees = [_fee(F.col(f"bands_{m}"), step, F.col("billable_g"))[0].alias(f"Trasporto {m}") for m in markets]
     return joined.select(*items.columns, *fees)
-
-
-def attach_fees(items: DataFrame, fees: DataFrame, markets: Sequence[str] = config.MARKETS) -> DataFrame:
-    """One ``Trasporto <market>`` column per market, joined back on the item's file and row."""
-    wide = fees.groupBy("file_name", "row_no").agg(
-        *[F.max(F.when(F.col("market") == m, F.col("fee"))).alias(f"Trasporto {m}") for m in markets])
-    out = items.join(wide, ["file_name", "row_no"], "left")
-    return out.fillna(0.0, subset=[f"Trasporto {m}" for m in markets])

@@ -41,10 +41,9 @@ def split_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_urls(spark: SparkSession, data_dir: str, prefix: str = config.IMAGE_PREFIX) -> DataFrame:
     """Public URLs of each article's images."""
-    articles = C.gallery_rows(Warehouse(spark, data_dir).raw("article_rows")).join(
-        Warehouse(spark, data_dir).raw("article_rows").select("id", *config.SINGLE_IMAGES), "id")
+    articles = Warehouse(spark, data_dir).raw("article_rows")
     images = {name: T.clean_image_path(F.col(name)) for name in config.SINGLE_IMAGES}
-    images.update({g: F.col(g) for g in C.GALLERY})
+    images |= dict(zip(C.GALLERY, T.split_gallery(F.col("additional_images")), strict=True))
     return articles.select("id", *C.image_columns(F.col("base_image"), images, prefix))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from bottega.plans.warehouse import ARCHIVED, RAW_TABLES, Warehouse
 from bottega.sources import files as FS
 from bottega.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Time a weekly run is evaluated at when none is given (UTC).
 DEFAULT_NOW = dt.datetime(2025, 12, 31, 0, 0, 0)
 
@@ -190,13 +193,14 @@ def incremental_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
     stop the others.
     """
     files = FS.list_snapshots(_files(spark, data_dir), config.WEEKLY_FOLDER)
-    chosen = FS.latest_snapshot(files).collect()
+    made = F.col("created_time")
+    seen = F.lit(False) if marker is None else F.coalesce(made <= FS.utc(marker), F.lit(False))
+    chosen = FS.latest_snapshot(files).select(
+        "name", made.cast("string").alias("created_time"), FS.too_old(made, now).alias("too_old"), seen.alias("seen")).collect()
     archive, reason = None, "no file"
     if chosen:
         archive, created = chosen[0]["name"], chosen[0]["created_time"]
-        too_old = created is not None and created < now - dt.timedelta(days=config.MAX_AGE_DAYS)
-        not_newer = marker is not None and created is not None and created <= marker
-        reason = "too old" if too_old else ("not newer" if not_newer else None)
+        reason = "too old" if chosen[0]["too_old"] else ("not newer" if chosen[0]["seen"] else None)
     wh = Warehouse(spark, data_dir)
 
     def apply(table: str) -> tuple:
@@ -214,6 +218,7 @@ def incremental_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
                 wh.single_snapshot(table)
                 outcome = "loaded"
         except Exception:
+            log.exception("loading %s from %s failed", table, archive)
             return table, archive, rows_read, "error"
         if outcome == "loaded":
             tables.write_text(spark, f"{wh.root}/markers/{table}", str(created))

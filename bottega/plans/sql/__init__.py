@@ -6,7 +6,8 @@ result with the job's default parameters.  Tests run both and compare the rows.
 
 Several jobs sit on the same loaded tables, so their statements share CTE
 fragments kept in ``fragments/``.  A line ``--@ name`` in a statement is
-replaced by ``fragments/name.sql``; that is the only templating done here.
+replaced by ``fragments/name.sql``; a second word on it replaces ``{source}``
+there.  That is the only templating done here.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"^--@ (\w+)\s*$", re.MULTILINE)
+_INCLUDE = re.compile(r"^--@ (\w+)(?: (\w+))?\s*$", re.MULTILINE)
 
 
 def _read(*parts: str) -> str:
@@ -22,7 +23,8 @@ def _read(*parts: str) -> str:
 
 
 def _expand(text: str) -> str:
-    return _INCLUDE.sub(lambda m: _expand(_read("fragments", f"{m.group(1)}.sql")), text)
+    return _INCLUDE.sub(lambda m: _expand(
+        _read("fragments", f"{m.group(1)}.sql").replace("{source}", m.group(2) or "")), text)
 
 
 def statement(job: str) -> str:

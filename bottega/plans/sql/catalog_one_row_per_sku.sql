@@ -2,7 +2,7 @@
 WITH
 --@ pivot
 --@ articles
---@ images_loaded
+--@ images articles_loaded
 --@ catalog
 --@ master
 done AS (SELECT 1)

@@ -1,6 +1,6 @@
 -- Public image URLs foldered by the first two characters of the cleaned base image.
 WITH
---@ images
+--@ images article_rows
 done AS (SELECT 1)
 SELECT id,
        CASE WHEN length(base_image) > 0 AND length(coalesce(base_image, base_image)) >= 2 THEN 'https://media.example.com/catalog/product/' || substr(coalesce(base_image, base_image), 1, 2) || '/' || base_image ELSE base_image END AS base_image,

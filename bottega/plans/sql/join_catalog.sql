@@ -2,7 +2,7 @@
 WITH
 --@ pivot
 --@ articles
---@ images_loaded
+--@ images articles_loaded
 --@ catalog
 done AS (SELECT 1)
 SELECT sku, article_id, has_attributes, gallery_0, gallery_1, gallery_2, gallery_3, gallery_4, gallery_5,

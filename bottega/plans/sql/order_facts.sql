@@ -2,7 +2,7 @@
 WITH RECURSIVE
 --@ pivot
 --@ articles
---@ images_loaded
+--@ images articles_loaded
 --@ catalog
 --@ master
 --@ lines_live

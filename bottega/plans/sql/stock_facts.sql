@@ -4,7 +4,7 @@ WITH RECURSIVE
 --@ movements_clean
 --@ pivot
 --@ articles
---@ images_loaded
+--@ images articles_loaded
 --@ catalog
 --@ master
 --@ moves_live

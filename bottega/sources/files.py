@@ -9,24 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bottega import config
-from bottega.operators.common import bounded_broadcast
-
-
-def binary_listing(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """List files of a folder with ``binaryFile``, metadata only (content is never read)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return files.select(
-        F.col("path").alias("file_id"),
-        F.regexp_extract("path", "([^/]+)/[^/]+$", 1).alias("folder"),
-        F.regexp_extract("path", "([^/]+)$", 1).alias("name"),
-        F.lit(None).cast("string").alias("mime_type"),
-        F.col("modificationTime").alias("created_time"),
-        F.col("length").alias("size_bytes"),
-    )
 
 
 def list_snapshots(files: DataFrame, folder: str, name: str | None = None) -> DataFrame:
@@ -52,10 +38,19 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     return zips.groupBy("folder").agg(best.alias("f")).select("folder", "f.file_id", "f.name", "f.created_time")
 
 
+def utc(moment: dt.datetime) -> Column:
+    """A point in time; one without a zone is UTC, wherever the driver runs."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
+
+
+def too_old(created: Column, now: dt.datetime, days: int = config.MAX_AGE_DAYS) -> Column:
+    """Whether a file was made more than ``days`` before ``now``; one of unknown time never was."""
+    return F.coalesce(created < utc(now) - F.make_dt_interval(F.lit(days)), F.lit(False))
+
+
 def fresh_files(files: DataFrame, now: dt.datetime, days: int = config.MAX_AGE_DAYS) -> DataFrame:
     """Files not older than ``days`` before ``now``; unknown times pass."""
-    limit = F.lit(now) - F.make_dt_interval(F.lit(days))
-    return files.filter(F.col("created_time").isNull() | (F.col("created_time") >= limit))
+    return files.filter(~too_old(F.col("created_time"), now, days))
 
 
 def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -66,7 +61,7 @@ def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     of unknown time.
     """
     marks = ledger.groupBy("folder").agg(F.max("processed_at").alias("_mark"))
-    joined = files.join(bounded_broadcast(marks), "folder", "left")
+    joined = files.join(marks, "folder", "left")
     keep = F.col("_mark").isNull() | F.col("created_time").isNull() | (F.col("created_time") > F.col("_mark"))
     return joined.filter(keep).drop("_mark")
 

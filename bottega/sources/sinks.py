@@ -36,17 +36,16 @@ def scrub_controls(df: DataFrame) -> DataFrame:
 def publish_dated(df: DataFrame, root: str, report: str, day: dt.date) -> DataFrame:
     """Store one copy of a report for ``day``; a same-day rerun replaces that copy only.
 
-    Copies live in ``<root>/report=<report>/report_date=<day>`` and are
-    written with dynamic partition overwrite, so other days stay untouched.
-    Control characters are stripped on the way out.  Returns the stored copy.
+    Copies live in ``<root>/report=<report>/report_date=<day>``, so other days
+    stay untouched; an empty report replaces the day's copy as well and is
+    warned about.  Control characters are stripped on the way out.  Returns
+    the stored copy.
     """
-    out = scrub_controls(df).withColumn("report", F.lit(report)).withColumn("report_date", F.lit(day))
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report", "report_date")
-        .parquet(root))
-    stored = df.sparkSession.read.parquet(root)
-    copy = stored.filter((F.col("report") == report) & (F.col("report_date") == F.lit(day)))
+    out = scrub_controls(df)
+    path = f"{root.rstrip('/')}/report={report}/report_date={day}"
+    out.write.mode("overwrite").parquet(path)
+    copy = df.sparkSession.read.schema(out.schema).parquet(path).withColumns(
+        {"report": F.lit(report), "report_date": F.lit(day)})
     if copy.isEmpty():
         log.warning("report %s for %s is empty", report, day)
     return copy

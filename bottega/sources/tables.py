@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Run folders created by this process; only these may have files removed.
 _OWNED_FOLDERS: set[str] = set()
@@ -32,13 +31,6 @@ def scan_table(spark: SparkSession, path: str, like: DataFrame | None = None) ->
         return like.limit(0)
 
 
-def scan_lookup(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "csv") -> DataFrame:
-    """Read a headed lookup or rate table with an explicit schema."""
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
-    return spark.read.schema(schema).format(fmt).load(path)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
@@ -82,11 +74,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def remove_owned(spark: SparkSession, path: str) -> bool:
     """Delete a folder, but only one made by this process in this run."""
     if not owned(path):
@@ -103,16 +90,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file, or None when it does not exist."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

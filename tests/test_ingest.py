@@ -43,3 +43,20 @@ def test_old_export_is_skipped(spark, folder_with_repeated_attribute):
 def test_marker_at_or_after_the_export_skips(spark, folder_with_repeated_attribute):
     rows = ingest.incremental_load(spark, folder_with_repeated_attribute, marker=dt.datetime(2025, 12, 30)).collect()
     assert {r.status for r in rows} == {"skipped"}
+
+
+def test_age_gate_reads_times_without_a_zone_as_utc(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from bottega.sources.files import fresh_files
+
+    now, day = dt.datetime(2025, 12, 31, 12), dt.timedelta(days=1)
+    made = spark.sql("select timestamp'2025-12-30 11:30:00+00:00' created_time, 'old' name "
+                     "union all select timestamp'2025-12-30 12:30:00+00:00', 'fresh' union all select null, 'unknown'")
+    for zone in ("UTC", "Europe/Rome"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert {row.name for row in fresh_files(made, now, day.days).select("name").collect()} == {"fresh", "unknown"}
+    monkeypatch.undo()
+    time.tzset()

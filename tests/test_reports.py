@@ -100,3 +100,29 @@ def test_report_order_positions(spark):
     def rows(rs):
         return sorted((r.anno_spedizione or "", r.mese_spedizione or "", r.fornitore or "", r.sku or "") for r in rs)
     assert rows(ranked) == rows(monthly)
+
+
+def test_report_money_keeps_every_digit(spark):
+    from pyspark.sql import functions as F
+
+    from bottega.functions.numbers import REPORT_MONEY, parse_decimal_comma
+
+    texts = spark.createDataFrame([("0,00004",), ("3,12345",), ("123456789012345,5",)], "v string")
+    found = [row[0] for row in texts.select(parse_decimal_comma(F.col("v"), REPORT_MONEY)).collect()]
+    assert [f"{value:.5f}" for value in found] == ["0.00004", "3.12345", "123456789012345.50000"]
+
+
+def test_empty_report_replaces_the_copy_of_its_day(spark, caplog):
+    import datetime as dt
+
+    from bottega.sources import sinks, tables
+
+    root, day = tables.new_run_folder(spark, "empty-report"), dt.date(2025, 12, 31)
+    full = spark.createDataFrame([("a", 1)], "fornitore string, n int")
+    assert sinks.publish_dated(full, root, "supplier", day).count() == 1
+    assert sinks.publish_dated(full, root, "supplier", dt.date(2025, 12, 30)).count() == 1
+    with caplog.at_level("WARNING"):
+        assert sinks.publish_dated(full.limit(0), root, "supplier", day).collect() == []
+    assert "is empty" in caplog.text
+    copies = sinks.published_copies(spark, root).collect()
+    assert [row.report_date for row in copies] == [dt.date(2025, 12, 30)]
