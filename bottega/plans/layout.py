@@ -16,6 +16,9 @@ from bottega.sources.sinks import overwrite_table
 
 DEFAULT_DAY = dt.date(2025, 12, 31)
 
+# Ids set aside for each appended block, one per language.
+OWN_IDS = len(config.LANGUAGES) + 1
+
 
 class Layouts:
     """The layout tables of one run, built from ``ocr_pages`` and ``model_replies``.
@@ -35,7 +38,7 @@ class Layouts:
         self._kept: dict[str, DataFrame] = {}
 
     def _stored(self, name: str, build) -> DataFrame:
-        if not self.keep:
+        if not self.keep and name not in self._kept:
             return build()
         if name not in self._kept:
             if self._root is None:
@@ -86,8 +89,30 @@ class Layouts:
     def frames(self) -> DataFrame:
         return L.text_frames(self.shifted(), self.alignment(), self.logical(), self.sizes())
 
+    def with_appended_blocks(self) -> Layouts:
+        """The same layouts with blocks that corrections append placed like all others, by the OCR block they name.
+
+        Such a block exists in one language only, so it gets an id of its own, below zero, for each language.
+        """
+        langs = F.array(*[F.lit(lang) for lang in config.LANGUAGES])
+        own = -(F.col("id") * OWN_IDS + F.array_position(langs, F.col("lang"))).cast("int")
+        appended = self.appended().select("image_id", "lang", "id", own.alias("own"), "ruolo", "allineamento", "testo",
+                                          F.array(F.col("id_ocr_mancante").cast("int")).alias("ids_originali"))
+        logical, corrected = self.logical(), self.corrected()
+        placed = Layouts(self.pages, self.replies, self.keep)
+        placed._kept = {
+            "logical": logical.unionByName(
+                appended.drop("lang", "id").withColumnRenamed("own", "id"), allowMissingColumns=True),
+            "corrected": corrected.join(appended.select("image_id", "lang", "id", "own"), ["image_id", "lang", "id"], "left")
+                .withColumn("id", F.coalesce("own", "id")).drop("own"),
+        }
+        return placed
+
     def layouts(self, day: dt.date = DEFAULT_DAY) -> DataFrame:
-        """Per image, language and logical block: text, frame, colour, alignment and masks."""
+        """Per image, language and logical block, appended ones included: text, frame, colour, alignment and masks."""
+        return self.with_appended_blocks()._drawn(day)
+
+    def _drawn(self, day: dt.date) -> DataFrame:
         images = self.pages.select("image_id").distinct().filter(route(F.col("image_id"), F.lit("images")) == "image")
         masks = self.masks().groupBy("image_id", "lang", "id").agg(
             F.array_sort(F.collect_list(F.struct("token_pos", "x0", "y0", "x1", "y1"))).alias("masks"))
@@ -99,7 +124,8 @@ class Layouts:
                .join(boxes, ["image_id", "id"], "left")
                .join(masks, ["image_id", "lang", "id"], "left"))
         return out.select(
-            "image_id", "lang", "id", F.coalesce("ruolo", F.lit("Callout")).alias("ruolo"), "testo",
+            "image_id", "lang", F.when(F.col("id") < 0, F.floor(-F.col("id") / OWN_IDS)).otherwise(F.col("id"))
+            .cast("int").alias("id"), F.coalesce("ruolo", F.lit("Callout")).alias("ruolo"), "testo",
             "alignment", "x", "y", "width", "max_height", "r", "g", "b",
             F.coalesce("masks", F.array().cast("array<struct<token_pos:int,x0:int,y0:int,x1:int,y1:int>>")).alias("masks"),
             "offset_x_pct", "offset_y_pct",

@@ -46,3 +46,20 @@ def test_left_frame_cut_at_right_margin(spark):
     sizes = spark.createDataFrame([("i.png", 1000, 800)], "image_id string, image_width int, image_height int")
     r = L.text_frames(shifted, alignment, roles, sizes).first()
     assert (r.x, r.width) == (900.0, 70.0)
+
+
+def test_appended_callouts_are_ready_to_draw(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from bottega.operators.layout import tokens_in_blocks
+    from bottega.plans.layout import _layouts, localized_layouts
+
+    appended = _layouts(spark, sf001).appended().select("image_id", "lang", "id", F.col("id_ocr_mancante").alias("block_id"))
+    pages = spark.read.parquet(f"{sf001}/ocr_pages.parquet").filter("page = 1")
+    with_words = tokens_in_blocks(pages).select("image_id", "block_id").distinct()
+    expected = appended.join(with_words, ["image_id", "block_id"])
+    found = localized_layouts(spark, sf001).join(expected, ["image_id", "lang", "id"]).collect()
+    assert found
+    for row in found:
+        assert None not in (row.x, row.y, row.width, row.max_height, row.r, row.alignment)
+        assert row.masks
