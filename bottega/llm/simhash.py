@@ -64,7 +64,7 @@ def _links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         waiting, prints = [prints[0]], prints[1:]
         while waiting and len(prints):
             center = waiting.pop()
-            near = np.bitwise_count(prints ^ center) <= radius
+            near = np.bitwise_count((prints ^ center).view(np.uint64)) <= radius  # signed, it would count |x|
             if near.any():
                 found, prints = prints[near], prints[~near]
                 waiting.extend(found)
