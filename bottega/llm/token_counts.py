@@ -7,12 +7,13 @@ of it is counted in the first chunk, everything right of it in the second.  If t
 it is widened; a text without any is encoded whole.
 
 Ordinary documents are cut at the same kind of boundary, and each distinct stretch between two of them is encoded
-once per task.
+once per worker.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,8 @@ from bottega.llm.batches import map_texts
 CHUNK = 32_768
 OVERLAP = 256
 
-# Stretches whose counts a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Stretches whose counts a worker remembers, from one task to the next, before it starts afresh.
+REMEMBERED = 1_000_000
 
 STABLE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
@@ -88,6 +89,12 @@ class TokenCounter:
         return max((at for at in shared if text[at] == " " and not text[at - 1].isspace()), default=None)
 
 
+@lru_cache(maxsize=1)
+def _counter(tokenizer_json: str, chunk: int, overlap: int) -> TokenCounter:
+    """The counter of this worker process, which serves one task after another."""
+    return TokenCounter(tokenizer_json, chunk, overlap)
+
+
 def count_tokens(frame: DataFrame, tokenizer_file: str, limit: int, keep: str = "doc_id", text: str = "text",
                  chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Per row: ``keep``, ``n_bytes`` (UTF-8), ``n_tokens``, and ``over_limit`` (more than ``limit`` tokens).
@@ -99,7 +106,7 @@ def count_tokens(frame: DataFrame, tokenizer_file: str, limit: int, keep: str =
     tokenizer = frame.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def prepare():
-        counter = TokenCounter(tokenizer.value, chunk, overlap)
+        counter = _counter(tokenizer.value, chunk, overlap)
 
         def work(texts):
             return [len((text or "").encode()) for text in texts], [counter.count(text or "") for text in texts]
