@@ -138,12 +138,17 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], allow_partial_
     return result.table
 
 
-def insert_missing(live: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert-only merge: history rows whose key the live table lacks; the live row always wins.
+def missing_rows(live: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """History rows whose key the live table lacks.
 
-    History rows with a NULL key part never match and are always added;
-    repeated history rows are all added.  Live keys are de-duplicated before
-    the anti join so its build side is one row per key.
+    History rows with a NULL key part never match and are always among them;
+    repeated history rows all are.  Live keys are de-duplicated before the
+    anti join so its build side is one row per key.
     """
     live_keys = live.filter(all_present(keys)).select(*keys).distinct()
-    return live.unionByName(history.select(*live.columns).join(live_keys, keys, "left_anti"))
+    return history.select(*live.columns).join(live_keys, keys, "left_anti").select(*live.columns)
+
+
+def insert_missing(live: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert-only merge: the live table plus its ``missing_rows``; the live row always wins."""
+    return live.unionByName(missing_rows(live, history, keys))

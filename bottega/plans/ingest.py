@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from bottega import config
 from bottega.functions.numbers import compact_date as compact_date_fn
 from bottega.functions.numbers import parse_decimal_comma as parse_money
 from bottega.operators import cleaning as CL
+from bottega.operators.common import all_present
+from bottega.operators.merge import missing_rows, upsert, upsert_archives
 from bottega.plans.warehouse import ARCHIVED, RAW_TABLES, Warehouse
 from bottega.sources import files as FS
 from bottega.sources import tables
+from bottega.sources.live import LiveTables
 
 log = logging.getLogger(__name__)
 
@@ -168,15 +172,30 @@ def backfill_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).backfilled(config.MOVEMENTS)
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the history zone, insert missing history rows into live, one status row per table."""
+def history_backfill(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
+    """Reload the history zone, insert missing history rows into live, one status row per table.
+
+    ``live`` names the folder of live tables to complete; a table that it lacks is first loaded from the weekly
+    archives.  Only missing rows are written.  A rerun inserts nothing new: a history row without a full key, which
+    can't be looked up in the live table, is compared with the history rows that the last backfill took.
+    """
     wh = Warehouse(spark, data_dir)
+    kept = LiveTables(spark, live or f"{wh.root}/kept")
 
     def backfill(table: str) -> tuple:
-        history = wh.history_zone(table).count()
-        live = wh.load(table).count()
-        merged = wh.backfilled(table).count()
-        return table, history, merged - live, merged
+        keys = config.TABLE_KEYS[table]
+        target, taken = kept.read(table), kept.state(table).get("history")
+        if target is None:
+            target = kept.replace(table, wh.load(table))
+        zone = f"history/{table}/{uuid.uuid4().hex}"
+        history = kept.replace(zone, wh.history(table))
+        fresh = history
+        if taken is not None:
+            earlier = kept.read(taken).filter(~all_present(keys)).select(*history.columns)
+            fresh = history.filter(all_present(keys)).unionByName(history.filter(~all_present(keys)).exceptAll(earlier))
+        before = target.count()
+        after = kept.append(table, missing_rows(target, fresh, keys), history=zone).count()
+        return table, history.count(), after - before, after
 
     # The three tables are independent; their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(ARCHIVED)) as pool:
@@ -185,44 +204,54 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW,
-                     marker: dt.datetime | None = None) -> DataFrame:
+                     marker: dt.datetime | None = None, live: str | None = None) -> DataFrame:
     """Weekly job: newest export, age and marker gate, clean and upsert five tables, status per table.
 
     The chosen archive is applied to each target on its own; one table's
     failure (a repeated key, say) is reported as its status and does not
-    stop the others.
+    stop the others.  ``live`` names the folder of the targets; each one
+    remembers the export that it took last, together with its rows, so a
+    rerun skips the tables already loaded and retries those that failed.
     """
     files = FS.list_snapshots(_files(spark, data_dir), config.WEEKLY_FOLDER)
     made = F.col("created_time")
     seen = F.lit(False) if marker is None else F.coalesce(made <= FS.utc(marker), F.lit(False))
     chosen = FS.latest_snapshot(files).select(
-        "name", made.cast("string").alias("created_time"), FS.too_old(made, now).alias("too_old"), seen.alias("seen")).collect()
-    archive, reason = None, "no file"
-    if chosen:
-        archive, created = chosen[0]["name"], chosen[0]["created_time"]
-        reason = "too old" if chosen[0]["too_old"] else ("not newer" if chosen[0]["seen"] else None)
+        "name", F.unix_micros(made).alias("made"), FS.too_old(made, now).alias("too_old"), seen.alias("seen")).first()
+    archive = chosen and chosen["name"]
     wh = Warehouse(spark, data_dir)
+    kept = LiveTables(spark, live or f"{wh.root}/kept")
+
+    def taken(table: str) -> bool:
+        """Whether the target already holds this export or a later one."""
+        last = kept.state(table)
+        if last.get("made") is None or chosen["made"] is None:
+            return last.get("archive") == archive
+        return chosen["made"] <= last["made"]
+
+    def merge(table: str, source: DataFrame) -> DataFrame:
+        target, keys = kept.read(table), config.TABLE_KEYS[table]
+        if table not in ARCHIVED:
+            rows = wh.checked_snapshot(table)
+            return rows if target is None else upsert(target, rows, keys)
+        result = upsert_archives(target, source, keys, drop=("exported_at",))
+        if result.failed:
+            raise ValueError(f"{table}: {archive} repeats a key that the table holds")
+        return result.table
 
     def apply(table: str) -> tuple:
-        if reason is not None:
-            return table, archive, 0, "skipped"
         rows_read = 0
         try:
-            if table in ARCHIVED:
-                source = wh.weekly(table).filter(F.col("archive") == archive)
-                rows_read = source.count()
-                wh.load(table, source)
-                outcome = "error" if wh.merges[table].failed else "loaded"
-            else:
-                rows_read = wh.raw(RAW_TABLES[table]).count()
-                wh.single_snapshot(table)
-                outcome = "loaded"
+            if chosen is None or chosen["too_old"] or chosen["seen"] or taken(table):
+                return table, archive, 0, "skipped"
+            source = wh.weekly(table)
+            source = source.filter(F.col("archive") == archive) if table in ARCHIVED else source
+            rows_read = source.count()
+            kept.replace(table, merge(table, source), archive=archive, made=chosen["made"])
         except Exception:
             log.exception("loading %s from %s failed", table, archive)
             return table, archive, rows_read, "error"
-        if outcome == "loaded":
-            tables.write_text(spark, f"{wh.root}/markers/{table}", str(created))
-        return table, archive, rows_read, outcome
+        return table, archive, rows_read, "loaded"
 
     # The five targets are independent; their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(SNAPSHOT_TABLES)) as pool:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from bottega import config
 from bottega.operators import catalog as C
 from bottega.operators.cleaning import clean_movements, enrich_movements, trim_strings
-from bottega.operators.merge import MergeResult, insert_missing, upsert_archives
+from bottega.operators.merge import insert_missing, upsert_archives
 from bottega.sources import tables
+from bottega.sources.live import LiveTables
 from bottega.sources.sinks import overwrite_table
 
 # Raw export table of each snapshot table.
@@ -35,14 +36,21 @@ ARCHIVED = (config.ORDER_LINES, config.ORDER_HEADERS, config.MOVEMENTS)
 
 
 class Warehouse:
-    """Live tables of one run over the raw export tables in ``data_dir``."""
+    """Live tables of one run over the raw export tables in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    With ``live``, the folder of tables kept by earlier loads, those are read instead of being built anew.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, live: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = root or tables.new_run_folder(spark, "warehouse")
+        self.root = tables.new_run_folder(spark, "warehouse")
+        self._kept = LiveTables(spark, live) if live else None
         self._stored: dict[str, DataFrame] = {}
-        self.merges: dict[str, MergeResult] = {}
+
+    def kept(self, table: str) -> DataFrame | None:
+        """The table as earlier loads left it, if there is one."""
+        return self._kept.read(table) if self._kept else None
 
     def raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -86,27 +94,31 @@ class Warehouse:
 
     # Loads --------------------------------------------------------------
 
-    def load(self, table: str, source: DataFrame | None = None) -> DataFrame:
+    def load(self, table: str) -> DataFrame:
         """Target after upserting every weekly snapshot of ``table`` in order, from empty."""
         def build() -> DataFrame:
-            rows = self.weekly(table) if source is None else source
+            rows = self.weekly(table)
             if table not in ARCHIVED:
                 rows = rows.withColumn("archive", F.lit(RAW_TABLES[table]))
             result = upsert_archives(None, rows, config.TABLE_KEYS[table], drop=("exported_at",))
             if table not in ARCHIVED and result.failed:
                 raise ValueError(f"{table}: the snapshot repeats a key")
-            self.merges[table] = result
             return result.table
         return self._store(f"live/{table}", build)
 
-    def single_snapshot(self, table: str) -> DataFrame:
-        """A one-snapshot table (attributes, articles): fails on a repeated key."""
+    def checked_snapshot(self, table: str) -> DataFrame:
+        """Cleaned rows of a one-snapshot table (attributes, articles): fails on a repeated key."""
         rows = self.cleaned(table)
         keys = config.TABLE_KEYS[table]
         repeated = rows.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
         if repeated:
             raise ValueError(f"{table}: the snapshot repeats a key")
-        return self._store(f"live/{table}", lambda: rows)
+        return rows
+
+    def single_snapshot(self, table: str) -> DataFrame:
+        """A one-snapshot table as loaded."""
+        kept = self.kept(table)
+        return self._store(f"live/{table}", lambda: self.checked_snapshot(table)) if kept is None else kept
 
     def history_zone(self, table: str) -> DataFrame:
         """The history zone, overwritten with every cleaned history row (repeats included)."""
@@ -117,8 +129,13 @@ class Warehouse:
 
         History rows come from the history zone when this run has written it,
         else straight from the cleaned raw rows (the same rows), so jobs that
-        only need the merged table do not write a zone copy first.
+        only need the merged table do not write a zone copy first.  A table
+        kept by earlier loads is returned as it is.
         """
+        kept = self.kept(table)
+        if kept is not None:
+            return kept
+
         def build() -> DataFrame:
             history = self._stored.get(f"history/{table}")
             if history is None:

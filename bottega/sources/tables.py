@@ -21,16 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Read a stored table; a missing table starts empty with ``like``'s schema."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # AnalysisException: path does not exist
-        if like is None or "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return like.limit(0)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
@@ -90,3 +80,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file on any Hadoop file system."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; fails if it is there already."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(_fs(spark, draft)[1], target):
+        raise FileExistsError(f"{path} was written by another run")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from bottega.plans import ingest
+from bottega.sources.live import LiveTables
 from data_paths import data_root
 
 TABLES = ["snapshot_files", "order_rows", "order_head_rows", "movement_rows", "movement_codes", "movement_types",
@@ -60,3 +61,37 @@ def test_age_gate_reads_times_without_a_zone_as_utc(spark, monkeypatch):
         assert {row.name for row in fresh_files(made, now, day.days).select("name").collect()} == {"fresh", "unknown"}
     monkeypatch.undo()
     time.tzset()
+
+
+def test_second_load_into_the_same_tables_takes_only_what_failed(spark, folder_with_repeated_attribute, tmp_path):
+    live = str(tmp_path / "live")
+    ingest.incremental_load(spark, folder_with_repeated_attribute, live=live)
+    lines = LiveTables(spark, live).read("dbo_ordini_righe").count()
+    again = {r.table_name: r.status for r in
+             ingest.incremental_load(spark, folder_with_repeated_attribute, live=live).collect()}
+    assert again.pop("dbo_m2_additional_attributes") == "error" and set(again.values()) == {"skipped"}
+    repaired = {r.table_name: r.status for r in
+                ingest.incremental_load(spark, str(data_root() / "sf0.001"), live=live).collect()}
+    assert repaired.pop("dbo_m2_additional_attributes") == "loaded" and set(repaired.values()) == {"skipped"}
+    assert LiveTables(spark, live).read("dbo_ordini_righe").count() == lines > 0
+
+
+def test_second_backfill_inserts_nothing(spark, tmp_path):
+    source, live = str(data_root() / "odd"), str(tmp_path / "live")
+    first = {r.table_name: r for r in ingest.history_backfill(spark, source, live=live).collect()}
+    again = {r.table_name: r for r in ingest.history_backfill(spark, source, live=live).collect()}
+    assert all(row.inserted > 0 for row in first.values())
+    assert {name: (0, row.live_rows) for name, row in first.items()} == {
+        name: (row.inserted, row.live_rows) for name, row in again.items()}
+
+
+def test_stopped_change_leaves_a_live_table_as_it_was(spark, tmp_path):
+    tables = LiveTables(spark, str(tmp_path))
+    assert tables.read("t") is None and tables.state("t") == {}
+    tables.replace("t", spark.range(3), archive="a")
+    with pytest.raises(Exception, match="stop"):
+        tables.append("t", spark.range(2).selectExpr("raise_error('stop') id"), archive="b")
+    assert tables.read("t").count() == 3 and tables.state("t") == {"archive": "a"}
+    tables.append("t", spark.range(2))
+    tables.replace("t", tables.read("t").filter("id > 0"))
+    assert sorted(row.id for row in tables.read("t").collect()) == [1, 1, 2] and tables.state("t") == {"archive": "a"}
