@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bottega import config
 from bottega.functions import text as T
+from bottega.operators.common import null_key_spread
 
 GALLERY = [f"gallery_{i}" for i in range(config.GALLERY_SLOTS)]
 
@@ -51,15 +52,21 @@ def join_catalog(attributes: DataFrame, articles: DataFrame, galleries: DataFram
     G.sku``; output ``sku = coalesce(A.sku, B.sku)``.  A SKU with attributes
     and k articles gives k x k rows, and an article without attributes gets a
     NULL-sku extra row holding its gallery: that is what the published table
-    has always contained, so it is kept.  Attribute columns keep their names,
+    has always contained, so it is kept.  Rows without a key match nothing
+    and are spread over many tasks.  Attribute columns keep their names,
     article columns are prefixed ``b_`` and gallery columns keep theirs.
     """
     a = attributes.select(*[F.col(c).alias(c if c != "sku" else "_a_sku") for c in attributes.columns],
                           F.lit(True).alias("has_attributes"))
     b = articles.select(*[F.col(c).alias(f"b_{c}") for c in articles.columns])
     g = galleries.select(F.col("sku").alias("_g_sku"), *GALLERY)
-    ab = a.join(b, F.col("_a_sku") == T.trim_all(F.col("b_sku")), "full")
-    abg = ab.join(g, F.col("_a_sku") == F.col("_g_sku"), "full")
+    a = a.withColumn("_a_spread", null_key_spread("_a_sku", "_a_sku"))
+    b = b.withColumn("_b_key", T.trim_all(F.col("b_sku"))).withColumn("_b_spread", null_key_spread("_b_key", "b_id"))
+    ab = a.join(b, (F.col("_a_sku") == F.col("_b_key")) & (F.col("_a_spread") == F.col("_b_spread")), "full")
+    ab = ab.drop("_a_spread", "_b_key", "_b_spread").withColumn("_ab_spread", null_key_spread("_a_sku", "b_id"))
+    g = g.withColumn("_g_spread", null_key_spread("_g_sku", *GALLERY))
+    abg = ab.join(g, (F.col("_a_sku") == F.col("_g_sku")) & (F.col("_ab_spread") == F.col("_g_spread")), "full")
+    abg = abg.drop("_ab_spread", "_g_spread")
     return abg.select(
         F.coalesce(F.col("_a_sku"), F.col("b_sku")).alias("sku"),
         F.coalesce(F.col("has_attributes"), F.lit(False)).alias("has_attributes"),

@@ -17,6 +17,11 @@ def all_present(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
+def null_key_spread(key: str, *row: str) -> Column:
+    """A second join key: 0 where ``key`` is present, else one of many values taken from the columns ``row``."""
+    return F.when(F.col(key).isNotNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*row), F.lit(NULL_KEY_SPREAD)) + 1)
+
+
 def left_join_present_keys(left: DataFrame, right: DataFrame, keys: list[str],
                            spread: int = NULL_KEY_SPREAD) -> DataFrame:
     """Left equi-join in one pass, where rows with a NULL key part cannot pile into one task.

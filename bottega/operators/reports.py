@@ -106,9 +106,12 @@ def supplier_output(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def report_order(df: DataFrame, year: str, month: str) -> DataFrame:
-    """Year, month and supplier, all descending, NULLs last; ties stay open."""
-    return df.orderBy(F.col(year).desc_nulls_last(), F.col(month).desc_nulls_last(),
-                      F.col("fornitore").desc_nulls_last())
+    """Year, month and supplier, all descending, NULLs last.
+
+    The other columns follow, so one large supplier-month spreads over many tasks.
+    """
+    first = [year, month, "fornitore"]
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in first], *[c for c in df.columns if c not in first])
 
 
 def stock_facts(movements: DataFrame, catalog: DataFrame) -> DataFrame:

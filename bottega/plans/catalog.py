@@ -72,11 +72,12 @@ def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_catalog(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY,
-                    prefix: str = config.IMAGE_PREFIX, pairs=config.SUPPLIER_PAIRS) -> DataFrame:
+                    prefix: str = config.IMAGE_PREFIX, pairs=config.SUPPLIER_PAIRS, live: str | None = None,
+                    publications: str | None = None) -> DataFrame:
     """The 58-column product master, published as a dated copy (newest 4 kept)."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, live)
     master = wh.catalog(prefix, pairs).drop("article_id")
-    publications = f"{wh.root}/published"
+    publications = publications or f"{wh.root}/published"
     stored = sinks.publish_dated(master, publications, "catalog", day)
     sinks.prune_copies(spark, publications, config.RETAIN_COPIES)
     return stored.select(*master.columns)

@@ -2,7 +2,10 @@
 
 Each function takes a Spark session and the folder of raw export tables and
 returns a DataFrame; written intermediates go to a fresh run folder in the
-shared checkpoint directory.
+shared checkpoint directory.  Where a job takes them, ``live`` names the
+folder of live tables that the loads keep, ``publications`` the folder of the
+dated copies, and ``one_row_per_sku`` stops repeated catalog SKUs from
+multiplying the totals.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bottega import config
+from bottega.operators import catalog as C
 from bottega.operators import reports as R
 from bottega.plans.warehouse import Warehouse
 from bottega.sources import sinks, tables
@@ -21,8 +25,9 @@ from bottega.sources import sinks, tables
 DEFAULT_DAY = dt.date(2025, 12, 31)
 
 
-def _catalog(wh: Warehouse) -> DataFrame:
-    return wh.catalog().drop("article_id")
+def _catalog(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
+    catalog = wh.catalog()
+    return C.one_row_per_sku(catalog) if one_row_per_sku else catalog.drop("article_id")
 
 
 def shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,44 +42,47 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                          wh.backfilled(config.ORDER_HEADERS))
 
 
-def supplier_daily_table(wh: Warehouse) -> DataFrame:
+def supplier_daily_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
     """The daily supplier table with exact decimal measures, written once per run."""
     def build() -> DataFrame:
         wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS),
                    wh.catalog)
         shipped = R.shipped_lines(wh.backfilled(config.ORDER_LINES))
-        return R.supplier_sales_daily(shipped, _catalog(wh), wh.backfilled(config.ORDER_HEADERS))
+        return R.supplier_sales_daily(shipped, _catalog(wh, one_row_per_sku), wh.backfilled(config.ORDER_HEADERS))
     return wh._store("reports/supplier_daily", build)
 
 
-def supplier_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_report_daily(spark: SparkSession, data_dir: str, live: str | None = None,
+                          one_row_per_sku: bool = False) -> DataFrame:
     """Shipped sales per product, supplier, country, payment method and shipping day."""
-    return R.supplier_output(supplier_daily_table(Warehouse(spark, data_dir)), R.SUPPLIER_KEYS)
+    return R.supplier_output(supplier_daily_table(Warehouse(spark, data_dir, live), one_row_per_sku), R.SUPPLIER_KEYS)
 
 
-def monthly_supplier(wh: Warehouse) -> DataFrame:
+def monthly_supplier(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
     """Monthly supplier sales in published form, summed again from this run's daily table."""
     keys = [k for k in R.SUPPLIER_KEYS if k != "data_spedizione"]
-    return R.supplier_output(R.supplier_sales_monthly(supplier_daily_table(wh)), keys)
+    return R.supplier_output(R.supplier_sales_monthly(supplier_daily_table(wh, one_row_per_sku)), keys)
 
 
-def supplier_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def supplier_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY, live: str | None = None,
+                            publications: str | None = None, one_row_per_sku: bool = False) -> DataFrame:
     """Monthly supplier report, published as a dated copy (newest 10 kept), newest month first."""
-    wh = Warehouse(spark, data_dir)
-    monthly = monthly_supplier(wh)
-    publications = f"{wh.root}/published"
+    wh = Warehouse(spark, data_dir, live)
+    monthly = monthly_supplier(wh, one_row_per_sku)
+    publications = publications or f"{wh.root}/published"
     stored = sinks.publish_dated(monthly, publications, "supplier", day).drop("report", "report_date")
     sinks.prune_copies(spark, publications, config.RETAIN_COPIES)
     return R.report_order(stored, "anno_spedizione", "mese_spedizione")
 
 
-def publish_dated_reports(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def publish_dated_reports(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY,
+                          report: str = "supplier") -> DataFrame:
     """Publish the monthly supplier report twice on one day; the stored copy is returned once."""
     wh = Warehouse(spark, data_dir)
     monthly = monthly_supplier(wh)
     publications = f"{wh.root}/published"
-    sinks.publish_dated(monthly, publications, "supplier", day)
-    stored = sinks.publish_dated(monthly, publications, "supplier", day)
+    sinks.publish_dated(monthly, publications, report, day)
+    stored = sinks.publish_dated(monthly, publications, report, day)
     return stored.select("report", "report_date", "sku", "fornitore", "anno_spedizione", "mese_spedizione",
                          "prezzo_totale", "tot_qta_spedita")
 
@@ -111,24 +119,26 @@ def stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.stock_facts(wh.backfilled(config.MOVEMENTS), _catalog(wh))
 
 
-def stock_daily_table(wh: Warehouse) -> DataFrame:
+def stock_daily_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
     """The daily stock-movement table, written once per run."""
     def build() -> DataFrame:
         wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), wh.catalog)
-        return R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh))
+        return R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh, one_row_per_sku))
     return wh._store("reports/stock_daily", build)
 
 
-def stock_report_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_report_daily(spark: SparkSession, data_dir: str, live: str | None = None,
+                       one_row_per_sku: bool = False) -> DataFrame:
     """Net movement quantity per product, supplier, site, raw movement date and classification."""
-    return stock_daily_table(Warehouse(spark, data_dir))
+    return stock_daily_table(Warehouse(spark, data_dir, live), one_row_per_sku)
 
 
-def stock_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def stock_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY, live: str | None = None,
+                         publications: str | None = None, one_row_per_sku: bool = False) -> DataFrame:
     """Monthly movement totals, published as a dated copy (newest 10 kept), newest month first."""
-    wh = Warehouse(spark, data_dir)
-    monthly = R.stock_movements_monthly(stock_daily_table(wh))
-    publications = f"{wh.root}/published"
+    wh = Warehouse(spark, data_dir, live)
+    monthly = R.stock_movements_monthly(stock_daily_table(wh, one_row_per_sku))
+    publications = publications or f"{wh.root}/published"
     stored = sinks.publish_dated(monthly, publications, "stock", day).drop("report", "report_date")
     sinks.prune_copies(spark, publications, config.RETAIN_COPIES)
     return R.report_order(stored, "anno_movimento", "mese_movimento")

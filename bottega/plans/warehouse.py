@@ -120,27 +120,17 @@ class Warehouse:
         kept = self.kept(table)
         return self._store(f"live/{table}", lambda: self.checked_snapshot(table)) if kept is None else kept
 
-    def history_zone(self, table: str) -> DataFrame:
-        """The history zone, overwritten with every cleaned history row (repeats included)."""
-        return self._store(f"history/{table}", lambda: self.history(table))
-
     def backfilled(self, table: str) -> DataFrame:
         """Live table plus history rows whose key it lacks (the live row always wins).
 
-        History rows come from the history zone when this run has written it,
-        else straight from the cleaned raw rows (the same rows), so jobs that
-        only need the merged table do not write a zone copy first.  A table
-        kept by earlier loads is returned as it is.
+        A table kept by earlier loads is returned as it is.
         """
         kept = self.kept(table)
         if kept is not None:
             return kept
 
         def build() -> DataFrame:
-            history = self._stored.get(f"history/{table}")
-            if history is None:
-                history = self.history(table)
-            return insert_missing(self.load(table), history, config.TABLE_KEYS[table])
+            return insert_missing(self.load(table), self.history(table), config.TABLE_KEYS[table])
         return self._store(f"merged/{table}", build)
 
     # Catalog ------------------------------------------------------------
