@@ -39,14 +39,16 @@ def compact_date(c: Column) -> tuple[Column, Column, Column]:
     return day, F.substring(text, 1, 4), F.substring(text, 5, 2)
 
 
-def parse_dimensions(c: Column) -> tuple[Column, Column, Column]:
+def parse_dimensions(c: Column, dot_decimal: bool = False) -> tuple[Column, Column, Column]:
     """Three package sides from free text.
 
-    Numbers are digits with an optional decimal comma; '.' separates numbers.
+    Numbers are digits with an optional decimal comma; '.' separates numbers,
+    unless ``dot_decimal`` makes it a decimal mark as well.
     Three or more numbers give the first three; exactly two with a diameter
     sign give (d, d, h); anything else gives NULLs.
     """
-    nums = F.regexp_extract_all(c, F.lit("[0-9]+(?:,[0-9]+)?"), 0)
+    mark = "[,.]" if dot_decimal else ","
+    nums = F.regexp_extract_all(c, F.lit(f"[0-9]+(?:{mark}[0-9]+)?"), 0)
 
     def num(i: int) -> Column:
         return F.replace(F.get(nums, i), F.lit(","), F.lit(".")).try_cast("double")

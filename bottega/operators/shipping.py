@@ -25,9 +25,9 @@ def default_blank(c: Column | None, value: str) -> Column:
     return F.when(c.isNull() | (trim_all(c) == ""), F.lit(value)).otherwise(c)
 
 
-def parcels(items: DataFrame) -> DataFrame:
+def parcels(items: DataFrame, dot_decimal: bool = False) -> DataFrame:
     """Items with three sides, actual weight (grams) and rate table (blank -> A)."""
-    d1, d2, d3 = parse_dimensions(F.col("DIMENSIONI"))
+    d1, d2, d3 = parse_dimensions(F.col("DIMENSIONI"), dot_decimal)
     return items.withColumn("TABELLA", default_blank(F.col("TABELLA"), "A")).select(
         "*", d1.alias("d1"), d2.alias("d2"), d3.alias("d3"),
         parse_weight(F.col("PESO.text"), F.col("PESO.num")).alias("PESO_G"),

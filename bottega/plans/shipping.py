@@ -39,9 +39,9 @@ def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.drop_empty(_sheets(spark, data_dir))
 
 
-def priced_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_items(spark: SparkSession, data_dir: str, dot_decimal: bool = False) -> DataFrame:
     """Items with sides, weights, rate table and class."""
-    return S.classify_size(S.billable_weight(S.parcels(SH.item_rows(_sheets(spark, data_dir)))))
+    return S.classify_size(S.billable_weight(S.parcels(SH.item_rows(_sheets(spark, data_dir)), dot_decimal)))
 
 
 def parse_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,15 @@ def stepped_fee(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "row_no", "market", "fee", "fee_status")
 
 
-def shipping_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items plus sides, weights, class and one fee column per market, exported with a header."""
+def shipping_fees(spark: SparkSession, data_dir: str, dot_decimal: bool = False) -> DataFrame:
+    """Items plus sides, weights, class and one fee column per market, exported with a header.
+
+    With ``dot_decimal``, sizes such as ``10.5 x 20 x 3`` have three sides; else a dot parts two numbers.
+    """
     root = tables.new_run_folder(spark, "shipping")
     bands = sinks.overwrite_table(S.market_bands(RT.unify_rate_cards(rate_cards_table(spark, data_dir))),
                                   f"{root}/bands")
-    out = S.fee_columns(priced_items(spark, data_dir), bands).select(
+    out = S.fee_columns(priced_items(spark, data_dir, dot_decimal), bands).select(
         "file_name", "row_no", "SKU", "DIMENSIONI", "TABELLA", "d1", "d2", "d3", "PESO_G",
         "volumetric_g", "billable_g", "CLASSE", *[f"Trasporto {m}" for m in config.MARKETS])
     safe = out.toDF(*[c.replace(" ", "_") for c in out.columns])

@@ -99,3 +99,9 @@ def test_header_names_unique_and_blank(spark):
     df = spark.createDataFrame([(cells,)], "h array<struct<text string, num double>>")
     got = df.select(header_names(F.col("h"))).first()[0]
     assert got == ["SKU", "PESO", "PESO_1", "NAN", "NAN_1", "PESO_2"]
+
+
+def test_parse_dimensions_with_decimal_dots(spark):
+    row = spark.createDataFrame([("10.5 x 20 x 3",)], "v string")
+    assert tuple(row.select(*N.parse_dimensions(F.col("v"))).first()) == (10.0, 5.0, 20.0)
+    assert tuple(row.select(*N.parse_dimensions(F.col("v"), dot_decimal=True)).first()) == (10.5, 20.0, 3.0)

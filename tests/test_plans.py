@@ -42,3 +42,9 @@ def test_daily_report_reads_only_needed_columns(spark):
     text = plan_text(shipped)
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "PREZZO_TOTALE" not in read_schema and "DATA_SPEDIZIONE" in read_schema
+
+
+def test_rate_cards_scan_the_replies_once_for_all_cards(spark):
+    # Valid replies, malformed ones, and the choice of the newest reply read the table once each.
+    text = plan_text(shipping.rate_cards_table(spark, str(data_root() / "sf0.001")))
+    assert text.count("FileScan parquet") <= 3

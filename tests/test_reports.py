@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from bottega.operators import reports as R
+from bottega.plans import ingest
 from bottega.plans import reports as jobs
+from bottega.sources import sinks
 from data_paths import data_root
 
 LINES = "ORDINE long, NUMERO_RIGA long, sku string, qta_spedita long, DATAISO string, DATA_SPEDIZIONE string, " \
@@ -112,10 +116,26 @@ def test_report_money_keeps_every_digit(spark):
     assert [f"{value:.5f}" for value in found] == ["0.00004", "3.12345", "123456789012345.50000"]
 
 
-def test_empty_report_replaces_the_copy_of_its_day(spark, caplog):
-    import datetime as dt
+def test_reports_over_kept_tables_publish_beside_earlier_copies(spark, tmp_path):
+    source, live, published = str(data_root() / "odd"), str(tmp_path / "live"), str(tmp_path / "published")
+    ingest.history_backfill(spark, source, live=live)
+    for day in (30, 31):
+        kept = jobs.stock_report_monthly(spark, source, dt.date(2025, 12, day), live, published)
+    built = jobs.stock_report_monthly(spark, source)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, built.collect())) != []
+    days = {row.report_date.day for row in sinks.published_copies(spark, published).collect()}
+    assert days == {30, 31}
+
 
-    from bottega.sources import sinks, tables
+def test_one_catalog_row_per_sku_stops_totals_from_multiplying(spark):
+    source = str(data_root() / "odd")
+    single = jobs.stock_report_daily(spark, source, one_row_per_sku=True)
+    total = ingest.backfill_movements(spark, source).agg(F.sum("QTA")).first()[0]
+    assert single.agg(F.sum("tot_qta")).first()[0] == total
+
+
+def test_empty_report_replaces_the_copy_of_its_day(spark, caplog):
+    from bottega.sources import tables
 
     root, day = tables.new_run_folder(spark, "empty-report"), dt.date(2025, 12, 31)
     full = spark.createDataFrame([("a", 1)], "fornitore string, n int")
