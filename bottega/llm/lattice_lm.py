@@ -6,8 +6,10 @@ one; its pieces start with the probabilities their order in it suggests, and eac
 how often a piece is expected in the distinct training words.
 
 Words seen in training are pieces, too: each adds an arc that spans the word, with its count less a discount.  The
-discounts together are the share of the spellings in smaller pieces, so all probabilities still sum to one.  A
-document's probability is the product over its words and its end, and every distinct word is scored only once.
+discounts together are the share of the spellings in smaller pieces, so all probabilities still sum to one.  The most
+frequent ones are also pieces of other words.  Sentences seen in training add arcs that span all their words, so
+passages that documents share cost little.  A document's probability is the product over its sentences and its end, and
+every distinct word is scored only once.
 
 The same word table gives the add-one word model that the lattice is measured against.
 """
@@ -16,10 +18,12 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
@@ -36,6 +40,10 @@ FREQUENT_SHARE = 1 / 200_000
 # A word starts with a space, as in the vocabulary; its end is a piece of its own.
 WORD_START = b" "
 
+# How often a known sentence is expected where a word could start, and the fewest words that such a sentence has.
+SENTENCE_SHARE = 0.02
+SENTENCE_WORDS = 4
+
 # An odd multiplier for hashing strings of bytes: 2**64 divided by the golden ratio.
 MULTIPLIER = 0x9E3779B97F4A7C15
 MASK = 2**64 - 1
@@ -46,6 +54,20 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def sentences(text: str | None) -> list[bytes]:
+    """Stretches up to a full stop or a line's end; their ``words`` are those of the text."""
+    return (text or "").encode().lower().replace(b". ", b".\n").split(b"\n")
+
+
+def sentence_key(sentence: bytes) -> bytes:
+    """What stands for a sentence in the table of words; no word starts with a space."""
+    return b" " + xxhash.xxh3_64_digest(sentence)
+
+
+def is_sentence() -> Column:
+    return F.substring("word", 1, 1) == F.lit(b" ")
+
+
 class PieceLattice:
     """Unigram probabilities of pieces, and sums over all ways to spell words with them."""
 
@@ -131,7 +153,10 @@ class PieceLattice:
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """``word``, its ``trained`` count in the documents marked ``training``, and its count in ``all`` documents."""
+    """``word``, its ``trained`` count in the documents marked ``training``, and its count in ``all`` documents.
+
+    The keys of longer sentences are counted beside the words.
+    """
     def count(batches):
         seen = (Counter(), Counter())
 
@@ -146,7 +171,11 @@ def count_words(documents: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, training in zip(batch["text"], batch["training"].to_pylist(), strict=True):
-                seen[training].update(words(text.as_py()))
+                parts = sentences(text.as_py())
+                found = list(map(bytes.split, parts))
+                seen[training].update(chain.from_iterable(found))
+                seen[training].update(sentence_key(part) for part, inside in zip(parts, found, strict=True)
+                                      if len(inside) >= SENTENCE_WORDS)
                 if len(seen[0]) + len(seen[1]) > 300_000:
                     yield rows()
         yield rows()
@@ -158,7 +187,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 def fit(counts: DataFrame, distinct: int, ranks: dict[bytes, int], rounds: int = ROUNDS) -> PieceLattice:
     """Fit the pieces of a vocabulary to all ``distinct`` training words by expectation maximisation."""
     model = PieceLattice.from_vocabulary(ranks)
-    trained = counts.filter("trained > 0").select("word")
+    trained = counts.filter((F.col("trained") > 0) & ~is_sentence()).select("word")
     for _ in range(rounds):
         held = counts.sparkSession.sparkContext.broadcast(model)
 
@@ -186,13 +215,15 @@ class TrainingCounts:
     tokens: int
     words: int  # distinct
     discount: float
+    sentences: int
 
     @classmethod
     def of(cls, counts: DataFrame, ends: int) -> TrainingCounts:
-        trained = F.col("trained")
-        row = counts.agg(F.sum(trained), F.count_if(trained > 0), F.count_if(trained == 1), F.count_if(trained == 2)).first()
+        trained = F.when(~is_sentence(), F.col("trained"))
+        row = counts.agg(F.sum(trained), F.count_if(trained > 0), F.count_if(trained == 1), F.count_if(trained == 2),
+                         F.sum(F.when(is_sentence(), F.col("trained")))).first()
         once, twice = row[2], row[3]
-        return cls(ends, (row[0] or 0) + ends, row[1], once / (once + 2 * twice) if once else 0.5)
+        return cls(ends, (row[0] or 0) + ends, row[1], once / (once + 2 * twice) if once else 0.5, row[4] or 0)
 
     def base(self, count):
         """Add-one log10 probability of a token seen ``count`` times."""
@@ -201,14 +232,18 @@ class TrainingCounts:
     def with_whole_words(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """log10 probability of words: their own arcs and the sum over their spellings in smaller pieces."""
         if not self.words:
-            return spelled / np.log(10)
+            return spelled / np.log(10) + np.log10(1 - SENTENCE_SHARE)
         with np.errstate(divide="ignore"):
             whole = np.log(np.maximum(count - self.discount, 0))
-        return (np.logaddexp(whole, np.log(self.discount * self.words) + spelled) - np.log(self.tokens)) / np.log(10)
+        both = np.logaddexp(whole, np.log(self.discount * self.words) + spelled)
+        return (both - np.log(self.tokens)) / np.log(10) + np.log10(1 - SENTENCE_SHARE)
 
 
 def _word_scores(counts: DataFrame, model: PieceLattice, training: TrainingCounts) -> DataFrame:
-    """``word``, ``all``, ``known``, ``base`` and ``lattice``: both models' log10 probabilities of every word."""
+    """``word``, ``all``, ``known``, ``base`` and ``lattice``: both models' log10 probabilities of every word.
+
+    Sentences seen in training follow, with the probability of their arc.
+    """
     held = counts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
@@ -219,7 +254,12 @@ def _word_scores(counts: DataFrame, model: PieceLattice, training: TrainingCount
                                               pa.array(training.base(trained)), pa.array(lattice)],
                                              names=["word", "all", "known", "base", "lattice"])
 
-    return counts.mapInArrow(score, "word binary, all long, known long, base double, lattice double")
+    scored = counts.filter(~is_sentence()).mapInArrow(
+        score, "word binary, all long, known long, base double, lattice double")
+    arcs = counts.filter(is_sentence() & (F.col("trained") > 0)).select(
+        "word", "all", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+        F.log10(F.col("trained") * (SENTENCE_SHARE / max(training.sentences, 1))).alias("lattice"))
+    return scored.unionAll(arcs)
 
 
 def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> DataFrame:
@@ -232,48 +272,68 @@ def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int =
     counts = stored(count_words(documents), "lattice_lm")
     ends = documents.filter("training").count()
     training = TrainingCounts.of(counts, ends)
-    model = fit(counts, training.words, ranks, rounds)
+    everything = counts.agg(F.sum("all")).first()[0] or 0
+    frequent = F.col("all") > everything * FREQUENT_SHARE
+    pieces = counts.filter(frequent & (F.col("trained") > 0) & ~is_sentence()).orderBy(F.desc("trained"), "word")
+    vocabulary = dict(ranks)
+    for row in pieces.select("word").collect():
+        vocabulary.setdefault(WORD_START + bytes(row.word), len(vocabulary))
+    model = fit(counts, training.words, vocabulary, rounds)
     scored = stored(_word_scores(counts, model, training), "lattice_lm")
 
-    everything = scored.agg(F.sum("all")).first()[0] or 0
-    frequent = F.col("all") > everything * FREQUENT_SHARE
-    table = {bytes(row.word): (row.known, row.base, row.lattice) for row in scored.filter(frequent).collect()}
-    end = int(ends > 0), float(training.base(ends)), float(np.log10(max(ends, 1) / max(training.tokens, 1)))
-    held = documents.sparkSession.sparkContext.broadcast(table)
+    found = scored.filter(frequent).collect()
+    places = {bytes(row.word): place for place, row in enumerate(found)}
+    # The last row stands for all words that are joined later.
+    scores = np.array([(row.known, row.base, row.lattice) for row in found] + [(0, 0, 0)], dtype=float)
+    end = (int(ends > 0), float(training.base(ends)),
+           float(np.log10(max(ends, 1) / max(training.tokens, 1) * (1 - SENTENCE_SHARE))))
+    likeliest_rare = float(np.log10(min(1.0, everything * FREQUENT_SHARE / max(training.tokens, 1))))
+    held = documents.sparkSession.sparkContext.broadcast((places, scores))
 
     def prepare():
-        table = held.value
-
-        def work(texts):
-            columns = [[] for _ in range(6)]
-            for found in map(words, texts):
-                known, base, lattice = end
-                rare: Counter = Counter()
-                for word, count in Counter(found).items():
-                    if scores := table.get(word):
-                        known += count * scores[0]
-                        base += count * scores[1]
-                        lattice += count * scores[2]
-                    else:
-                        rare[word] = count
-                row = len(found) + 1, known, base, lattice, list(rare), list(rare.values())
-                for column, value in zip(columns, row, strict=True):
-                    column.append(value)
-            return columns
-
-        return work
+        places, scores = held.value
+
+        def score(text):
+            parts = sentences(text)
+            inside = list(map(bytes.split, parts))
+            found = list(chain.from_iterable(inside))
+            at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+            known, base, lattice = scores[at].sum(axis=0) + end
+            rare = Counter(found[place] for place in np.flatnonzero(at < 0))
+            keys, times, spelled = list(rare), list(rare.values()), [None] * len(rare)
+            # Rare words count as likely as they can be, so a sentence never gains too much from its arc.
+            sums = np.concatenate([[0.0], np.cumsum(np.where(at < 0, likeliest_rare, scores[at, 2]))])
+            stop = 0
+            for part, some in zip(parts, inside, strict=True):
+                start, stop = stop, stop + len(some)
+                if len(some) < SENTENCE_WORDS:
+                    continue
+                key, words_only = sentence_key(part), float(sums[stop] - sums[start])
+                if (place := places.get(key)) is None:
+                    keys.append(key)
+                    times.append(1)
+                    spelled.append(words_only)
+                else:
+                    # The sum above is of words alone.
+                    lattice += np.logaddexp(0, (scores[place, 2] - words_only) * np.log(10)) / np.log(10)
+            return len(found) + 1, int(known), float(base), float(lattice), keys, times, spelled
+
+        return lambda texts: list(zip(*map(score, texts), strict=True))
 
     fields = [StructField("n_tokens", LongType()), StructField("known", LongType()), StructField("base", DoubleType()),
               StructField("lattice", DoubleType()), StructField("rare", ArrayType(BinaryType())),
-              StructField("times", ArrayType(LongType()))]
+              StructField("times", ArrayType(LongType())), StructField("spelled", ArrayType(DoubleType()))]
     rows = documents.select(F.struct("doc_id", "training", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
     partial = stored(map_texts(rows, "id", "text", fields, prepare).select("id.*", *[f.name for f in fields]),
                      "lattice_lm")
-    rare = partial.select("row", F.explode(F.arrays_zip("rare", "times")).alias("at")).select(
-        "row", F.col("at.rare").alias("word"), F.col("at.times").alias("times"))
+    rare = partial.select("row", F.explode(F.arrays_zip("rare", "times", "spelled")).alias("at")).select(
+        "row", F.col("at.rare").alias("word"), F.col("at.times").alias("times"), F.col("at.spelled").alias("spelled"))
+    gain = F.col("lattice") - F.col("spelled")
+    arc = F.greatest(gain, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(gain)))
     rest = rare.join(scored.filter(~frequent), "word").groupBy("row").agg(
-        *[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("known", "base", "lattice")])
-    whole = partial.drop("rare", "times").join(rest, "row", "left")
+        *[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("known", "base")],
+        F.sum(F.when(F.col("spelled").isNull(), F.col("times") * F.col("lattice")).otherwise(arc)).alias("rare_lattice"))
+    whole = partial.drop("rare", "times", "spelled").join(rest, "row", "left")
     summed = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "base", "lattice")}
     return whole.select("doc_id", "training", "n_tokens", summed["known"].alias("n_known"),
                         F.lit(training.tokens).cast("long").alias("train_tokens"), summed["base"].alias("base_score"),
