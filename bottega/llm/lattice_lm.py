@@ -287,7 +287,7 @@ def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int =
     scores = np.array([(row.known, row.base, row.lattice) for row in found] + [(0, 0, 0)], dtype=float)
     end = (int(ends > 0), float(training.base(ends)),
            float(np.log10(max(ends, 1) / max(training.tokens, 1) * (1 - SENTENCE_SHARE))))
-    likeliest_rare = float(np.log10(min(1.0, everything * FREQUENT_SHARE / max(training.tokens, 1))))
+    likeliest_rare = float(np.log10(min(1.0, max(everything, 1) * FREQUENT_SHARE / max(training.tokens, 1))))
     held = documents.sparkSession.sparkContext.broadcast((places, scores))
 
     def prepare():
