@@ -9,6 +9,8 @@ SKU holding a large share of all lines never becomes one skewed join task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,3 +143,24 @@ def stock_movements_monthly(daily: DataFrame) -> DataFrame:
     """The daily stock report summed again without the movement date."""
     keys = [k for k in STOCK_KEYS if k != "DATA_MOVIMENTO"]
     return daily.groupBy(*keys).agg(F.sum("tot_qta").cast("bigint").alias("tot_qta"))
+
+
+def stock_cover(movements: DataFrame, shipped: DataFrame, catalog: DataFrame, as_of: dt.date | None,
+                window: int) -> DataFrame:
+    """Stock, recent sales and days of stock left per SKU; ``catalog`` has one row per SKU.
+
+    Movements without a real day count as stock, sales without one don't count.  Without recent sales the stock has
+    no end, so ``days_left`` is NULL.
+    """
+    moved, sold = compact_date(F.col("DATA_MOVIMENTO"))[0], compact_date(F.col("DATAISO"))[0]
+    last = F.lit(as_of or movements.agg(F.max(moved)).first()[0]).cast("date")
+    stock = movements.select(F.col("SKU").alias("sku"), F.when(moved.isNull() | (moved <= last), F.col("QTA")).alias("_in"),
+                             F.lit(None).cast("bigint").alias("_out"))
+    sales = shipped.select("sku", F.lit(None).cast("bigint").alias("_in"), F.when(
+        (sold <= last) & (sold > F.date_sub(last, window)), F.col("qta_spedita")).alias("_out"))
+    totals = stock.unionByName(sales).filter(F.col("sku").isNotNull()).groupBy("sku").agg(
+        F.coalesce(F.sum("_in"), F.lit(0)).cast("bigint").alias("on_hand"),
+        F.coalesce(F.sum("_out"), F.lit(0)).cast("bigint").alias("units_sold"))
+    left = F.when(F.col("units_sold") > 0, F.greatest("on_hand", F.lit(0)) * window / F.col("units_sold"))
+    return totals.join(catalog.select("sku", "fornitore"), "sku", "left").select(
+        "sku", "fornitore", "on_hand", "units_sold", left.cast("double").alias("days_left"))

@@ -15,6 +15,7 @@ from bottega.functions.numbers import compact_date as compact_date_fn
 from bottega.functions.numbers import parse_decimal_comma as parse_money
 from bottega.operators import cleaning as CL
 from bottega.operators.common import all_present
+from bottega.operators.history import row_versions
 from bottega.operators.merge import missing_rows, upsert, upsert_archives
 from bottega.plans.warehouse import ARCHIVED, RAW_TABLES, Warehouse
 from bottega.sources import files as FS
@@ -132,6 +133,11 @@ def compact_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("ORDINE", "NUMERO_RIGA", "archive", day.alias("day"), year.alias("year"), month.alias("month"))
 
 
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order line over all exports, as the weekly load overwrites old values."""
+    return row_versions(trim_strings(spark, data_dir), config.TABLE_KEYS[config.ORDER_LINES])
+
+
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-line table after upserting every weekly archive in name order, from empty."""
     return Warehouse(spark, data_dir).load(config.ORDER_LINES)

@@ -144,6 +144,18 @@ def stock_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFA
     return R.report_order(stored, "anno_movimento", "mese_movimento")
 
 
+def stock_cover(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, window: int = 90,
+                live: str | None = None) -> DataFrame:
+    """Days each product's stock lasts at the sales rate of the ``window`` days up to ``as_of``.
+
+    ``as_of`` is the day of the latest movement unless given.
+    """
+    wh = Warehouse(spark, data_dir, live)
+    wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), lambda: wh.backfilled(config.ORDER_LINES), wh.catalog)
+    return R.stock_cover(wh.backfilled(config.MOVEMENTS), R.shipped_lines(wh.backfilled(config.ORDER_LINES)),
+                         _catalog(wh, True), as_of, window)
+
+
 def retained_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a copy of each report on every snapshot day, prune, and list the survivors.
 
