@@ -43,13 +43,13 @@ def templates(line: Column) -> Column:
     return F.transform(F.array(tokens), parsed)[0]  # a one-element transform names the tokens, so they are cut once
 
 
-def drop_recurring_lines(documents: DataFrame) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, whole_text: str | None = None) -> DataFrame:
     """``documents`` without lines whose template already occurs in another document, plus ``dropped_lines``.
 
     The document of the smallest doc_id (a missing one comes last) keeps its line.  Documents of equal text count as
     one: whole copies are left to near-duplicate removal, and repetition inside a document is left alone.  No row is
     dropped: a text may end up empty, and NULL texts stay NULL.  Other columns pass through, but for any earlier
-    ``dropped_lines``.
+    ``dropped_lines``.  ``whole_text`` names a further column for the whole text of a shortened document, NULL for others.
     """
     key = F.xxhash64("text")
     lines = documents.select("doc_id", key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -70,4 +70,5 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept)
     names = documents.drop("dropped_lines").columns
     return joined.select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in names],
-                         F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines"))
+                         F.coalesce(F.size("lines"), F.lit(0)).alias("dropped_lines"),
+                         *([F.when(F.col("lines").isNotNull(), F.col("row.text")).alias(whole_text)] if whole_text else []))

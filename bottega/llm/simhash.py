@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -111,9 +111,10 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def _grouped(documents: DataFrame, radius: int, shingle_words: int) -> DataFrame:
+def _grouped(documents: DataFrame, radius: int, shingle_words: int, text: Column | None = None) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text), ``print`` and ``component`` (a print) for every row."""
-    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"), "text")
+    text = F.col("text") if text is None else text
+    rows = documents.select(F.struct("doc_id", F.xxhash64(text).alias("text_key")).alias("row"), text.alias("text"))
     prints = stored(fingerprints(rows, "row", "text", shingle_words).select("row.*", "print"), "simhash")
     distinct = prints.select("print").distinct()
     groups = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "print")
@@ -133,11 +134,19 @@ def near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: i
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with one row of each component: that of the smallest doc_id, a missing one coming last."""
+def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS,
+                         whole_text: str | None = None) -> DataFrame:
+    """``documents`` with one row of each component: that of the smallest doc_id, a missing one coming last.
+
+    ``whole_text`` names a column with the text as it was before parts of it were removed, NULL where none were.
+    Documents are then compared by that text, and the column is left out of the result.
+    """
+    text = F.col("text") if whole_text is None else F.coalesce(whole_text, "text")
     at = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
-    first = _grouped(documents, radius, shingle_words).groupBy("component").agg(F.min(at).alias("first")).select("first")
-    rows = documents.select(F.struct("*").alias("row"), F.struct(
-        F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key")).alias("at"))
+    grouped = _grouped(documents, radius, shingle_words, text)
+    first = grouped.groupBy("component").agg(F.min(at).alias("first")).select("first")
+    names = [name for name in documents.columns if name != whole_text]
+    rows = documents.select(F.struct(*names).alias("row"), F.struct(
+        F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64(text).alias("text_key")).alias("at"))
     kept = rows.join(first, rows.at == F.col("first"), "left_semi")
     return kept.dropDuplicates(["at"]).select("row.*")

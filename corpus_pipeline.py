@@ -1,7 +1,8 @@
 """Prepare the documents of a data folder for training: filter, deduplicate, decontaminate and encode them.
 
 Each stage takes (spark, docs, data_dir) and returns a table that is written before the next stage reads it, so a
-lost executor costs at most one stage.  All but the last return the columns of ``docs``.
+lost executor costs at most one stage.  All but the last return the columns of ``docs``; the line stage adds the whole
+text of each document it shortened, for the search for near copies, which takes it out again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from bottega.llm import byte_bpe, decontamination, line_templates, queries, simh
 from bottega.llm.batches import stored, whole_rows
 from bottega.sources.tables import read_table
 
+# The text of a shortened document before its recurring lines were dropped, NULL for all others.
+WHOLE_TEXT = "text_with_recurring_lines"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
@@ -22,13 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines whose template occurs in an earlier one; ``n_chars`` follows the text."""
-    cleaned = line_templates.drop_recurring_lines(docs)
+    cleaned = line_templates.drop_recurring_lines(docs, WHOLE_TEXT)
     changed = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns, WHOLE_TEXT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    Whole texts are compared first: an edited copy has lost the lines it shares, and what is left of it resembles
+    nothing.  What is left is compared next: without their recurring lines, other documents turn out to be copies.
+    """
+    if WHOLE_TEXT in docs.columns:
+        docs = stored(simhash.drop_near_duplicates(docs, whole_text=WHOLE_TEXT), "pipeline_whole_texts")
     return simhash.drop_near_duplicates(docs)
 
 
