@@ -45,6 +45,16 @@ def test_lines_with_a_shared_template_stay_in_one_document_only(spark):
     assert found == {key: (text, 0) for key, text in rows} | {2: ("second text there", 1)}
 
 
+def test_a_passage_inside_longer_lines_stays_in_one_document_only(spark):
+    passage = "All parcels leave our store in the north within 2 days. Returns are free for as long as the box is unopened."
+    rows = [(1, f"Wooden train. {passage} Red."), (2, f"A doll's house with nine rooms! {passage} It has lights.\nNew."),
+            (3, f"Kites.\n{passage}\nFly high."), (4, "Is it. A line  of. short ones")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: (row.text, row.dropped_lines) for row in line_templates.drop_recurring_lines(documents).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("A doll's house with nine rooms! It has lights.\nNew.", 1),
+                     3: ("Kites.\nFly high.", 1), 4: (rows[3][1], 0)}
+
+
 def test_line_templates_on_odd_rows(odd_documents, no_documents):
     found = line_templates.drop_recurring_lines(odd_documents)
     assert found.count() == odd_documents.count()
