@@ -262,32 +262,17 @@ def _word_scores(counts: DataFrame, model: PieceLattice, training: TrainingCount
     return scored.unionAll(arcs)
 
 
-def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> DataFrame:
-    """Score every row of (doc_id, text, training); the rows marked ``training`` are what both models learn from.
+def add_up(documents: DataFrame, scored: DataFrame, frequent: Column, end: tuple[int, float, float]) -> DataFrame:
+    """``doc_id``, ``training``, ``n_tokens`` and the sums of ``known``, ``base`` and ``lattice`` for every document.
 
-    Returns ``doc_id``, ``training``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
-    ``train_tokens``, ``base_score`` (add-one word model) and ``score`` (lattice), both log10 probabilities of the
-    whole text.  NULL and empty texts are scored as their end alone.  Repeated rows count, and stay, repeated.
+    ``scored`` holds the scores of words and known sentences, ``end`` those of a document's end.  Rows of ``scored`` that
+    are ``frequent`` are looked up in memory and the others joined, which gives the same sums.  A sentence that is
+    frequent has only frequent words.
     """
-    counts = stored(count_words(documents), "lattice_lm")
-    ends = documents.filter("training").count()
-    training = TrainingCounts.of(counts, ends)
-    everything = counts.agg(F.sum("all")).first()[0] or 0
-    frequent = F.col("all") > everything * FREQUENT_SHARE
-    pieces = counts.filter(frequent & (F.col("trained") > 0) & ~is_sentence()).orderBy(F.desc("trained"), "word")
-    vocabulary = dict(ranks)
-    for row in pieces.select("word").collect():
-        vocabulary.setdefault(WORD_START + bytes(row.word), len(vocabulary))
-    model = fit(counts, training.words, vocabulary, rounds)
-    scored = stored(_word_scores(counts, model, training), "lattice_lm")
-
     found = scored.filter(frequent).collect()
     places = {bytes(row.word): place for place, row in enumerate(found)}
     # The last row stands for all words that are joined later.
     scores = np.array([(row.known, row.base, row.lattice) for row in found] + [(0, 0, 0)], dtype=float)
-    end = (int(ends > 0), float(training.base(ends)),
-           float(np.log10(max(ends, 1) / max(training.tokens, 1) * (1 - SENTENCE_SHARE))))
-    likeliest_rare = float(np.log10(min(1.0, max(everything, 1) * FREQUENT_SHARE / max(training.tokens, 1))))
     held = documents.sparkSession.sparkContext.broadcast((places, scores))
 
     def prepare():
@@ -299,42 +284,75 @@ def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int =
             found = list(chain.from_iterable(inside))
             at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
             known, base, lattice = scores[at].sum(axis=0) + end
-            rare = Counter(found[place] for place in np.flatnonzero(at < 0))
-            keys, times, spelled = list(rare), list(rare.values()), [None] * len(rare)
-            # Rare words count as likely as they can be, so a sentence never gains too much from its arc.
-            sums = np.concatenate([[0.0], np.cumsum(np.where(at < 0, likeliest_rare, scores[at, 2]))])
-            stop = 0
-            for part, some in zip(parts, inside, strict=True):
+            sums = np.concatenate([[0.0], np.cumsum(scores[at, 2])])
+            # Rare words are joined by sentence, as its arc is added to the product of all its words.
+            rare, arcs, stop = Counter(), [], 0
+            missing = at < 0
+            for number, (part, some) in enumerate(zip(parts, inside, strict=True)):
                 start, stop = stop, stop + len(some)
-                if len(some) < SENTENCE_WORDS:
+                whole = len(some) >= SENTENCE_WORDS
+                rare.update((found[start + place], number if whole else -1) for place in np.flatnonzero(missing[start:stop]))
+                if not whole:
                     continue
-                key, words_only = sentence_key(part), float(sums[stop] - sums[start])
+                key, frequent_words = sentence_key(part), float(sums[stop] - sums[start])
                 if (place := places.get(key)) is None:
-                    keys.append(key)
-                    times.append(1)
-                    spelled.append(words_only)
+                    arcs.append((key, number, frequent_words))
                 else:
-                    # The sum above is of words alone.
-                    lattice += np.logaddexp(0, (scores[place, 2] - words_only) * np.log(10)) / np.log(10)
-            return len(found) + 1, int(known), float(base), float(lattice), keys, times, spelled
+                    lattice += np.logaddexp(0, (scores[place, 2] - frequent_words) * np.log(10)) / np.log(10)
+            keys = [word for word, _ in rare] + [key for key, _, _ in arcs]
+            numbers = [number for _, number in rare] + [number for _, number, _ in arcs]
+            times = [*rare.values(), *[1] * len(arcs)]
+            spelled = [None] * len(rare) + [words_only for _, _, words_only in arcs]
+            return len(found) + 1, int(known), float(base), float(lattice), keys, numbers, times, spelled
 
         return lambda texts: list(zip(*map(score, texts), strict=True))
 
     fields = [StructField("n_tokens", LongType()), StructField("known", LongType()), StructField("base", DoubleType()),
-              StructField("lattice", DoubleType()), StructField("rare", ArrayType(BinaryType())),
-              StructField("times", ArrayType(LongType())), StructField("spelled", ArrayType(DoubleType()))]
+              StructField("lattice", DoubleType()), StructField("word", ArrayType(BinaryType())),
+              StructField("sentence", ArrayType(LongType())), StructField("times", ArrayType(LongType())),
+              StructField("spelled", ArrayType(DoubleType()))]
     rows = documents.select(F.struct("doc_id", "training", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
     partial = stored(map_texts(rows, "id", "text", fields, prepare).select("id.*", *[f.name for f in fields]),
                      "lattice_lm")
-    rare = partial.select("row", F.explode(F.arrays_zip("rare", "times", "spelled")).alias("at")).select(
-        "row", F.col("at.rare").alias("word"), F.col("at.times").alias("times"), F.col("at.spelled").alias("spelled"))
-    gain = F.col("lattice") - F.col("spelled")
+    joined = partial.select("row", F.inline(F.arrays_zip("word", "sentence", "times", "spelled"))).join(
+        scored.filter(~frequent).drop("all"), "word")
+    is_word = F.col("spelled").isNull()
+    by_sentence = joined.groupBy("row", "sentence").agg(
+        *[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("known", "base")],
+        F.coalesce(F.sum(F.when(is_word, F.col("times") * F.col("lattice"))), F.lit(0.0)).alias("words"),
+        F.max(F.when(~is_word, F.col("lattice") - F.col("spelled"))).alias("over_frequent"))
+    gain = F.col("over_frequent") - F.col("words")
     arc = F.greatest(gain, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(gain)))
-    rest = rare.join(scored.filter(~frequent), "word").groupBy("row").agg(
-        *[F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("known", "base")],
-        F.sum(F.when(F.col("spelled").isNull(), F.col("times") * F.col("lattice")).otherwise(arc)).alias("rare_lattice"))
-    whole = partial.drop("rare", "times", "spelled").join(rest, "row", "left")
-    summed = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "base", "lattice")}
-    return whole.select("doc_id", "training", "n_tokens", summed["known"].alias("n_known"),
-                        F.lit(training.tokens).cast("long").alias("train_tokens"), summed["base"].alias("base_score"),
-                        summed["lattice"].alias("score"))
+    rest = by_sentence.groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"),
+        F.sum(F.col("words") + F.coalesce(arc, F.lit(0.0))).alias("rare_lattice"))
+    whole = partial.select("doc_id", "training", "row", "n_tokens", "known", "base", "lattice").join(rest, "row", "left")
+    return whole.select("doc_id", "training", "n_tokens", *[
+        (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in ("known", "base", "lattice")])
+
+
+def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> DataFrame:
+    """Score every row of (doc_id, text, training); the rows marked ``training`` are what both models learn from.
+
+    Returns ``doc_id``, ``training``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
+    ``train_tokens``, ``base_score`` (add-one word model) and ``score`` (lattice), both log10 probabilities of the
+    whole text.  NULL and empty texts are scored as their end alone.  Repeated rows count, and stay, repeated.
+    """
+    counts = stored(count_words(documents), "lattice_lm")
+    ends = documents.filter("training").count()
+    training = TrainingCounts.of(counts, ends)
+    everything = counts.agg(F.sum("all")).first()[0] or 0
+    frequent = F.col("all") > everything * FREQUENT_SHARE
+    pieces = counts.filter(frequent & (F.col("trained") > 0) & ~is_sentence()).orderBy(F.desc("trained"), "word")
+    vocabulary = dict(ranks)
+    for row in pieces.select("word").collect():
+        vocabulary.setdefault(WORD_START + bytes(row.word), len(vocabulary))
+    model = fit(counts, training.words, vocabulary, rounds)
+    scored = stored(_word_scores(counts, model, training), "lattice_lm")
+
+    end = (int(ends > 0), float(training.base(ends)),
+           float(np.log10(max(ends, 1) / max(training.tokens, 1) * (1 - SENTENCE_SHARE))))
+    return add_up(documents, scored, frequent, end).select(
+        "doc_id", "training", "n_tokens", F.col("known").alias("n_known"),
+        F.lit(training.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+        F.col("lattice").alias("score"))

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bottega.llm import lattice_lm, toxicity
 
@@ -81,3 +82,22 @@ def test_document_scores(spark, odd_documents, no_documents):
     assert (scored.n_tokens, scored.train_tokens, scored.n_known) == (len(tokens), total, sum(t in counts for t in tokens))
     assert all(row.score < 0 for row in found)
     assert lattice_lm.score_documents(no_documents.selectExpr("doc_id", "text", "true as training"), ranks).collect() == []
+
+
+def test_sums_are_the_same_for_words_in_memory_and_joined_ones(spark):
+    known = "the kite flies over the hill"
+    rows = [(1, f"{known}. a red kite. over the red hill it flies"), (2, f"{known}\n{known}\nkite"), (3, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("training", F.lit(True))
+    words = sorted({word for _, text in rows for word in lattice_lm.words(text)})
+    table = [(word, 9, 1, -2.0, -3.0 - at / 8) for at, word in enumerate(words)]
+    table.append((lattice_lm.sentence_key(known.encode()), 1, 0, 0.0, -4.0))
+    scored = spark.createDataFrame([(bytearray(row[0]), *row[1:]) for row in table],
+                                   "word binary, all long, known long, base double, lattice double")
+    score = {row[0]: row[4] for row in table}
+    arc = math.log10(10 ** sum(score[word] for word in known.encode().split()) + 1e-4)
+    for frequent in (F.lit(False), F.lit(True), F.col("word").isin(bytearray(b"the"), bytearray(b"kite"))):
+        found = {row.doc_id: row for row in lattice_lm.add_up(documents, scored, frequent, (1, -1.0, -1.0)).collect()}
+        assert found[2].lattice == pytest.approx(2 * arc + score[b"kite"] - 1)
+        # The first text has the sentence with a full stop, which is another one.
+        assert found[1].lattice == pytest.approx(sum(score[word] for word in lattice_lm.words(rows[0][1])) - 1)
+        assert (found[1].known, found[3].lattice) == (len(lattice_lm.words(rows[0][1])) + 1, -1.0)
