@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bottega.llm import (byte_bpe, decontamination, lattice_lm, line_templates, simhash, token_counts, toxicity,
-                         vector_search)
+from bottega.llm import (byte_bpe, decontamination, fill_in_middle, lattice_lm, line_templates, sentencepieces, simhash,
+                         token_counts, toxicity, vector_codes, vector_search)
 from bottega.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -88,3 +88,25 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"),
                                      tokenizer_file("byte_bpe_50k.json", tokenizer_dir), TOKEN_LIMIT)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document prepared for learning to fill in its middle, as digests of the output and the restored text."""
+    pieces = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.digest_and_restore(pieces).withColumnRenamed("kept", "doc_id")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as sixteen codes, with its squared error, that of its label, and a digest of the codebooks."""
+    codebooks, coded = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_group_error(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by a sentencepiece model and decoded again, as counts and digests."""
+    model = sentencepieces.read_model(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = sentencepieces.encode_texts(read_table(spark, data_dir, "documents"), model)
+    return sentencepieces.decode_tokens(encoded, model).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
