@@ -16,9 +16,9 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from bottega.llm.pieces import KEY, by_row, in_order, map_rows, numbered_texts
+from bottega.llm.pieces import by_row, in_order, map_rows, numbered_texts
 
 # A token is a word with the white space before it, or white space at the end of the text.
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -28,7 +28,7 @@ SECTIONS = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}  # in the order of the original tex
 
 # Tokens of a piece, and how many pieces a section has room for.
 PIECE_TOKENS = 4096
-SECTION_PLACES = 2**32
+SECTION_PLACES = 2**30
 
 FACTS = [StructField("n", LongType()), StructField("form", StringType()), StructField("prefix_chars", LongType()),
          StructField("middle_chars", LongType())]
@@ -56,28 +56,28 @@ def arrange(text: str, draws: tuple[int, int, int, int], share: int, suffix_firs
 
 def fill_in_middle(documents: DataFrame, keep: str = "doc_id", text: str = "text", seed: int = 42, share: int = 50,
                    suffix_first: int = 80) -> DataFrame:
-    """The rearranged texts as ordered pieces: ``kept``, ``n``, ``form``, ``prefix_chars``, ``middle_chars``,
-    ``position`` and ``piece`` beside the row's key; joined in order of position, a row's pieces are its output.
+    """The rearranged texts as ordered pieces: ``row`` (a number), ``position``, ``piece``, ``kept`` (the id),
+    ``n``, ``form``, ``prefix_chars`` and ``middle_chars``; joined in order, they are the output.
 
     About ``share`` in 100 texts are cut at two random token boundaries, ``suffix_first`` in 100 of them in the form
     ``<S>suffix<P>prefix<M>middle`` (spm), the others as ``<P>prefix<S>suffix<M>middle`` (psm).  Choices follow from
     ``seed`` and the id alone.  Empty and NULL texts and texts that hold a marker stay as they are (plain), with NULL
     section lengths.  Rows without an id draw as if it were empty.  Repeated rows stay repeated, and other columns
-    are not read.  The rows of one document lie in one task, in order.
+    are not read.  Documents come from files or another source that gives its rows in a fixed order.  The pieces of
+    one document lie in one task, in order.
     """
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("kept").cast("string"), F.lit(""))), 256)
     draws = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("long") for i in range(4)]
-    rows = numbered_texts(documents, keep, text).select(*KEY, "kept", "text", *draws)
-    schema = StructType([rows.schema["print"], rows.schema["part"], rows.schema["kept"], *FACTS,
-                         StructField("position", IntegerType()), StructField("piece", StringType())])
+    rows = numbered_texts(documents, keep, text).select("*", *draws)
+    schema = StructType([rows.schema["row"], StructField("position", LongType()), StructField("piece", StringType()),
+                         rows.schema["kept"], *FACTS])
 
     def cut(found):
-        for print_, part, kept, whole, *numbers in found:
+        for row, whole, kept, *numbers in found:
             facts, pieces = arrange(whole, numbers, share, suffix_first)
-            for position, piece in enumerate(pieces):
-                yield print_, part, kept, *facts, position, piece
+            yield from ((row, position, piece, kept, *facts) for position, piece in enumerate(pieces))
 
-    return in_order(map_rows(rows, schema, cut), "position")
+    return in_order(map_rows(rows, schema, cut))
 
 
 def joined_texts(pieces: DataFrame) -> DataFrame:
@@ -85,9 +85,7 @@ def joined_texts(pieces: DataFrame) -> DataFrame:
     schema = StructType([pieces.schema["kept"], *FACTS, StructField("text", StringType())])
 
     def join(rows):
-        for copies, first, others in by_row(rows, 7):
-            whole = "".join([first[8], *(piece[8] for piece in others)])
-            yield from [(*first[2:7], whole)] * copies
+        return ((*first[3:], "".join([first[2], *(piece[2] for piece in others)])) for first, others in by_row(rows))
 
     return map_rows(pieces, schema, join)
 
@@ -99,30 +97,26 @@ def digest_and_restore(pieces: DataFrame) -> DataFrame:
     Takes the ordered pieces of ``fill_in_middle``.  Restoration knows the output and its form only: the markers tell
     which section a piece belongs to, and sorting by section brings back the text.  Nothing is shuffled for that.
     """
-    known = [pieces.schema["kept"], *FACTS]
-    parted = StructType([*(pieces.schema[name] for name in KEY), StructField("place", LongType()),
-                         StructField("piece", StringType()), StructField("copies", IntegerType()), *known,
-                         StructField("output_sha256", StringType())])
+    known = [pieces.schema["kept"], *FACTS, StructField("output_sha256", StringType())]
+    parted = StructType([*pieces.schema[:3], *known])
 
     def digest(rows):
-        for copies, first, others in by_row(rows, 7):
-            plain, section, output = first[4] == "plain", 0, hashlib.sha256()
-            for row in chain([first], others):
-                position, piece = row[7:]
+        for first, others in by_row(rows):
+            section, output = 0, hashlib.sha256()
+            for row, position, piece, _, _, form, *_ in chain([first], others):
                 output.update(piece.encode())
-                if not plain and piece in SECTIONS:
-                    section = SECTIONS[piece]
+                if form != "plain" and piece in SECTIONS:
+                    section = SECTIONS[piece] * SECTION_PLACES
                 else:
-                    yield *first[:2], section * SECTION_PLACES + position, piece, *[None] * (len(known) + 2)
-            yield *first[:2], -1, None, copies, *first[2:7], output.hexdigest()
+                    yield row, section + position, piece, *[None] * len(known)
+            yield first[0], -1, None, *first[3:], output.hexdigest()
 
     def restore(rows):
-        for _, first, others in by_row(rows, 2):
+        for first, others in by_row(rows):
             restored = hashlib.sha256()
-            for row in others:
-                restored.update(row[3].encode())
-            yield from [(*first[5:], restored.hexdigest())] * first[4]
+            for piece in others:
+                restored.update(piece[2].encode())
+            yield *first[3:], restored.hexdigest()
 
-    sections = map_rows(pieces, parted, digest).sortWithinPartitions(*KEY, "place")
-    return map_rows(sections, StructType([*known, parted["output_sha256"], StructField("restored_sha256", StringType())]),
-                    restore)
+    sections = map_rows(pieces, parted, digest).sortWithinPartitions("row", "position")
+    return map_rows(sections, StructType([*known, StructField("restored_sha256", StringType())]), restore)

@@ -1,4 +1,4 @@
-"""Long texts as many small rows: tell the rows of a table apart, bring each one's pieces together, stream them.
+"""Long texts as many small rows: number the rows of a table, bring each one's pieces together, stream them.
 
 Pieces are dealt by row and sorted by position inside each task, so a text of any length passes through a function
 piece by piece and never has to fit in memory.
@@ -18,49 +18,46 @@ from pyspark.sql.types import StructType
 
 from bottega.llm.batches import ROWS_AT_ONCE
 
-# What tells rows apart: a hash of the row's id and text, and the task that read it.  Both stay the same when a lost
-# task runs again.  Rows that share a key are copies of one row; copies read by different tasks have different keys, so
-# even very many of them spread over the cluster.
-KEY = ["print", "part"]
-
 
 def numbered_texts(frame: DataFrame, keep: str, text: str) -> DataFrame:
-    """The columns ``kept``, ``text`` (NULL becomes empty) and the key of each row."""
-    return frame.select(F.col(keep).alias("kept"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
-                        F.xxhash64(keep, text).alias("print"), F.spark_partition_id().alias("part"))
+    """``row``, a number of its own for each row, the ``text`` (NULL becomes empty), and the column ``kept``.
+
+    Rows must come in the same order whenever a task runs again or the table is read again, as those of files do.
+    """
+    return frame.select(F.monotonically_increasing_id().alias("row"),
+                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(keep).alias("kept"))
 
 
-def in_order(pieces: DataFrame, *order: str) -> DataFrame:
+def in_order(pieces: DataFrame) -> DataFrame:
     """All pieces of a row in one task, sorted there."""
-    return pieces.repartition(*KEY).sortWithinPartitions(*KEY, *order)
+    return pieces.repartition("row").sortWithinPartitions("row", "position")
 
 
-def chunks(rows: Iterable[tuple], size: int = ROWS_AT_ONCE) -> Iterator[list[tuple]]:
+def by_row(pieces: Iterable[tuple]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """For each row its first piece and an iterator over the others; ``pieces`` begin with row and are sorted."""
+    for _, own in groupby(pieces, key=itemgetter(0)):
+        yield next(own), own
+
+
+def chunks(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
     """The rows in lists of ``size``."""
     rows = iter(rows)
     while part := list(islice(rows, size)):
         yield part
 
 
-def map_rows(frame: DataFrame, schema: StructType, work: Callable[[Iterator[tuple]], Iterable[tuple]]) -> DataFrame:
-    """Hand each task's rows to ``work`` as one stream of tuples and collect the tuples that it yields."""
+def map_rows(frame: DataFrame, schema: StructType, work: Callable[[Iterator[tuple]], Iterable[tuple]],
+             at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """Hand each task's rows to ``work`` as one stream of tuples and send on the tuples that it yields.
+
+    They are sent ``at_once`` at a time; small rows go faster in larger numbers.
+    """
     def run(batches):
         arrow = to_arrow_schema(schema)
         rows = (row for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE)
                 for row in zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns)))
-        for part in chunks(work(rows)):
+        for part in chunks(work(rows), at_once):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, field.type) for values, field in zip(zip(*part), arrow, strict=True)], schema=arrow)
 
     return frame.mapInArrow(run, schema)
-
-
-def by_row(rows: Iterable[tuple], position: int) -> Iterator[tuple[int, tuple, Iterator[tuple]]]:
-    """For each key (the first two fields) its number of copies, its first piece and an iterator over the others.
-
-    ``rows`` are sorted by key and by the field ``position``; pieces that copies repeat at a position come once.
-    """
-    for _, pieces in groupby(rows, key=itemgetter(0, 1)):
-        distinct = groupby(pieces, key=itemgetter(position))
-        copies = list(next(distinct)[1])
-        yield len(copies), copies[0], (next(same) for _, same in distinct)

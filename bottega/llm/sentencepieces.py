@@ -12,15 +12,16 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from bottega.llm.batches import stored
-from bottega.llm.pieces import KEY, by_row, chunks, in_order, map_rows, numbered_texts
+from bottega.llm.pieces import by_row, chunks, in_order, map_rows, numbered_texts
 
 MARKER = "▁"
 REPEATED_MARKERS = re.compile(f"{MARKER}({MARKER}*[^{MARKER}]*)")
@@ -30,18 +31,15 @@ REPEATED_MARKERS = re.compile(f"{MARKER}({MARKER}*[^{MARKER}]*)")
 AS_IT_STANDS = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
 
 # Common words that every worker holds, their greatest length, and how finely their counts are told apart.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 1_000_000
 TABLE_WORD_CHARS = 64
 COUNT_STEPS = 16
 
 # Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 1_000_000
 
-# Words segmented in one call of the library.
-WORDS_AT_ONCE = 256
-
-# Stands for a word that the table lacks.
-ELSEWHERE = 2**32 - 1
+# Words handled at once, in one call of the library.
+WORDS_AT_ONCE = 512
 
 
 def read_model(path: str) -> bytes:
@@ -72,17 +70,38 @@ def word_splitter(model: bytes) -> Callable[[str], list[str]]:
     return split
 
 
+def id_type(processor) -> str:
+    """The smallest integers that hold every id."""
+    return "<u2" if processor.get_piece_size() <= 2**16 else "<u4"
+
+
 def word_segmenter(model: bytes) -> Callable[[list[str]], list[bytes]]:
     """A function that gives the packed ids of words."""
-    encode = _processor(model + AS_IT_STANDS).encode
-    return lambda words: [np.asarray(ids, dtype="<u4").tobytes() for ids in encode(
+    processor = _processor(model + AS_IT_STANDS)
+    packed = id_type(processor)
+    return lambda words: [np.asarray(ids, dtype=packed).tobytes() for ids in processor.encode(
         [MARKER + word for word in words], num_threads=1)]
 
 
-def common_words(texts: DataFrame, model: bytes, size: int) -> list[tuple[str, bytes]]:
-    """At most ``size`` of the most frequent words with their ids, the most frequent first.
+class WordTable:
+    """Words and their ids, packed tightly, as each worker holds them."""
+
+    def __init__(self, words: list[str], ids: list[bytes]):
+        self._words, self._ids = MARKER.join(words), b"".join(ids)
+        self._ends = np.cumsum([0, *map(len, ids)])
+
+    def words(self) -> list[str]:
+        return self._words.split(MARKER) if self._words else []
+
+    def ids(self) -> list[bytes]:
+        ends = self._ends.tolist()
+        return [self._ids[start:end] for start, end in zip(ends, ends[1:])]
+
+
+def common_words(texts: DataFrame, model: bytes, size: int) -> WordTable:
+    """At most ``size`` of the most frequent words, the most frequent first.
 
-    Words that no task meets twice are left out, as are very long ones.
+    Words that no task meets twice are left out, as are very long ones and those with repeated markers.
     """
     def count(rows):
         split, counts = word_splitter(model), Counter()
@@ -94,7 +113,7 @@ def common_words(texts: DataFrame, model: bytes, size: int) -> list[tuple[str, b
         yield from repeated(counts)
 
     def repeated(counts):
-        return ((word, n) for word, n in counts.items() if n > 1 and len(word) <= TABLE_WORD_CHARS)
+        return ((word, n) for word, n in counts.items() if n > 1 and 0 < len(word) <= TABLE_WORD_CHARS and MARKER not in word)
 
     def segment(rows):
         ids_of = word_segmenter(model)
@@ -102,7 +121,7 @@ def common_words(texts: DataFrame, model: bytes, size: int) -> list[tuple[str, b
             yield from ((*row, ids) for row, ids in zip(part, ids_of([word for word, _ in part]), strict=True))
 
     counted = map_rows(texts.select("text"), StructType([StructField("word", StringType()), StructField("n", LongType())]),
-                       count)
+                       count, WORDS_AT_ONCE)
     level = F.floor(F.log2("n") * COUNT_STEPS).alias("level")
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).select("word", "n", level), "common_words")
     lowest, held = None, 0
@@ -112,9 +131,9 @@ def common_words(texts: DataFrame, model: bytes, size: int) -> list[tuple[str, b
             break
         lowest = row.level
     chosen = words.filter(F.lit(lowest is not None) & (F.col("level") >= (lowest or 0))).select("word", "n")
-    table = map_rows(chosen, StructType([*chosen.schema, StructField("ids", BinaryType())]), segment).toArrow()
+    table = map_rows(chosen, StructType([*chosen.schema, StructField("ids", BinaryType())]), segment, WORDS_AT_ONCE).toArrow()
     table = table.sort_by([("n", "descending"), ("word", "ascending")])
-    return list(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    return WordTable(table["word"].to_pylist(), table["ids"].to_pylist())
 
 
 def encode_texts(frame: DataFrame, model: bytes, keep: str = "doc_id", text: str = "text",
@@ -124,50 +143,53 @@ def encode_texts(frame: DataFrame, model: bytes, keep: str = "doc_id", text: str
 
     ``model`` comes from ``read_model``.  NULL and empty texts consist of the begin and end ids.  Strings that look
     like control pieces are ordinary text.  Repeated rows stay repeated, and other columns are not read.  A text may be
-    of any length that Spark can hold; ``table_words`` changes the speed only.
+    of any length that Spark can hold; ``table_words`` changes the speed only.  The table is read
+    more than once, from files or another source that gives its rows in a fixed order.
     """
     texts = numbered_texts(frame, keep, text)
     table = frame.sparkSession.sparkContext.broadcast(common_words(texts, model, table_words))
-    keys = [texts.schema[name] for name in KEY]
-    position, ids = StructField("position", IntegerType()), StructField("ids", BinaryType())
+    row, position = texts.schema["row"], StructField("position", LongType())
+    kept = StructField("kept", texts.schema["kept"].dataType)
+    pieces = StructType([row, position, StructField("ids", BinaryType()), kept])
+    encoded = StructType([kept, StructField("n_tokens", LongType()), StructField("token_ids", BinaryType())])
 
     def other_words(rows):
-        split, common = word_splitter(model), {word for word, _ in table.value}
-        for text, *key in rows:
-            words = split(text)
-            yield from ((word, *key, at) for at, word in enumerate(words) if word not in common)
+        split, common = word_splitter(model), set(table.value.words())
+        for row, text in rows:
+            yield from ((row, at, word) for at, word in enumerate(split(text)) if word not in common)
 
     def segment(rows):
         ids_of, last = word_segmenter(model), {}
         for part in chunks(rows, WORDS_AT_ONCE):
-            new = list({row[0] for row in part}.difference(last))
+            new = list({word for _, _, word in part}.difference(last))
             known = last | dict(zip(new, ids_of(new), strict=True))
-            yield from ((*row[1:], known[row[0]], None) for row in part)
-            last = {part[-1][0]: known[part[-1][0]]}  # its copies may go on
+            yield from ((row, at, known[word], None) for row, at, word in part)
+            last = {part[-1][2]: known[part[-1][2]]}  # its copies may go on
 
-    def frames(rows):
-        split, numbers = word_splitter(model), {word: number for number, (word, _) in enumerate(table.value)}
-        for text, kept, *key in rows:
-            found = np.fromiter((numbers.get(word, ELSEWHERE) for word in split(text)), dtype="<u4")
-            yield *key, -1, zlib.compress(found.tobytes(), 1), kept
+    def write(rows):
+        split, numbers = word_splitter(model), {word: number for number, word in enumerate(table.value.words())}
+        for row, text, kept in rows:
+            found = split(text)
+            found = np.fromiter(map(numbers.get, found, repeat(len(numbers))), dtype="<u4", count=len(found))
+            yield row, -1, zlib.compress(found.tobytes(), 1), kept
 
     def join(rows):
-        processor = _processor(model)
-        begin, end = (np.asarray([i], dtype="<u4").tobytes() for i in (processor.bos_id(), processor.eos_id()))
-        common = [ids for _, ids in table.value]
-        for copies, first, others in by_row(rows, 2):
-            numbers = np.frombuffer(zlib.decompress(first[3]), dtype="<u4").tolist()
-            packed = b"".join([begin, *(next(others)[3] if n == ELSEWHERE else common[n] for n in numbers), end])
-            yield from [(first[4], len(packed) // 4, packed)] * copies
-
-    pieces = StructType([*keys, position, ids, texts.schema["kept"]])
-    pieces["kept"].nullable = True
-    elsewhere = map_rows(texts.select("text", *KEY), StructType([StructField("word", StringType()), *keys, position]),
-                         other_words)
-    returned = map_rows(elsewhere.repartition("word").sortWithinPartitions("word"), pieces, segment)
-    written = map_rows(texts.select("text", "kept", *KEY), pieces, frames)
-    encoded = StructType([pieces["kept"], StructField("n_tokens", LongType()), StructField("token_ids", BinaryType())])
-    return map_rows(in_order(written.unionByName(returned), "position"), encoded, join).withColumnRenamed("kept", keep)
+        processor, common = _processor(model), [*table.value.ids(), b""]
+        packed = id_type(processor)
+        begin, end = (np.asarray([i], dtype=packed).tobytes() for i in (processor.bos_id(), processor.eos_id()))
+        for (_, _, written, kept), others in by_row(rows):
+            numbers = np.frombuffer(zlib.decompress(written), dtype="<u4")
+            found = list(map(common.__getitem__, numbers.tolist()))
+            for at, other in zip(np.flatnonzero(numbers == len(common) - 1).tolist(), others, strict=True):
+                found[at] = other[2]
+            ids = np.frombuffer(b"".join([begin, *found, end]), dtype=packed)
+            yield kept, len(ids), ids.astype("<u4").tobytes()
+
+    elsewhere = map_rows(texts.select("row", "text"), StructType([row, position, StructField("word", StringType())]),
+                         other_words, WORDS_AT_ONCE)
+    returned = map_rows(elsewhere.repartition("word").sortWithinPartitions("word"), pieces, segment, WORDS_AT_ONCE)
+    joined = map_rows(in_order(map_rows(texts, pieces, write).unionByName(returned)), encoded, join)
+    return joined.withColumnRenamed("kept", keep)
 
 
 def decode_tokens(frame: DataFrame, model: bytes, keep: str = "doc_id", token_ids: str = "token_ids") -> DataFrame:
