@@ -31,6 +31,13 @@ TABLE_KEYS: dict[str, list[str]] = {
     ORDER_HEADERS: ["ORDINE"],
 }
 
+# How kept tables lie in buckets, from key columns that grow with time: a weekly export then touches few of them.
+TABLE_BUCKETS: dict[str, str] = {
+    ORDER_LINES: "ORDINE div 10000",
+    ORDER_HEADERS: "ORDINE div 10000",
+    MOVEMENTS: "left(DATA_MOVIMENTO, 6)",
+}
+
 # Weekly export folder and snapshot age limit.
 WEEKLY_FOLDER = "export_settimanale"
 HISTORY_FOLDER = "storico"

@@ -39,6 +39,11 @@ def compact_date(c: Column) -> tuple[Column, Column, Column]:
     return day, F.substring(text, 1, 4), F.substring(text, 5, 2)
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a point in time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def parse_dimensions(c: Column, dot_decimal: bool = False) -> tuple[Column, Column, Column]:
     """Three package sides from free text.
 

@@ -38,6 +38,14 @@ class MergeResult:
     table: DataFrame
     loaded: list[str] = field(default_factory=list)
     failed: list[str] = field(default_factory=list)
+    read: DataFrame | None = None
+    inserted: DataFrame | None = None
+
+    def accounts(self) -> dict[str, tuple[int, int]]:
+        """Rows read and rows inserted by each snapshot that was merged; a failed one inserts none."""
+        read = {name: rows for name, rows in self.read.collect()}
+        inserted = {name: rows for name, rows in self.inserted.collect()}
+        return {name: (rows, inserted.get(name, 0)) for name, rows in read.items()}
 
 
 def snapshot_order(batches: DataFrame, archive: str = "archive") -> list[str]:
@@ -115,7 +123,14 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     table = merged.unionByName(unkeyed)
     if untouched is not None:
         table = untouched.unionByName(table)
-    return MergeResult(table, loaded, [order[i - 1] for i in sorted(failed)])
+    # A key's rows in its first snapshot are inserted, and so are all rows without a full key; the others are updates.
+    arrived = good.filter(F.col(RANK) > 0)
+    inserted = spans.filter(F.col("_first") > 0).select(F.col("_first").alias(RANK), F.col("_first_n").alias("_n")).unionByName(
+        arrived.filter(~present).select(RANK, F.lit(1).cast("long").alias("_n")))
+    named = F.broadcast(ranks)  # one row per snapshot
+    return MergeResult(table, loaded, [order[i - 1] for i in sorted(failed)],
+                       batches.groupBy(archive).count(),
+                       inserted.groupBy(RANK).agg(F.sum("_n").alias("_n")).join(named, RANK).select(archive, "_n"))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], allow_partial_keys: bool = False) -> DataFrame:

@@ -16,7 +16,8 @@ from bottega.functions.numbers import parse_decimal_comma as parse_money
 from bottega.operators import cleaning as CL
 from bottega.operators.common import all_present
 from bottega.operators.history import row_versions
-from bottega.operators.merge import missing_rows, upsert, upsert_archives
+from bottega.operators.merge import missing_rows, upsert
+from bottega.plans.loads import layout, load_archives
 from bottega.plans.warehouse import ARCHIVED, RAW_TABLES, Warehouse
 from bottega.sources import files as FS
 from bottega.sources import tables
@@ -192,16 +193,16 @@ def history_backfill(spark: SparkSession, data_dir: str, live: str | None = None
         keys = config.TABLE_KEYS[table]
         target, taken = kept.read(table), kept.state(table).get("history")
         if target is None:
-            target = kept.replace(table, wh.load(table))
+            target = kept.replace(table, wh.load(table), layout(table))
         zone = f"history/{table}/{uuid.uuid4().hex}"
         history = kept.replace(zone, wh.history(table))
         fresh = history
         if taken is not None:
             earlier = kept.read(taken).filter(~all_present(keys)).select(*history.columns)
             fresh = history.filter(all_present(keys)).unionByName(history.filter(~all_present(keys)).exceptAll(earlier))
-        before = target.count()
-        after = kept.append(table, missing_rows(target, fresh, keys), history=zone).count()
-        return table, history.count(), after - before, after
+        before = kept.rows(table)
+        kept.append(table, missing_rows(target, fresh, keys), layout(table), history=zone)
+        return table, kept.rows(zone), kept.rows(table) - before, kept.rows(table)
 
     # The three tables are independent; their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(ARCHIVED)) as pool:
@@ -235,25 +236,18 @@ def incremental_load(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
             return last.get("archive") == archive
         return chosen["made"] <= last["made"]
 
-    def merge(table: str, source: DataFrame) -> DataFrame:
-        target, keys = kept.read(table), config.TABLE_KEYS[table]
-        if table not in ARCHIVED:
-            rows = wh.checked_snapshot(table)
-            return rows if target is None else upsert(target, rows, keys)
-        result = upsert_archives(target, source, keys, drop=("exported_at",))
-        if result.failed:
-            raise ValueError(f"{table}: {archive} repeats a key that the table holds")
-        return result.table
-
     def apply(table: str) -> tuple:
         rows_read = 0
         try:
             if chosen is None or chosen["too_old"] or chosen["seen"] or taken(table):
                 return table, archive, 0, "skipped"
-            source = wh.weekly(table)
-            source = source.filter(F.col("archive") == archive) if table in ARCHIVED else source
-            rows_read = source.count()
-            kept.replace(table, merge(table, source), archive=archive, made=chosen["made"])
+            if table in ARCHIVED:
+                runs = load_archives(kept, table, wh.weekly(table), [archive], made=chosen["made"])
+                return next((table, archive, run["rows_read"], run["status"]) for run in runs if run["archive"] == archive)
+            rows_read = wh.weekly(table).count()
+            target, rows = kept.read(table), wh.checked_snapshot(table)
+            rows = rows if target is None else upsert(target, rows, config.TABLE_KEYS[table])
+            kept.replace(table, rows, archive=archive, made=chosen["made"])
         except Exception:
             log.exception("loading %s from %s failed", table, archive)
             return table, archive, rows_read, "error"

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bottega import config
+from bottega.functions.numbers import utc_date
 from bottega.operators import catalog as C
 from bottega.operators import reports as R
 from bottega.plans.warehouse import Warehouse
 from bottega.sources import sinks, tables
+from bottega.sources.live import LiveTables
 
 # Publication day used when a job is run without one.
 DEFAULT_DAY = dt.date(2025, 12, 31)
@@ -161,13 +163,12 @@ def retained_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The copies are built from the distinct UTC dates of the snapshot listing;
     pruning keeps each report's newest dates (10 for reports, 4 for the
-    catalog) and deletes the rest, which this run wrote itself.
+    catalog) and retires the rest.
     """
     files = tables.read_table(spark, data_dir, "snapshot_files")
-    dates = files.select(F.to_date("created_time").alias("report_date")).filter(F.col("report_date").isNotNull())
-    names = F.array(*[F.lit(r) for r in config.RETAIN_COPIES])
-    copies = dates.distinct().select(F.explode(names).alias("report"), "report_date")
+    dates = files.select(utc_date(F.col("created_time")).alias("report_date")).filter(F.col("report_date").isNotNull())
     root = f"{tables.new_run_folder(spark, 'published')}/copies"
-    copies.withColumn("rows", F.lit(0)).write.mode("overwrite").partitionBy("report", "report_date").parquet(root)
+    for report in config.RETAIN_COPIES:
+        LiveTables(spark, root).replace(report, dates.distinct(), F.col("report_date"))
     sinks.prune_copies(spark, root, config.RETAIN_COPIES)
     return sinks.published_copies(spark, root)

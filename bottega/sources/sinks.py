@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from bottega.functions.text import strip_controls
 from bottega.sources import tables
+from bottega.sources.live import LiveTables
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +37,14 @@ def scrub_controls(df: DataFrame) -> DataFrame:
 def publish_dated(df: DataFrame, root: str, report: str, day: dt.date) -> DataFrame:
     """Store one copy of a report for ``day``; a same-day rerun replaces that copy only.
 
-    Copies live in ``<root>/report=<report>/report_date=<day>``, so other days
+    Each report is a live table under ``root`` with one bucket per day, so other days
     stay untouched; an empty report replaces the day's copy as well and is
     warned about.  Control characters are stripped on the way out.  Returns
     the stored copy.
     """
-    out = scrub_controls(df)
-    path = f"{root.rstrip('/')}/report={report}/report_date={day}"
-    out.write.mode("overwrite").parquet(path)
-    copy = df.sparkSession.read.schema(out.schema).parquet(path).withColumns(
-        {"report": F.lit(report), "report_date": F.lit(day)})
+    copies = LiveTables(df.sparkSession, root)
+    copies.replace(report, scrub_controls(df), F.lit(str(day)), only=[f"b{day}"])
+    copy = copies.read(report, [f"b{day}"]).withColumns({"report": F.lit(report), "report_date": F.lit(day)})
     if copy.isEmpty():
         log.warning("report %s for %s is empty", report, day)
     return copy
@@ -53,7 +52,10 @@ def publish_dated(df: DataFrame, root: str, report: str, day: dt.date) -> DataFr
 
 def published_copies(spark: SparkSession, root: str) -> DataFrame:
     """The (report, report_date) copies present in a publication folder."""
-    return spark.read.parquet(root).select("report", "report_date").distinct()
+    copies = LiveTables(spark, root)
+    rows = [(report, dt.date.fromisoformat(bucket[1:])) for report in tables.list_dir(spark, root)
+            for bucket in copies.buckets(report)]
+    return spark.createDataFrame(rows, "report string, report_date date")
 
 
 def retained_reports(copies: DataFrame, keep: dict[str, int], default: int = 10) -> DataFrame:
@@ -66,17 +68,17 @@ def retained_reports(copies: DataFrame, keep: dict[str, int], default: int = 10)
 
 
 def prune_copies(spark: SparkSession, root: str, keep: dict[str, int], default: int = 10) -> DataFrame:
-    """Delete dated copies beyond the newest ``n`` per report and return the survivors.
+    """Retire dated copies beyond the newest ``n`` per report and return the survivors.
 
-    Only folders written by this process in this run are deleted; in a
-    folder that came from elsewhere the older copies are left in place and
-    only the surviving list is returned.
+    A retired copy is gone from the publications; its files stay, as a reader may still use them.
     """
     copies = published_copies(spark, root)
     kept = retained_reports(copies, keep, default)
-    dropped = copies.join(kept, ["report", "report_date"], "left_anti").collect()
-    for row in dropped:
-        tables.remove_owned(spark, f"{root.rstrip('/')}/report={row.report}/report_date={row.report_date}")
+    retired: dict[str, list[str]] = {}
+    for row in copies.join(kept, ["report", "report_date"], "left_anti").collect():  # a row per report and day
+        retired.setdefault(row.report, []).append(f"b{row.report_date}")
+    for report, buckets in retired.items():
+        LiveTables(spark, root).retire(report, buckets)
     return kept
 
 

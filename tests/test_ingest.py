@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections import Counter
 
 import pytest
 
-from bottega.plans import ingest
+from bottega import config
+from bottega.plans import ingest, loads
+from bottega.plans.warehouse import Warehouse
 from bottega.sources.live import LiveTables
+from compare import normalized
 from data_paths import data_root
 
 TABLES = ["snapshot_files", "order_rows", "order_head_rows", "movement_rows", "movement_codes", "movement_types",
@@ -95,3 +100,59 @@ def test_stopped_change_leaves_a_live_table_as_it_was(spark, tmp_path):
     tables.append("t", spark.range(2))
     tables.replace("t", tables.read("t").filter("id > 0"))
     assert sorted(row.id for row in tables.read("t").collect()) == [1, 1, 2] and tables.state("t") == {"archive": "a"}
+
+
+def _one_by_one(spark, source, table):
+    """The account of merging a table's archives one at a time, kept in plain Python."""
+    keys = config.TABLE_KEYS[table]
+    by_archive = {}
+    for row in Warehouse(spark, source).weekly(table).drop("exported_at").collect():
+        by_archive.setdefault(row.archive, []).append(tuple(row[key] for key in keys))
+    held, total, accounts = set(), 0, {}
+    for archive in sorted(by_archive, key=lambda name: (name.lower(), name)):
+        found = [key for key in by_archive[archive] if None not in key]
+        if any(n > 1 and key in held for key, n in Counter(found).items()):
+            accounts[archive] = (len(by_archive[archive]), 0, 0, total, "error")
+            continue
+        updated = sum(key in held for key in found)
+        total += len(by_archive[archive]) - updated
+        accounts[archive] = (len(by_archive[archive]), len(by_archive[archive]) - updated, updated, total, "loaded")
+        held.update(found)
+    return accounts
+
+
+def test_weekly_runs_account_for_every_archive_and_end_in_the_loaded_tables(spark, tmp_path):
+    source, live = str(data_root() / "odd"), str(tmp_path / "live")
+    runs = loads.weekly_runs(spark, source, live=live).collect()
+    for table, whole in ((config.ORDER_LINES, ingest.load_order_lines), (config.ORDER_HEADERS, ingest.load_order_headers),
+                         (config.MOVEMENTS, ingest.load_movements)):
+        found = {r.archive: tuple(r)[3:] for r in runs if r.table_name == table}
+        expected = _one_by_one(spark, source, table)
+        assert {name: found[name] for name in expected} == expected
+        assert all(found[name][:3] == (0, 0, 0) for name in set(found) - set(expected))
+        want = whole(spark, source)
+        assert normalized(LiveTables(spark, live).read(table).select(*want.columns).collect()) == normalized(want.collect())
+    versions = os.listdir(f"{live}/{config.ORDER_LINES}/_manifests")
+    assert sorted(map(tuple, loads.weekly_runs(spark, source, live=live).collect())) == sorted(map(tuple, runs))
+    assert os.listdir(f"{live}/{config.ORDER_LINES}/_manifests") == versions
+
+
+def test_a_load_reads_and_writes_only_the_buckets_of_arriving_keys(spark, tmp_path):
+    kept = LiveTables(spark, str(tmp_path))
+    schema = "archive string, exported_at timestamp, ORDINE long, newnew string"
+
+    def load(archive, *rows):
+        frame = spark.createDataFrame([(archive, None, *row) for row in rows], schema)
+        return loads.load_archives(kept, config.ORDER_HEADERS, frame, [archive])[-1]
+
+    load("a.zip", (1, "x"), (20_001, "y"), (None, "z"))
+    parts = set(os.listdir(tmp_path / config.ORDER_HEADERS))
+    run = load("b.zip", (20_001, "new"), (20_002, "w"), (None, "z"))
+    assert run == {"archive": "b.zip", "rows_read": 3, "inserted": 2, "updated": 1, "target_rows": 5, "status": "loaded"}
+    new, = set(os.listdir(tmp_path / config.ORDER_HEADERS)) - parts
+    assert {name for name in os.listdir(tmp_path / config.ORDER_HEADERS / new) if "=" in name} == {
+        "_bucket=b2", "_bucket=none"}
+    failed = load("c.zip", (1, "p"), (1, "q"), (3, "r"))
+    assert failed["status"] == "error" and failed["target_rows"] == 5
+    rows = sorted((row.ORDINE or 0, row.newnew) for row in kept.read(config.ORDER_HEADERS).collect())
+    assert rows == [(0, "z"), (0, "z"), (1, "x"), (20_001, "new"), (20_002, "w")]

@@ -146,3 +146,23 @@ def test_empty_report_replaces_the_copy_of_its_day(spark, caplog):
     assert "is empty" in caplog.text
     copies = sinks.published_copies(spark, root).collect()
     assert [row.report_date for row in copies] == [dt.date(2025, 12, 30)]
+
+
+def test_twelve_publication_days_leave_ten_copies_and_four_of_the_catalog(spark, tmp_path):
+    root, rows = str(tmp_path), spark.range(2)
+    for day in range(1, 13):
+        for report in ("supplier", "catalog"):
+            sinks.publish_dated(rows, root, report, dt.date(2025, 12, day))
+        sinks.prune_copies(spark, root, {"supplier": 10, "catalog": 4})
+    days = sorted((row.report, row.report_date.day) for row in sinks.published_copies(spark, root).collect())
+    assert days == [("catalog", day) for day in range(9, 13)] + [("supplier", day) for day in range(3, 13)]
+
+
+def test_surviving_copies_do_not_depend_on_the_time_zone(spark):
+    source, zone = str(data_root() / "odd"), spark.conf.get("spark.sql.session.timeZone")
+    kept = sorted(map(tuple, jobs.retained_reports(spark, source).collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert sorted(map(tuple, jobs.retained_reports(spark, source).collect())) == kept != []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
