@@ -38,20 +38,18 @@ class MergeResult:
     table: DataFrame
     loaded: list[str] = field(default_factory=list)
     failed: list[str] = field(default_factory=list)
-    read: DataFrame | None = None
+    read: dict[str, int] = field(default_factory=dict)
     inserted: DataFrame | None = None
 
     def accounts(self) -> dict[str, tuple[int, int]]:
         """Rows read and rows inserted by each snapshot that was merged; a failed one inserts none."""
-        read = {name: rows for name, rows in self.read.collect()}
-        inserted = {name: rows for name, rows in self.inserted.collect()}
-        return {name: (rows, inserted.get(name, 0)) for name, rows in read.items()}
+        inserted = dict(map(tuple, self.inserted.collect()))
+        return {name: (rows, inserted.get(name, 0)) for name, rows in self.read.items()}
 
 
-def snapshot_order(batches: DataFrame, archive: str = "archive") -> list[str]:
-    """Distinct snapshot names in load order: ascending lower-cased name, then name."""
-    names = [r[0] for r in batches.select(archive).distinct().collect()]
-    return sorted(names, key=lambda n: (n.lower(), n))
+def load_order(archive: str) -> tuple[str, str]:
+    """Snapshots are loaded by lower-cased name, then name."""
+    return archive.lower(), archive
 
 
 def _resolve_failures(order: list[str], conflicts: set[tuple[int, int]]) -> set[int]:
@@ -83,7 +81,8 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
     missing = [k for k in keys if k not in cols]
     if missing:
         raise ValueError(f"merge keys {missing} are not columns of the source")
-    order = snapshot_order(batches, archive)
+    read = dict(map(tuple, batches.groupBy(archive).count().collect()))  # a row per snapshot
+    order = sorted(read, key=load_order)
     spark = batches.sparkSession
     ranks = spark.createDataFrame([(n, i + 1) for i, n in enumerate(order)], f"{archive} string, {RANK} int")
     # One row per snapshot, built on the driver from the names.
@@ -129,8 +128,7 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
         arrived.filter(~present).select(RANK, F.lit(1).cast("long").alias("_n")))
     named = F.broadcast(ranks)  # one row per snapshot
     return MergeResult(table, loaded, [order[i - 1] for i in sorted(failed)],
-                       batches.groupBy(archive).count(),
-                       inserted.groupBy(RANK).agg(F.sum("_n").alias("_n")).join(named, RANK).select(archive, "_n"))
+                       read, inserted.groupBy(RANK).agg(F.sum("_n").alias("_n")).join(named, RANK).select(archive, "_n"))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], allow_partial_keys: bool = False) -> DataFrame:

@@ -143,3 +143,11 @@ def fee_columns(items: DataFrame, bands: DataFrame, markets: Sequence[str] = con
     step = _step(rules)
     fees = [_fee(F.col(f"bands_{m}"), step, F.col("billable_g"))[0].alias(f"Trasporto {m}") for m in markets]
     return joined.select(*items.columns, *fees)
+
+
+def priced(items: DataFrame, bands: DataFrame, dot_decimal: bool = False,
+           markets: Sequence[str] = config.MARKETS) -> DataFrame:
+    """Workbook items with sides, weights, size class and one fee column per market; ``bands`` as for ``fee_columns``."""
+    return fee_columns(classify_size(billable_weight(parcels(items, dot_decimal))), bands, markets).select(
+        "file_name", "row_no", "SKU", "DIMENSIONI", "TABELLA", "d1", "d2", "d3", "PESO_G",
+        "volumetric_g", "billable_g", "CLASSE", *[f"Trasporto {m}" for m in markets])

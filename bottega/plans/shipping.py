@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bottega import config
 from bottega.operators import rates as RT
 from bottega.operators import sheets as SH
 from bottega.operators import shipping as S
@@ -39,9 +38,9 @@ def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.drop_empty(_sheets(spark, data_dir))
 
 
-def priced_items(spark: SparkSession, data_dir: str, dot_decimal: bool = False) -> DataFrame:
+def classified_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with sides, weights, rate table and class."""
-    return S.classify_size(S.billable_weight(S.parcels(SH.item_rows(_sheets(spark, data_dir)), dot_decimal)))
+    return S.classify_size(S.billable_weight(S.parcels(SH.item_rows(_sheets(spark, data_dir)))))
 
 
 def parse_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def billable_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size class of each item by the ordered rules of its rate table."""
-    return priced_items(spark, data_dir).select("file_name", "row_no", "CLASSE")
+    return classified_items(spark, data_dir).select("file_name", "row_no", "CLASSE")
 
 
 def rate_cards_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def rate_cards_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stepped_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee and fee status per item and market (long form)."""
     rates = RT.unify_rate_cards(rate_cards_table(spark, data_dir))
-    return S.stepped_fee(priced_items(spark, data_dir), rates).select(
+    return S.stepped_fee(classified_items(spark, data_dir), rates).select(
         "file_name", "row_no", "market", "fee", "fee_status")
 
 
@@ -85,9 +84,7 @@ def shipping_fees(spark: SparkSession, data_dir: str, dot_decimal: bool = False)
     root = tables.new_run_folder(spark, "shipping")
     bands = sinks.overwrite_table(S.market_bands(RT.unify_rate_cards(rate_cards_table(spark, data_dir))),
                                   f"{root}/bands")
-    out = S.fee_columns(priced_items(spark, data_dir, dot_decimal), bands).select(
-        "file_name", "row_no", "SKU", "DIMENSIONI", "TABELLA", "d1", "d2", "d3", "PESO_G",
-        "volumetric_g", "billable_g", "CLASSE", *[f"Trasporto {m}" for m in config.MARKETS])
+    out = S.priced(SH.item_rows(_sheets(spark, data_dir)), bands, dot_decimal)
     safe = out.toDF(*[c.replace(" ", "_") for c in out.columns])
     return sinks.export_table(safe, f"{root}/fees").toDF(*out.columns)
 

@@ -67,8 +67,8 @@ class LiveTables:
         return self._newest(name)[1]["state"]
 
     def buckets(self, name: str) -> list[str]:
-        """The folder names of the table's buckets, also of those emptied by a change."""
-        return sorted(self._newest(name)[1]["buckets"])
+        """The folder names of the buckets that hold rows."""
+        return sorted(bucket for bucket, held in self._newest(name)[1]["buckets"].items() if held["rows"])
 
     def retire(self, name: str, buckets: Iterable[str]) -> None:
         """Take buckets out of the table.  Their files stay, for readers that still use them."""

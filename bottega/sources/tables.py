@@ -12,9 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Run folders created by this process; only these may have files removed.
-_OWNED_FOLDERS: set[str] = set()
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table (``<data_dir>/<name>.parquet``)."""
@@ -40,14 +37,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run of a job."""
-    path = f"{shared_root(spark).rstrip('/')}/bottega/{purpose}/{uuid.uuid4().hex}"
-    _OWNED_FOLDERS.add(path)
-    return path
-
-
-def owned(path: str) -> bool:
-    """True if ``path`` lies inside a run folder made by this process."""
-    return any(path == root or path.startswith(root + "/") for root in _OWNED_FOLDERS)
+    return f"{shared_root(spark).rstrip('/')}/bottega/{purpose}/{uuid.uuid4().hex}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,14 +54,6 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
-def remove_owned(spark: SparkSession, path: str) -> bool:
-    """Delete a folder, but only one made by this process in this run."""
-    if not owned(path):
-        return False
-    fs, jpath = _fs(spark, path)
-    return bool(fs.delete(jpath, True))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting) on any Hadoop file system."""
     fs, jpath = _fs(spark, path)
@@ -84,7 +66,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file on any Hadoop file system."""
-    return spark.read.text(path, wholetext=True).first()[0]
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
