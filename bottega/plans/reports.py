@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from bottega import config
 from bottega.functions.numbers import utc_date
 from bottega.operators import catalog as C
+from bottega.operators import forecast as FC
+from bottega.operators import margins as M
 from bottega.operators import reports as R
+from bottega.plans.shipping import shipping_fees
 from bottega.plans.warehouse import Warehouse
 from bottega.sources import sinks, tables
 from bottega.sources.live import LiveTables
@@ -158,6 +161,19 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
                          _catalog(wh, True), as_of, window)
 
 
+def product_margins(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
+    """What each product earns per shipping market after goods and shipping costs."""
+    wh = Warehouse(spark, data_dir, live)
+    wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS), wh.catalog)
+    return M.product_margins(R.shipped_lines(wh.backfilled(config.ORDER_LINES)), wh.backfilled(config.ORDER_HEADERS),
+                             _catalog(wh, True), shipping_fees(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, weeks: int = 4, live: str | None = None) -> DataFrame:
+    """Units that each product should sell in each of the next ``weeks``, and how well the last ones were forecast."""
+    return FC.sales_forecast(R.shipped_lines(Warehouse(spark, data_dir, live).backfilled(config.ORDER_LINES)), weeks)
+
+
 def retained_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a copy of each report on every snapshot day, prune, and list the survivors.
 
