@@ -6,10 +6,9 @@ one; its pieces start with the probabilities their order in it suggests, and eac
 how often a piece is expected in the distinct training words.
 
 Words seen in training are pieces, too: each adds an arc that spans the word, with its count less a discount.  The
-discounts together are the share of the spellings in smaller pieces, so all probabilities still sum to one.  The most
-frequent ones are also pieces of other words.  Sentences seen in training add arcs that span all their words, so
-passages that documents share cost little.  A document's probability is the product over its sentences and its end, and
-every distinct word is scored only once.
+discounts together are the share of the spellings in smaller pieces, so all probabilities still sum to one.  A fixed
+number of the most frequent ones are also pieces of other words.  A document's probability is the product over its words
+and its end, and every distinct word is scored only once.
 
 The same word table gives the add-one word model that the lattice is measured against.
 """
@@ -18,12 +17,11 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
@@ -33,17 +31,15 @@ from bottega.llm.batches import map_texts, stored
 ROUNDS = 2
 LONGEST_PIECE = 16
 
-# Words that make up more than this share of all tokens are looked up in memory, so there are at most 200,000 of
-# them at any size of the corpus; the rest is joined.
-FREQUENT_SHARE = 1 / 200_000
+# Training words that join the vocabulary, whatever the size of the corpus.
+VOCABULARY_WORDS = 20_000
+
+# Frequent words whose scores every worker holds; those of all others are joined.
+WORDS_IN_MEMORY = 400_000
 
 # A word starts with a space, as in the vocabulary; its end is a piece of its own.
 WORD_START = b" "
 
-# How often a known sentence is expected where a word could start, and the fewest words that such a sentence has.
-SENTENCE_SHARE = 0.02
-SENTENCE_WORDS = 4
-
 # An odd multiplier for hashing strings of bytes: 2**64 divided by the golden ratio.
 MULTIPLIER = 0x9E3779B97F4A7C15
 MASK = 2**64 - 1
@@ -54,20 +50,6 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def sentences(text: str | None) -> list[bytes]:
-    """Stretches up to a full stop or a line's end; their ``words`` are those of the text."""
-    return (text or "").encode().lower().replace(b". ", b".\n").split(b"\n")
-
-
-def sentence_key(sentence: bytes) -> bytes:
-    """What stands for a sentence in the table of words; no word starts with a space."""
-    return b" " + xxhash.xxh3_64_digest(sentence)
-
-
-def is_sentence() -> Column:
-    return F.substring("word", 1, 1) == F.lit(b" ")
-
-
 class PieceLattice:
     """Unigram probabilities of pieces, and sums over all ways to spell words with them."""
 
@@ -153,41 +135,32 @@ class PieceLattice:
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """``word``, its ``trained`` count in the documents marked ``training``, and its count in ``all`` documents.
-
-    The keys of longer sentences are counted beside the words.
-    """
+    """Every ``word`` and its ``trained`` count in the documents marked ``training``, 0 if only others have it."""
     def count(batches):
-        seen = (Counter(), Counter())
+        seen = Counter()
 
         def rows():
-            every = list(seen[0].keys() | seen[1].keys())
-            trained = np.fromiter(map(seen[1].__getitem__, every), np.int64, len(every))
-            held = np.fromiter(map(seen[0].__getitem__, every), np.int64, len(every))
-            for counts in seen:
-                counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(every, pa.binary()), pa.array(trained),
-                                               pa.array(trained + held)], names=["word", "trained", "all"])
+            held = pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())],
+                                              names=["word", "trained"])
+            seen.clear()
+            return held
 
         for batch in batches:
             for text, training in zip(batch["text"], batch["training"].to_pylist(), strict=True):
-                parts = sentences(text.as_py())
-                found = list(map(bytes.split, parts))
-                seen[training].update(chain.from_iterable(found))
-                seen[training].update(sentence_key(part) for part, inside in zip(parts, found, strict=True)
-                                      if len(inside) >= SENTENCE_WORDS)
-                if len(seen[0]) + len(seen[1]) > 300_000:
+                found = words(text.as_py())
+                seen.update(found if training else dict.fromkeys(found, 0))
+                if len(seen) > 500_000:
                     yield rows()
         yield rows()
 
-    counted = documents.select("text", "training").mapInArrow(count, "word binary, trained long, all long")
-    return counted.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("all").alias("all"))
+    counted = documents.select("text", "training").mapInArrow(count, "word binary, trained long")
+    return counted.groupBy("word").agg(F.sum("trained").alias("trained"))
 
 
 def fit(counts: DataFrame, distinct: int, ranks: dict[bytes, int], rounds: int = ROUNDS) -> PieceLattice:
     """Fit the pieces of a vocabulary to all ``distinct`` training words by expectation maximisation."""
     model = PieceLattice.from_vocabulary(ranks)
-    trained = counts.filter((F.col("trained") > 0) & ~is_sentence()).select("word")
+    trained = counts.filter(F.col("trained") > 0).select("word")
     for _ in range(rounds):
         held = counts.sparkSession.sparkContext.broadcast(model)
 
@@ -215,117 +188,93 @@ class TrainingCounts:
     tokens: int
     words: int  # distinct
     discount: float
-    sentences: int
 
     @classmethod
     def of(cls, counts: DataFrame, ends: int) -> TrainingCounts:
-        trained = F.when(~is_sentence(), F.col("trained"))
-        row = counts.agg(F.sum(trained), F.count_if(trained > 0), F.count_if(trained == 1), F.count_if(trained == 2),
-                         F.sum(F.when(is_sentence(), F.col("trained")))).first()
-        once, twice = row[2], row[3]
-        return cls(ends, (row[0] or 0) + ends, row[1], once / (once + 2 * twice) if once else 0.5, row[4] or 0)
+        trained = F.col("trained")
+        total, distinct, once, twice = counts.agg(
+            F.sum(trained), F.count_if(trained > 0), F.count_if(trained == 1), F.count_if(trained == 2)).first()
+        return cls(ends, (total or 0) + ends, distinct, once / (once + 2 * twice) if once else 0.5)
 
     def base(self, count):
         """Add-one log10 probability of a token seen ``count`` times."""
-        return np.log10((count + 1) / (self.tokens + self.words + (self.ends > 0) + 1))
+        return np.log10((count + 1) / self.cells)
+
+    @property
+    def cells(self) -> int:
+        """What the add-one model divides by."""
+        return self.tokens + self.words + (self.ends > 0) + 1
 
     def with_whole_words(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """log10 probability of words: their own arcs and the sum over their spellings in smaller pieces."""
         if not self.words:
-            return spelled / np.log(10) + np.log10(1 - SENTENCE_SHARE)
+            return spelled / np.log(10)
         with np.errstate(divide="ignore"):
             whole = np.log(np.maximum(count - self.discount, 0))
         both = np.logaddexp(whole, np.log(self.discount * self.words) + spelled)
-        return (both - np.log(self.tokens)) / np.log(10) + np.log10(1 - SENTENCE_SHARE)
+        return (both - np.log(self.tokens)) / np.log(10)
 
 
 def _word_scores(counts: DataFrame, model: PieceLattice, training: TrainingCounts) -> DataFrame:
-    """``word``, ``all``, ``known``, ``base`` and ``lattice``: both models' log10 probabilities of every word.
-
-    Sentences seen in training follow, with the probability of their arc.
-    """
+    """``word``, ``trained`` and ``lattice``, the log10 probability of every word under the lattice."""
     held = counts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
         for batch in batches:
-            trained = batch["trained"].to_numpy()
-            lattice = training.with_whole_words(trained, held.value.score_words(batch["word"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["all"], pa.array((trained > 0).astype(np.int64)),
-                                              pa.array(training.base(trained)), pa.array(lattice)],
-                                             names=["word", "all", "known", "base", "lattice"])
+            spelled = held.value.score_words(batch["word"].to_pylist())
+            lattice = training.with_whole_words(batch["trained"].to_numpy(), spelled)
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["trained"], pa.array(lattice)],
+                                             names=["word", "trained", "lattice"])
+
+    return counts.mapInArrow(score, "word binary, trained long, lattice double")
+
 
-    scored = counts.filter(~is_sentence()).mapInArrow(
-        score, "word binary, all long, known long, base double, lattice double")
-    arcs = counts.filter(is_sentence() & (F.col("trained") > 0)).select(
-        "word", "all", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
-        F.log10(F.col("trained") * (SENTENCE_SHARE / max(training.sentences, 1))).alias("lattice"))
-    return scored.unionAll(arcs)
+def least_count(counts: DataFrame, size: int) -> int:
+    """The smallest power of two that at most ``size`` words reach with their training count."""
+    bars = [2**power for power in range(63)]
+    reached = counts.agg(*[F.count_if(F.col("trained") >= bar).alias(f"b{bar}") for bar in bars]).first()
+    return next(bar for bar, words_above in zip(bars, reached, strict=True) if words_above <= size)
 
 
-def add_up(documents: DataFrame, scored: DataFrame, frequent: Column, end: tuple[int, float, float]) -> DataFrame:
+def add_up(documents: DataFrame, scored: DataFrame, training: TrainingCounts, end: tuple[int, float, float],
+           in_memory: int = WORDS_IN_MEMORY) -> DataFrame:
     """``doc_id``, ``training``, ``n_tokens`` and the sums of ``known``, ``base`` and ``lattice`` for every document.
 
-    ``scored`` holds the scores of words and known sentences, ``end`` those of a document's end.  Rows of ``scored`` that
-    are ``frequent`` are looked up in memory and the others joined, which gives the same sums.  A sentence that is
-    frequent has only frequent words.
+    ``scored`` holds the scores of words, ``end`` those of a document's end.  The most frequent words are looked up in
+    memory and the others joined, which gives the same sums.
     """
-    found = scored.filter(frequent).collect()
-    places = {bytes(row.word): place for place, row in enumerate(found)}
+    frequent = F.col("trained") >= least_count(scored, in_memory)
+    found = scored.filter(frequent).toArrow()
+    trained = found["trained"].to_numpy()
     # The last row stands for all words that are joined later.
-    scores = np.array([(row.known, row.base, row.lattice) for row in found] + [(0, 0, 0)], dtype=float)
-    held = documents.sparkSession.sparkContext.broadcast((places, scores))
+    scores = np.zeros((len(trained) + 1, 3))
+    scores[:-1] = np.stack([trained > 0, training.base(trained), found["lattice"].to_numpy()], axis=1)
+    held = documents.sparkSession.sparkContext.broadcast((found["word"].to_pylist(), scores))
 
     def prepare():
-        places, scores = held.value
+        names, scores = held.value
+        places = {name: place for place, name in enumerate(names)}
 
         def score(text):
-            parts = sentences(text)
-            inside = list(map(bytes.split, parts))
-            found = list(chain.from_iterable(inside))
+            found = words(text)
             at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
             known, base, lattice = scores[at].sum(axis=0) + end
-            sums = np.concatenate([[0.0], np.cumsum(scores[at, 2])])
-            # Rare words are joined by sentence, as its arc is added to the product of all its words.
-            rare, arcs, stop = Counter(), [], 0
-            missing = at < 0
-            for number, (part, some) in enumerate(zip(parts, inside, strict=True)):
-                start, stop = stop, stop + len(some)
-                whole = len(some) >= SENTENCE_WORDS
-                rare.update((found[start + place], number if whole else -1) for place in np.flatnonzero(missing[start:stop]))
-                if not whole:
-                    continue
-                key, frequent_words = sentence_key(part), float(sums[stop] - sums[start])
-                if (place := places.get(key)) is None:
-                    arcs.append((key, number, frequent_words))
-                else:
-                    lattice += np.logaddexp(0, (scores[place, 2] - frequent_words) * np.log(10)) / np.log(10)
-            keys = [word for word, _ in rare] + [key for key, _, _ in arcs]
-            numbers = [number for _, number in rare] + [number for _, number, _ in arcs]
-            times = [*rare.values(), *[1] * len(arcs)]
-            spelled = [None] * len(rare) + [words_only for _, _, words_only in arcs]
-            return len(found) + 1, int(known), float(base), float(lattice), keys, numbers, times, spelled
+            rare = Counter(found[place] for place in np.flatnonzero(at < 0))
+            return len(found) + 1, int(known), float(base), float(lattice), list(rare), list(rare.values())
 
         return lambda texts: list(zip(*map(score, texts), strict=True))
 
     fields = [StructField("n_tokens", LongType()), StructField("known", LongType()), StructField("base", DoubleType()),
               StructField("lattice", DoubleType()), StructField("word", ArrayType(BinaryType())),
-              StructField("sentence", ArrayType(LongType())), StructField("times", ArrayType(LongType())),
-              StructField("spelled", ArrayType(DoubleType()))]
+              StructField("times", ArrayType(LongType()))]
     rows = documents.select(F.struct("doc_id", "training", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
     partial = stored(map_texts(rows, "id", "text", fields, prepare).select("id.*", *[f.name for f in fields]),
                      "lattice_lm")
-    joined = partial.select("row", F.inline(F.arrays_zip("word", "sentence", "times", "spelled"))).join(
-        scored.filter(~frequent).drop("all"), "word")
-    is_word = F.col("spelled").isNull()
-    by_sentence = joined.groupBy("row", "sentence").agg(
-        *[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("known", "base")],
-        F.coalesce(F.sum(F.when(is_word, F.col("times") * F.col("lattice"))), F.lit(0.0)).alias("words"),
-        F.max(F.when(~is_word, F.col("lattice") - F.col("spelled"))).alias("over_frequent"))
-    gain = F.col("over_frequent") - F.col("words")
-    arc = F.greatest(gain, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(gain)))
-    rest = by_sentence.groupBy("row").agg(
-        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"),
-        F.sum(F.col("words") + F.coalesce(arc, F.lit(0.0))).alias("rare_lattice"))
+    joined = partial.select("row", F.inline(F.arrays_zip("word", "times"))).join(scored.filter(~frequent), "word")
+    base = F.log10((F.col("trained") + 1) / training.cells)
+    rest = joined.groupBy("row").agg(
+        F.sum(F.when(F.col("trained") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+        F.sum(F.col("times") * base).alias("rare_base"), F.sum(F.col("times") * F.col("lattice")).alias("rare_lattice"))
     whole = partial.select("doc_id", "training", "row", "n_tokens", "known", "base", "lattice").join(rest, "row", "left")
     return whole.select("doc_id", "training", "n_tokens", *[
         (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in ("known", "base", "lattice")])
@@ -336,23 +285,21 @@ def score_documents(documents: DataFrame, ranks: dict[bytes, int], rounds: int =
 
     Returns ``doc_id``, ``training``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (add-one word model) and ``score`` (lattice), both log10 probabilities of the
-    whole text.  NULL and empty texts are scored as their end alone.  Repeated rows count, and stay, repeated.
+    whole text.  No text outside the training rows changes the score of another.  NULL and empty texts are scored as
+    their end alone.  Repeated rows count, and stay, repeated.
     """
     counts = stored(count_words(documents), "lattice_lm")
     ends = documents.filter("training").count()
     training = TrainingCounts.of(counts, ends)
-    everything = counts.agg(F.sum("all")).first()[0] or 0
-    frequent = F.col("all") > everything * FREQUENT_SHARE
-    pieces = counts.filter(frequent & (F.col("trained") > 0) & ~is_sentence()).orderBy(F.desc("trained"), "word")
+    pieces = counts.filter(F.col("trained") > 0).orderBy(F.desc("trained"), "word").limit(VOCABULARY_WORDS)
     vocabulary = dict(ranks)
     for row in pieces.select("word").collect():
         vocabulary.setdefault(WORD_START + bytes(row.word), len(vocabulary))
     model = fit(counts, training.words, vocabulary, rounds)
     scored = stored(_word_scores(counts, model, training), "lattice_lm")
 
-    end = (int(ends > 0), float(training.base(ends)),
-           float(np.log10(max(ends, 1) / max(training.tokens, 1) * (1 - SENTENCE_SHARE))))
-    return add_up(documents, scored, frequent, end).select(
+    end = (int(ends > 0), float(training.base(ends)), float(np.log10(max(ends, 1) / max(training.tokens, 1))))
+    return add_up(documents, scored, training, end).select(
         "doc_id", "training", "n_tokens", F.col("known").alias("n_known"),
         F.lit(training.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
         F.col("lattice").alias("score"))

@@ -85,19 +85,32 @@ def test_document_scores(spark, odd_documents, no_documents):
 
 
 def test_sums_are_the_same_for_words_in_memory_and_joined_ones(spark):
-    known = "the kite flies over the hill"
-    rows = [(1, f"{known}. a red kite. over the red hill it flies"), (2, f"{known}\n{known}\nkite"), (3, None)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("training", F.lit(True))
-    words = sorted({word for _, text in rows for word in lattice_lm.words(text)})
-    table = [(word, 9, 1, -2.0, -3.0 - at / 8) for at, word in enumerate(words)]
-    table.append((lattice_lm.sentence_key(known.encode()), 1, 0, 0.0, -4.0))
-    scored = spark.createDataFrame([(bytearray(row[0]), *row[1:]) for row in table],
-                                   "word binary, all long, known long, base double, lattice double")
-    score = {row[0]: row[4] for row in table}
-    arc = math.log10(10 ** sum(score[word] for word in known.encode().split()) + 1e-4)
-    for frequent in (F.lit(False), F.lit(True), F.col("word").isin(bytearray(b"the"), bytearray(b"kite"))):
-        found = {row.doc_id: row for row in lattice_lm.add_up(documents, scored, frequent, (1, -1.0, -1.0)).collect()}
-        assert found[2].lattice == pytest.approx(2 * arc + score[b"kite"] - 1)
-        # The first text has the sentence with a full stop, which is another one.
-        assert found[1].lattice == pytest.approx(sum(score[word] for word in lattice_lm.words(rows[0][1])) - 1)
-        assert (found[1].known, found[3].lattice) == (len(lattice_lm.words(rows[0][1])) + 1, -1.0)
+    texts = ["the kite flies over the hill a red kite", "kite kite unseen", None]
+    documents = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string").withColumn("training", F.lit(True))
+    trained = {b"the": 4, b"kite": 3, b"flies": 2, b"over": 1, b"hill": 1, b"a": 1, b"red": 1, b"unseen": 0}
+    score = {word: -3.0 - at / 8 for at, word in enumerate(trained)}
+    scored = spark.createDataFrame([(bytearray(word), n, score[word]) for word, n in trained.items()],
+                                   "word binary, trained long, lattice double")
+    training = lattice_lm.TrainingCounts(ends=3, tokens=16, words=7, discount=0.5)
+    for in_memory in (0, 2, 100):
+        found = lattice_lm.add_up(documents, scored, training, (1, -1.0, -2.0), in_memory).collect()
+        for row in found:
+            words = lattice_lm.words(texts[row.doc_id - 1])
+            assert row.lattice == pytest.approx(sum(score[word] for word in words) - 2)
+            assert row.base == pytest.approx(sum(math.log10((trained[word] + 1) / 25) for word in words) - 1)
+            assert row.known == sum(trained[word] > 0 for word in words) + 1
+
+
+def test_held_out_texts_change_no_other_score(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b" ki": 256, b"te": 257}
+    texts = ["a red kite over the hill", "the hill is red", "a blue kite", "hill of kites"]
+
+    def scores(*held_out):
+        rows = [(at, text, True) for at, text in enumerate(texts)] + [(10 + at, text, False) for at, text in enumerate(held_out)]
+        found = lattice_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, training boolean"), ranks)
+        return {row.doc_id: row for row in found.collect()}
+
+    plain, other = scores("a green kite", "red"), scores("a green kite", "green green green kite kite " * 50)
+    for doc_id in (0, 1, 2, 3, 10):
+        assert plain[doc_id].score == pytest.approx(other[doc_id].score, rel=1e-12)
+        assert plain[doc_id].base_score == pytest.approx(other[doc_id].base_score, rel=1e-12)
