@@ -7,22 +7,14 @@ words or one image's block list, both bounded by what fits on an image.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bottega import config
 from bottega.functions.text import trim_all
 
-# Width, in characters, of the buckets used to pair tokens with blocks.
-SPAN_BUCKET = 256
-
-WORD_FIELDS = "image_id, id, source_pos, token_pos"
-
-
-def ocr_pages(pages: DataFrame) -> DataFrame:
-    """One row per (image_id, page): repeated copies of a page are dropped."""
-    return pages.dropDuplicates(["image_id", "page"])
-
 
 def span_piece(text: Column, segments: Column) -> Column:
     """Concatenated half-open slices of ``text`` (NULL start = 0, NULL end = to the end), stripped."""
@@ -35,11 +27,10 @@ def span_piece(text: Column, segments: Column) -> Column:
 
 def span_text(pages: DataFrame) -> DataFrame:
     """Text of every token (empty ones dropped) and block (all kept) of each page."""
-    p = ocr_pages(pages)
-    tokens = p.select("image_id", "page", "text", F.explode("tokens").alias("t")).select(
+    tokens = pages.select("image_id", "page", "text", F.explode("tokens").alias("t")).select(
         "image_id", "page", F.lit("token").alias("kind"), F.col("t.token_pos").alias("id"),
         span_piece(F.col("text"), F.col("t.segments")).alias("text")).filter(F.col("text") != "")
-    blocks = p.select("image_id", "page", "text", F.explode("blocks").alias("b")).select(
+    blocks = pages.select("image_id", "page", "text", F.explode("blocks").alias("b")).select(
         "image_id", "page", F.lit("block").alias("kind"), F.col("b.block_id").alias("id"),
         span_piece(F.col("text"), F.col("b.segments")).alias("text"))
     return tokens.unionByName(blocks)
@@ -52,8 +43,7 @@ def pixel_vertices(vertices: Column, width: Column, height: Column) -> Column:
 
 
 def scale_vertices(pages: DataFrame) -> DataFrame:
-    p = ocr_pages(pages)
-    return p.select("image_id", "page", "width", "height", F.explode("tokens").alias("t")).select(
+    return pages.select("image_id", "page", "width", "height", F.explode("tokens").alias("t")).select(
         "image_id", "page", F.col("t.token_pos").alias("token_pos"),
         pixel_vertices(F.col("t.vertices"), F.col("width"), F.col("height")).alias("vertices"))
 
@@ -63,72 +53,45 @@ def _span(segments: Column) -> tuple[Column, Column]:
     return F.coalesce(first.start, F.lit(0)), last.end
 
 
-def token_spans(pages: DataFrame) -> DataFrame:
-    p = ocr_pages(pages)
-    t = p.select("image_id", "page", F.explode("tokens").alias("t"))
-    start, end = _span(F.col("t.segments"))
-    return t.filter(F.size(F.col("t.segments")) > 0).select(
-        "image_id", "page", F.col("t.token_pos").alias("token_pos"), start.alias("ts"), end.alias("te"))
+def _attributes(token: Column) -> list[Column]:
+    """Text, weight, place and colour of a token, from the columns of its page."""
+    return [F.nullif(span_piece(F.col("text"), token.segments), F.lit("")).alias("text"), token.bold.alias("bold"),
+            pixel_vertices(token.vertices, F.col("width"), F.col("height")).alias("vertices"),
+            token.colour.r.alias("r"), token.colour.g.alias("g"), token.colour.b.alias("b")]
 
 
-def block_spans(pages: DataFrame) -> DataFrame:
-    p = ocr_pages(pages)
-    b = p.select("image_id", "page", F.explode("blocks").alias("b"))
-    start, end = _span(F.col("b.segments"))
-    return b.filter(F.size(F.col("b.segments")) > 0).select(
-        "image_id", "page", F.col("b.block_id").alias("block_id"), start.alias("bs"), end.alias("be"))
+def block_tokens(pages: DataFrame, attributes: Callable[[Column], list[Column]] = lambda token: []) -> DataFrame:
+    """One row per OCR block: ``image_id``, ``page``, ``block_id`` and its ``tokens`` in order, with ``attributes``.
 
+    A token belongs to the blocks whose span holds its own.  Both are arrays of one page's row and are matched there,
+    so nothing is shuffled; ``pages`` has one row per image and page.
+    """
+    def placed(token: Column) -> Column:
+        start, end = _span(token.segments)
+        return F.struct(token.token_pos.alias("token_pos"), start.alias("start"), end.alias("end"), *attributes(token))
 
-def tokens_in_blocks(pages: DataFrame, bucket: int = SPAN_BUCKET) -> DataFrame:
-    """(block, token) pairs where the token's span lies inside the block's span, per page.
+    tokens = F.array_sort(F.transform(F.filter("tokens", lambda token: F.size(token.segments) > 0), placed))
+    blocks = pages.select("image_id", "page", tokens.alias("_tokens"), "blocks").select(
+        "image_id", "page", "_tokens", F.explode("blocks").alias("_block")).filter(F.size("_block.segments") > 0)
+    first, last = _span(F.col("_block.segments"))
+    return blocks.select("image_id", "page", F.col("_block.block_id").alias("block_id"), F.filter(
+        "_tokens", lambda token: (token.start >= first) & (token.end <= last)).alias("tokens"))
 
-    Tokens are keyed by the bucket of their start offset and each block is
-    repeated once per bucket it covers, so the join is an equi-join on
-    ``(image_id, page, bucket)`` and only nearby tokens are ever compared.
-    Tokens whose end precedes their start cannot be bucketed this way; the
-    few such rows take a plain per-page join instead, so the result is exact.
-    """
-    tokens = token_spans(pages)
-    blocks = block_spans(pages)
-    ordered = tokens.filter(F.col("te").isNull() | (F.col("te") >= F.col("ts")))
-    odd = tokens.filter(F.col("te") < F.col("ts"))
-    keyed = ordered.withColumn("_bucket", F.floor(F.col("ts") / bucket))
-    first = F.floor(F.col("bs") / bucket)
-    last = F.greatest(first, F.floor(F.col("be") / bucket))
-    spread = blocks.withColumn("_bucket", F.explode(F.sequence(first, last)))
-    inside = (F.col("ts") >= F.col("bs")) & (F.col("te") <= F.col("be"))
-    near = keyed.join(spread, ["image_id", "page", "_bucket"]).filter(inside).drop("_bucket")
-    rest = odd.join(blocks, ["image_id", "page"]).filter(inside)
-    pairs = near.unionByName(rest).select("image_id", "page", "block_id", "token_pos")
-    w = Window.partitionBy("image_id", "page", "block_id").orderBy("token_pos")
-    return pairs.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
-
-
-def token_attributes(pages: DataFrame) -> DataFrame:
-    """Per token: text, bold, pixel vertices and colour."""
-    p = ocr_pages(pages)
-    t = p.select("image_id", "page", "width", "height", "text", F.explode("tokens").alias("t"))
-    return t.select(
-        "image_id", "page", F.col("t.token_pos").alias("token_pos"),
-        F.nullif(span_piece(F.col("text"), F.col("t.segments")), F.lit("")).alias("text"),
-        F.col("t.bold").alias("bold"),
-        pixel_vertices(F.col("t.vertices"), F.col("width"), F.col("height")).alias("vertices"),
-        F.col("t.colour.r").alias("r"), F.col("t.colour.g").alias("g"), F.col("t.colour.b").alias("b"))
+
+def tokens_in_blocks(pages: DataFrame) -> DataFrame:
+    """(block, token) pairs where the token's span lies inside the block's span, per page."""
+    return block_tokens(pages).select("image_id", "page", "block_id", F.posexplode("tokens").alias("pos", "token")).select(
+        "image_id", "page", "block_id", "token.token_pos", "pos")
 
 
 def block_markdown(pages: DataFrame) -> DataFrame:
     """Per OCR block: words in order joined by spaces (bold as **word**) and the plain word list."""
-    texts = span_text(pages).filter(F.col("kind") == "token").select(
-        "image_id", "page", F.col("id").alias("token_pos"), "text")
-    bold = token_attributes(pages).select("image_id", "page", "token_pos", "bold")
-    words = tokens_in_blocks(pages).join(texts, ["image_id", "page", "token_pos"]).join(
-        bold, ["image_id", "page", "token_pos"], "left")
-    grouped = words.groupBy("image_id", "page", "block_id").agg(
-        F.array_sort(F.collect_list(F.struct("token_pos", "text", "bold"))).alias("_w"))
+    found = block_tokens(pages, _attributes).select(
+        "image_id", "page", "block_id", F.filter("tokens", lambda token: token.text.isNotNull()).alias("_w"))
     md = F.transform("_w", lambda w: F.when(F.coalesce(w.bold, F.lit(False)), F.concat(F.lit("**"), w.text, F.lit("**")))
                      .otherwise(w.text))
-    return grouped.select("image_id", "page", "block_id", F.array_join(md, " ").alias("markdown"),
-                          F.transform("_w", lambda w: w.text).alias("words"))
+    return found.filter(F.size("_w") > 0).select("image_id", "page", "block_id", F.array_join(md, " ").alias("markdown"),
+                                                 F.transform("_w", lambda w: w.text).alias("words"))
 
 
 # Model replies ---------------------------------------------------------------
@@ -270,12 +233,10 @@ def logical_block_words(logical: DataFrame, pages: DataFrame, page: int = 1) ->
     sources = F.when(F.size("ids_originali") > 0, F.col("ids_originali")).otherwise(
         F.when(F.col("id_blocco").isNotNull(), F.array("id_blocco")).otherwise(F.array().cast("array<int>")))
     src = logical.select("image_id", "id", F.posexplode(sources).alias("source_pos", "block_id"))
-    first = pages.filter(F.col("page") == page)
-    members = tokens_in_blocks(first).select("image_id", "block_id", "token_pos")
-    attrs = token_attributes(first).drop("page")
-    words = src.join(members, ["image_id", "block_id"]).join(attrs, ["image_id", "token_pos"])
-    return words.select("image_id", "id", F.col("source_pos").cast("int"), "token_pos", "text", "bold",
-                        "vertices", "r", "g", "b")
+    words = block_tokens(pages.filter(F.col("page") == page), _attributes).select(
+        "image_id", "block_id", F.explode("tokens").alias("token")).select("image_id", "block_id", "token.*")
+    return src.join(words, ["image_id", "block_id"]).select(
+        "image_id", "id", F.col("source_pos").cast("int"), "token_pos", "text", "bold", "vertices", "r", "g", "b")
 
 
 def drop_protected(words: DataFrame, corrected: DataFrame, langs=config.LANGUAGES) -> DataFrame:
@@ -302,7 +263,7 @@ def block_boxes(words: DataFrame) -> DataFrame:
 
 
 def page_sizes(pages: DataFrame, page: int = 1) -> DataFrame:
-    return ocr_pages(pages).filter(F.col("page") == page).select(
+    return pages.filter(F.col("page") == page).select(
         "image_id", F.col("width").alias("image_width"), F.col("height").alias("image_height"))
 
 

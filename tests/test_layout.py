@@ -20,6 +20,25 @@ def test_tokens_inside_block_span(spark):
     assert got == [(0, 0, 0), (0, 1, 1), (0, 4, 2)]
 
 
+def test_blocks_list_their_words_in_order_without_a_shuffle(spark):
+    blocks = [(0, [(0, 11)]), (1, [(5, 16)]), (2, [(17, 20)]), (3, [])]
+    tokens = [(2, [(12, 16)], False, [(0.5, 0.25)], (1, 2, 3)), (1, [(5, 11)], True, None, None),
+              (0, [(0, 4)], None, [], None), (3, [(4, 5)], True, [], None)]
+    pages = spark.createDataFrame([("i.png", 1, 100, 40, "Ciao grande sole", blocks, tokens)], PAGES)
+    found = L.block_markdown(pages)
+    assert {row.block_id: (row.markdown, row.words) for row in found.collect()} == {
+        0: ("Ciao **grande**", ["Ciao", "grande"]), 1: ("**grande** sole", ["grande", "sole"])}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    logical = spark.createDataFrame([("i.png", 7, [1, 9, 0], None), ("i.png", 8, [], 1)],
+                                    "image_id string, id int, ids_originali array<int>, id_blocco int")
+    words = L.logical_block_words(logical, pages).collect()
+    assert sorted((row.id, row.source_pos, row.token_pos, row.text) for row in words) == [
+        (7, 0, 1, "grande"), (7, 0, 2, "sole"), (7, 2, 0, "Ciao"), (7, 2, 1, "grande"), (7, 2, 3, None),
+        (8, 0, 1, "grande"), (8, 0, 2, "sole")]
+    sun = next(row for row in words if row.text == "sole")
+    assert (sun.vertices[0].x, sun.vertices[0].y, sun.r, sun.g, sun.b) == (50, 10, 1, 2, 3)
+
+
 def test_span_text_drops_empty_tokens_keeps_blocks(spark):
     block = [(0, [(0, 4), (5, 9)]), (1, [(20, 25)])]
     tokens = [(0, [(0, 4)], False, None, None), (1, [(4, 5)], False, None, None)]
