@@ -7,7 +7,7 @@ sheet_heads AS (
   FROM sheet_rows WHERE NOT is_blank GROUP BY file_name),
 sheet_names AS (
   SELECT file_name, header_row,
-         list_transform(header, lambda c: coalesce(nullif(upper(regexp_replace(coalesce(c.text, CAST(c.num AS VARCHAR)), '^[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), ''), 'NAN')) AS names
+         list_transform(header, lambda c: coalesce(nullif(upper(regexp_replace(coalesce(c.text, regexp_replace(CAST(c.num AS VARCHAR), '\.0$', '')), '^[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), ''), 'NAN')) AS names
   FROM sheet_heads),
 items AS (
   SELECT r.file_name, r.row_no,
@@ -18,10 +18,10 @@ items AS (
   FROM sheet_rows r JOIN sheet_names h ON r.file_name = h.file_name AND r.row_no > h.header_row
   WHERE NOT r.is_blank),
 parcel_text AS (
-  SELECT file_name, row_no, coalesce(dim_cell.text, CAST(dim_cell.num AS VARCHAR)) AS dim,
+  SELECT file_name, row_no, coalesce(dim_cell.text, regexp_replace(CAST(dim_cell.num AS VARCHAR), '\.0$', '')) AS dim,
          peso_cell.text AS peso_text, peso_cell.num AS peso_num,
-         coalesce(table_cell.text, CAST(table_cell.num AS VARCHAR)) AS tabella_raw,
-         regexp_extract_all(coalesce(dim_cell.text, CAST(dim_cell.num AS VARCHAR)), '[0-9]+(?:,[0-9]+)?') AS nums
+         coalesce(table_cell.text, regexp_replace(CAST(table_cell.num AS VARCHAR), '\.0$', '')) AS tabella_raw,
+         regexp_extract_all(coalesce(dim_cell.text, regexp_replace(CAST(dim_cell.num AS VARCHAR), '\.0$', '')), '[0-9]+(?:,[0-9]+)?') AS nums
   FROM items),
 parcel_weight AS (
   SELECT *, regexp_replace(peso_text, '[a-zA-Z]|[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]', '', 'g') AS w0 FROM parcel_text),

@@ -57,7 +57,7 @@ SELECT file_name, row_no, market,
             ELSE low_p + (CASE WHEN billable_g - low_b > 0 THEN ceil((billable_g - low_b) / step) ELSE 0 END) * low_inc
        END AS fee, fee_status
 FROM statused)
-SELECT c.file_name, c.row_no, coalesce(i.sku_cell.text, CAST(i.sku_cell.num AS VARCHAR)) AS SKU, p.dim AS DIMENSIONI,
+SELECT c.file_name, c.row_no, coalesce(i.sku_cell.text, regexp_replace(CAST(i.sku_cell.num AS VARCHAR), '\.0$', '')) AS SKU, p.dim AS DIMENSIONI,
        c.TABELLA, c.d1, c.d2, c.d3, c.PESO_G, c.volumetric_g, c.billable_g, c.CLASSE,
        max(f.fee) FILTER (WHERE f.market = 'IT') AS "Trasporto IT", max(f.fee) FILTER (WHERE f.market = 'DE') AS "Trasporto DE",
        max(f.fee) FILTER (WHERE f.market = 'FR') AS "Trasporto FR", max(f.fee) FILTER (WHERE f.market = 'SP') AS "Trasporto SP"

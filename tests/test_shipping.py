@@ -72,12 +72,12 @@ def test_pricing_plan_does_not_shuffle_items(spark):
     assert out.filter(F.col("CLASSE").isNull()).count() == 0
 
 
-def test_numbers_in_cells_have_no_exponent(spark):
+def test_numbers_in_cells_are_written_in_shortest_decimals(spark):
     from pyspark.sql import functions as F
 
     from bottega.operators.sheets import cell_value
 
-    numbers = spark.createDataFrame([(12500000.0,), (0.0005,), (30.5,), (None,)], "n double")
+    numbers = spark.createDataFrame([(12500000.0,), (0.0005,), (30.5,), (30.0,), (None,)], "n double")
     cell = F.struct(F.lit(None).cast("string").alias("text"), F.col("n").alias("num")).alias("cell")
     found = [row[0] for row in numbers.select(cell).select(cell_value(F.col("cell"))).collect()]
-    assert found == ["12500000.0", "0.0005", "30.5", None]
+    assert found == ["12500000", "0.0005", "30.5", "30", None]
