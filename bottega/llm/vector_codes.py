@@ -96,7 +96,8 @@ def _assign(tile: pa.RecordBatch, values: np.ndarray, books: np.ndarray, pivots:
 
 
 def compress(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rounds: int = ROUNDS, scale: int = SCALE,
-             vec_id: str = "vec_id", vector: str = "embedding", group: str = "label") -> tuple[np.ndarray, DataFrame]:
+             vec_id: str = "vec_id", vector: str = "embedding",
+             group: str = "label") -> tuple[np.ndarray, DataFrame]:
     """The codebooks (parts x entries x components) and per vector its id, ``group``, ``code`` and ``error``.
 
     At most 256 entries fit a code.  Components x become the integers floor(scale * x).  The first codebooks are the parts of the vectors with the
