@@ -100,12 +100,12 @@ def compress(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rou
              group: str = "label") -> tuple[np.ndarray, DataFrame]:
     """The codebooks (parts x entries x components) and per vector its id, ``group``, ``code`` and ``error``.
 
-    At most 256 entries fit a code.  Components x become the integers floor(scale * x).  The first codebooks are the parts of the vectors with the
-    smallest ids, fewer than ``entries`` if there are fewer vectors.  Each round moves every entry to the rounded-down
-    mean of the parts nearest to it; entries without any stay.  ``code`` holds two hex digits per part, ``error`` the
-    sum of the squared distances.  NULL vectors and vectors with NULL or non-finite components are left out, as are
-    vectors whose length differs from that of the smallest id.  Repeated rows stay repeated.  Without any vectors the
-    codebooks are empty.
+    At most 256 entries fit a code.  Components x become the integers floor(scale * x).  The first codebooks are the
+    parts of the vectors with the smallest ids, fewer than ``entries`` if there are fewer vectors.  Each round moves
+    every entry to the rounded-down mean of the parts nearest to it; entries without any stay.  ``code`` holds two hex
+    digits per part, ``error`` the sum of the squared distances.  NULL vectors and vectors with NULL or non-finite
+    components are left out, as are vectors whose length differs from that of the smallest id.  Repeated rows stay
+    repeated.  Without any vectors the codebooks are empty.
     """
     kept = vectors.filter(usable(F.col(vector))).select(vec_id, F.col(vector).alias("vector"), group)
     first = kept.orderBy(F.col(vec_id).asc_nulls_last(), "vector").limit(entries).toArrow().combine_chunks()
