@@ -34,17 +34,22 @@ def highest_fees(fees: DataFrame) -> DataFrame:
     return highest.unpivot("sku", config.MARKETS, "market", "fee").filter(F.col("fee") > 0)
 
 
+def market_sales(shipped: DataFrame, headers: DataFrame) -> DataFrame:
+    """Units and revenue per SKU and market; sales without either form groups of their own."""
+    total = parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY)
+    orders = shipped.groupBy("sku", "ORDINE").agg(
+        F.sum(F.coalesce("qta_spedita", F.lit(0))).alias("units"), F.sum(total).alias("revenue"))
+    return left_join_present_keys(orders, order_markets(headers), ["ORDINE"]).groupBy("sku", "market").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+
+
 def product_margins(shipped: DataFrame, headers: DataFrame, catalog: DataFrame, fees: DataFrame) -> DataFrame:
     """Units, revenue, goods cost, shipping cost and margin per SKU and market.
 
     ``catalog`` has one row per SKU.  Sales without a SKU or a priced market form groups of their own.  Revenue is NULL
     if no price is readable; a missing cost or fee leaves the cost and the margin NULL.  VAT is not taken out.
     """
-    total = parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY)
-    orders = shipped.groupBy("sku", "ORDINE").agg(
-        F.sum(F.coalesce("qta_spedita", F.lit(0))).alias("units"), F.sum(total).alias("revenue"))
-    sold = left_join_present_keys(orders, order_markets(headers), ["ORDINE"]).groupBy("sku", "market").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    sold = market_sales(shipped, headers)
     costs = catalog.select("sku", parse_decimal_comma(F.col("costo"), REPORT_MONEY).cast("double").alias("_cost"))
     priced = left_join_present_keys(left_join_present_keys(sold, costs, ["sku"]), highest_fees(fees), ["sku", "market"])
     revenue, goods, shipping = F.col("revenue").cast("double"), F.col("units") * F.col("_cost"), F.col("units") * F.col("fee")

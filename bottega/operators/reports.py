@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bottega.functions.numbers import REPORT_MONEY, compact_date, parse_decimal_comma
@@ -164,3 +164,34 @@ def stock_cover(movements: DataFrame, shipped: DataFrame, catalog: DataFrame, as
     left = F.when(F.col("units_sold") > 0, F.greatest("on_hand", F.lit(0)) * window / F.col("units_sold"))
     return totals.join(catalog.select("sku", "fornitore"), "sku", "left").select(
         "sku", "fornitore", "on_hand", "units_sold", left.cast("double").alias("days_left"))
+
+
+def stockouts(movements: DataFrame, shipped: DataFrame, as_of: dt.date | None, window: int) -> DataFrame:
+    """Runs of days on which a SKU had no stock, with the units that its sales before suggest were lost.
+
+    Movements and sales are first reduced to one row per SKU and day, so what a SKU takes in one task is bounded by the
+    calendar.  Stock stays as it is between two such rows.  Movements without a real day count from the start; sales
+    without one don't count.  A run that lasts up to ``as_of`` has no last day.
+    """
+    moved, sold = compact_date(F.col("DATA_MOVIMENTO"))[0], compact_date(F.col("DATAISO"))[0]
+    last = F.lit(as_of or movements.agg(F.max(moved)).first()[0]).cast("date")
+    changes = movements.select(F.col("SKU").alias("sku"), moved.alias("day"), F.coalesce("QTA", F.lit(0)).alias("_in"))
+    sales = shipped.select("sku", sold.alias("day"), F.coalesce("qta_spedita", F.lit(0)).alias("_out"))
+    daily = changes.unionByName(sales.filter(F.col("day").isNotNull()), allowMissingColumns=True).filter(
+        F.col("sku").isNotNull() & (F.col("day").isNull() | (F.col("day") <= last))).groupBy("sku", "day").agg(
+        F.sum("_in").alias("_in"), F.coalesce(F.sum("_out"), F.lit(0)).alias("_out"))
+    by_day = Window.partitionBy("sku").orderBy(F.unix_date("day").asc_nulls_first())
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = daily.select(
+        "sku", "day", (F.coalesce(F.sum("_in").over(upto), F.lit(0)) <= 0).alias("_empty"),
+        F.max(F.col("_in").isNotNull() & F.col("day").isNotNull()).over(upto).alias("_begun"),
+        F.coalesce(F.sum("_out").over(by_day.rangeBetween(-window, -1)), F.lit(0)).alias("_recent"),
+        F.lead("day").over(by_day).alias("_next")).filter(F.col("day").isNotNull() & F.col("_begun"))
+    run = F.sum((~F.col("_empty")).cast("int")).over(upto)
+    runs = levels.withColumn("_run", run).filter("_empty").groupBy("sku", "_run").agg(
+        F.min("day").alias("first_day"), F.min_by("_recent", "day").alias("_recent"),
+        F.max(F.coalesce("_next", F.date_add(last, 1))).alias("_end"), F.bool_or(F.col("_next").isNull()).alias("_lasts"))
+    days = F.datediff("_end", "first_day")
+    return runs.select(
+        "sku", "first_day", F.when(~F.col("_lasts"), F.date_sub("_end", 1)).alias("last_day"), days.alias("days"),
+        F.greatest(F.col("_recent") * days / window, F.lit(0.0)).cast("double").alias("lost_units"))

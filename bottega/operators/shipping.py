@@ -76,18 +76,19 @@ def class_steps(rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> Column:
     return F.create_map(*pairs)
 
 
-def rate_bands(rates: DataFrame) -> DataFrame:
-    """One row per (market, tabella, classe) with its bands sorted by weight.
+def rate_bands(rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (market, tabella, classe), and ``keep`` if given, with its bands sorted by weight.
 
     A rate row with NULL band counts, at band 0, only when its class has no
     other row.
     """
-    has_band = F.max(F.col("band_g").isNotNull().cast("int")).over(Window.partitionBy("market", "tabella", "classe"))
+    has_band = F.max(F.col("band_g").isNotNull().cast("int")).over(
+        Window.partitionBy(*keep, "market", "tabella", "classe"))
     usable = rates.withColumn("_has", has_band).filter(F.col("band_g").isNotNull() | (F.col("_has") == 0))
     band = F.struct(F.coalesce(F.col("band_g"), F.lit(0)).alias("band_g"),
                     F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
                     F.coalesce(F.col("increment"), F.lit(0.0)).alias("increment"))
-    return usable.groupBy("market", "tabella", "classe").agg(F.array_sort(F.collect_list(band)).alias("bands"))
+    return usable.groupBy(*keep, "market", "tabella", "classe").agg(F.array_sort(F.collect_list(band)).alias("bands"))
 
 
 def _fee(bands: Column, step: Column, billable: Column) -> tuple[Column, Column]:
@@ -124,25 +125,25 @@ def stepped_fee(items: DataFrame, rates: DataFrame, markets: Sequence[str] = con
     return joined.withColumn("fee_status", status).withColumn("fee", fee).drop("bands")
 
 
-def market_bands(rates: DataFrame, markets: Sequence[str] = config.MARKETS) -> DataFrame:
-    """One row per (rate table, class) holding each market's sorted bands as ``bands_<market>``."""
-    return rate_bands(rates).groupBy(F.col("tabella").alias("TABELLA"), F.col("classe").alias("CLASSE")).agg(
+def market_bands(rates: DataFrame, markets: Sequence[str] = config.MARKETS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (rate table, class), and ``keep`` if given, with each market's sorted bands as ``bands_<market>``."""
+    return rate_bands(rates, keep).groupBy(*keep, F.col("tabella").alias("TABELLA"), F.col("classe").alias("CLASSE")).agg(
         *[F.first(F.when(F.col("market") == m, F.col("bands")), ignorenulls=True).alias(f"bands_{m}")
           for m in markets])
 
 
 def fee_columns(items: DataFrame, bands: DataFrame, markets: Sequence[str] = config.MARKETS,
-                rules: Sequence[SizeClass] = config.SIZE_CLASSES) -> DataFrame:
+                rules: Sequence[SizeClass] = config.SIZE_CLASSES, keep: Sequence[str] = ()) -> DataFrame:
     """Items with one ``Trasporto <market>`` fee column per market, priced row by row.
 
     ``bands`` is ``market_bands`` output: one small row per class, which
     the planner broadcasts, so the items are not shuffled and the four fees
-    are plain projections.
+    are plain projections.  If ``bands`` has several rows per class, told apart by ``keep``, so has the result per item.
     """
     joined = items.join(bands, ["TABELLA", "CLASSE"], "left")
     step = _step(rules)
     fees = [_fee(F.col(f"bands_{m}"), step, F.col("billable_g"))[0].alias(f"Trasporto {m}") for m in markets]
-    return joined.select(*items.columns, *fees)
+    return joined.select(*items.columns, *keep, *fees)
 
 
 def priced(items: DataFrame, bands: DataFrame, dot_decimal: bool = False,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bottega import config
 from bottega.functions.names import output_name
 from bottega.operators import layout as L
+from bottega.operators.translations import translation_memory as remembered
 from bottega.sources import tables
 from bottega.sources.files import route
 from bottega.sources.sinks import overwrite_table
@@ -237,6 +238,12 @@ def localized_layouts(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT
     return _layouts(spark, data_dir).layouts(day)
 
 
+def translation_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approved translation of each recurring text per language, and how many versions of it there are."""
+    layouts = _layouts(spark, data_dir)
+    return remembered(layouts.logical(), layouts.corrected(), layouts.outcomes())
+
+
 def output_names(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Output names of processed sheets and of localised images."""
     sheets = tables.read_table(spark, data_dir, "item_sheets").select(F.col("file_name").alias("source")).distinct()

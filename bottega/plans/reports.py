@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from bottega import config
 from bottega.functions.numbers import utc_date
+from bottega.operators import baskets as B
 from bottega.operators import catalog as C
 from bottega.operators import forecast as FC
 from bottega.operators import margins as M
+from bottega.operators import price_lists as PL
 from bottega.operators import reports as R
-from bottega.plans.shipping import shipping_fees
+from bottega.plans.shipping import classified_items, shipping_fees
 from bottega.plans.warehouse import Warehouse
 from bottega.sources import sinks, tables
 from bottega.sources.live import LiveTables
@@ -161,6 +163,34 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
                          _catalog(wh, True), as_of, window)
 
 
+def stockouts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, window: int = 90,
+              live: str | None = None) -> DataFrame:
+    """When each product was out of stock up to ``as_of``, and the sales that this probably cost.
+
+    ``as_of`` is the day of the latest movement unless given; sales of the ``window`` days before count.
+    """
+    wh = Warehouse(spark, data_dir, live)
+    wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), lambda: wh.backfilled(config.ORDER_LINES))
+    return R.stockouts(wh.backfilled(config.MOVEMENTS), R.shipped_lines(wh.backfilled(config.ORDER_LINES)), as_of, window)
+
+
+def bought_together(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
+    """Pairs of products that share orders, shipped or not."""
+    wh = Warehouse(spark, data_dir, live)
+    return B.bought_together(sinks.overwrite_table(
+        B.baskets(wh.backfilled(config.ORDER_LINES)), wh.path("reports/baskets")))
+
+
+def price_list_impact(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
+    """What each carrier price list changes in every product's shipping fees, and its cost at the units sold."""
+    wh = Warehouse(spark, data_dir, live)
+    wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS))
+    sales = M.market_sales(R.shipped_lines(wh.backfilled(config.ORDER_LINES)), wh.backfilled(config.ORDER_HEADERS))
+    replies = wh.raw("model_replies")
+    bands = sinks.overwrite_table(PL.bands_in_force(replies), wh.path("reports/bands_in_force"))
+    return PL.price_list_impact(classified_items(spark, data_dir), bands, PL.price_lists(replies), sales)
+
+
 def product_margins(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
     """What each product earns per shipping market after goods and shipping costs."""
     wh = Warehouse(spark, data_dir, live)
