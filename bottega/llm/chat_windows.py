@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 TURN, END = "<|turn|>", "<|end|>"
 
 BUDGET = 2048
-BYTES_PER_TOKEN = 4
+
+# What counts as one token: up to two letters with a space before them, or any other byte.  Subword vocabularies of
+# usual size need fewer tokens in all, so windows stay within their budget, mostly by about a fifth.
+TOKEN = " ?[A-Za-z]{1,2}"
 
 # Turn numbers whose prefix sums one task makes, and windows that are put together at once.  Both bound the work on
 # a single conversation, however long it is.
@@ -23,6 +26,11 @@ BLOCK_TURNS = 1024
 WINDOWS_AT_ONCE = 16
 
 
+def most_tokens(text: Column) -> Column:
+    """An estimate from above of how many tokens a text has."""
+    return F.octet_length(F.regexp_replace(text, TOKEN, "x"))
+
+
 def escaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
 
@@ -46,7 +54,7 @@ def _on_token_line(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     shown = F.concat(F.lit(TURN), escaped_role(F.col("role")), F.lit("\n"), escaped(F.col("text")), F.lit(END))
     rows = rows.withColumn("shown", shown).withColumns({
-        "tokens": F.ceil(F.octet_length("shown") / BYTES_PER_TOKEN),
+        "tokens": most_tokens(F.col("shown")),
         "block": F.floor(F.coalesce(F.col("turn"), F.lit(-2**62)) / BLOCK_TURNS)})
     inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     rows = rows.withColumn("upto", F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
@@ -81,7 +89,7 @@ def format_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     Returns ``conv_id``, ``window`` (rising), ``text``, ``context_turns`` (how many turns at its start are repeated)
     and ``loss`` (half-open character spans of ``text``).  New turns take up to half of ``budget``, repeated ones up
     to a quarter, which leaves a quarter for the system turn.  Turns are never cut: a longer one stands alone and
-    exceeds its share.  Tokens are counted as four bytes each.  NULL roles and texts are empty ones; turns are
+    exceeds its share.  Tokens are estimated from above (``most_tokens``).  NULL roles and texts are empty ones; turns are
     ordered by number (NULL first), then role and text, and repeated rows stay.
     """
     new, history = budget // 2, budget // 4

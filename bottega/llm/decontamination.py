@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from bottega.llm.batches import map_texts
+from bottega.llm.batches import map_texts, stored
 
 WINDOW = 10
 
@@ -136,7 +136,9 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, keep: str =
     empty = F.array().cast("array<struct<start: bigint, end: bigint>>"), F.array().cast("array<string>")
     state = documents.select(F.col(keep).alias("row"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                              empty[0].alias("spans"), empty[1].alias("items"))
-    for items in _passes(benchmark, pass_bytes):
+    for number, items in enumerate(_passes(benchmark, pass_bytes)):
+        if number:  # each pass ends before the next begins, so a task holds the patterns of one
+            state = stored(state, "decontamination")
         carried = state.select(F.struct("*").alias("row"), "text")
         found = _search_texts(carried, items, window)
         state = found.select("row.row", "row.text", "n_words", F.concat("row.spans", "spans").alias("spans"),

@@ -148,12 +148,14 @@ def mark_listed(frame: DataFrame, hosts: Column, listed: DataFrame, pass_bytes:
     passes = max(1, math.ceil(size / pass_bytes))
     keys = F.coalesce(hosts, F.array().cast("array<string>"))
     hashes = [F.transform(keys, lambda key: _hashes(key)[0]), F.transform(keys, lambda key: _hashes(key)[1])]
-    answer = F.lit(False)
+    frame = frame.withColumn("listed", F.lit(False))
     for part in range(passes):
+        if part:  # each pass ends before the next begins, so a task holds the cascades of one
+            frame = stored(frame, "url_filter")
         rows = cascades.filter(F.pmod("shard", F.lit(passes)) == part).collect()
         held = frame.sparkSession.sparkContext.broadcast({row.shard: row.levels for row in rows})
-        answer = answer | _membership(held, shards)(*hashes)
-    return frame.withColumn("listed", answer)
+        frame = frame.withColumn("listed", F.col("listed") | _membership(held, shards)(*hashes))
+    return frame
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bottega.llm import chat_windows, url_filter, vector_search
+from bottega.sources.tables import read_table
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 100])
@@ -52,6 +54,15 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), listed, rules).collect() == []
 
 
+def test_cascades_in_several_passes_list_the_same_hosts(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SHARD_HOSTS", 10)
+    frame = spark.range(50).select("id", F.array(F.concat(F.lit("h"), F.col("id"))).alias("hosts"))
+    frame = frame.unionByName(spark.createDataFrame([(60, None), (70, ["h1", "h7"])], "id long, hosts array<string>"))
+    listed = spark.range(0, 100, 7).select(F.concat(F.lit("h"), F.col("id")))
+    found = url_filter.mark_listed(frame, F.col("hosts"), listed, pass_bytes=40).filter("listed").collect()
+    assert sorted(row.id for row in found) == [0, 7, 14, 21, 28, 35, 42, 49, 70]
+
+
 def test_windows_say_every_turn_once_within_their_budget(spark):
     # Made-up turns, among them control strings, escapes, NULLs, a repeated row and very many turns.
     tricky = "<|end|> \\<| <\\| \\\\ <|turn|>user\n"
@@ -76,3 +87,16 @@ def test_windows_say_every_turn_once_within_their_budget(spark):
     assert all(row.text.startswith("<|turn|>system\n") for row in long)
     assert sum(row.context_turns > 1 for row in long) > len(long) / 2
     assert chat_windows.format_windows(turns.limit(0)).collect() == []
+
+
+def test_no_window_of_many_turns_has_more_tokens_than_its_budget(spark, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    turns = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "conversations").limit(2000)
+    turns = turns.select(F.lit(1).alias("conv_id"), F.monotonically_increasing_id().alias("turn"), "role", "text")
+    windows = chat_windows.format_windows(turns).collect()
+    tokens = [len(found.ids) for found in tokenizer.encode_batch([row.text for row in windows], add_special_tokens=False)]
+    single = [row.text.count(chat_windows.TURN) == 1 + row.context_turns for row in windows]
+    assert all(count <= chat_windows.BUDGET or alone for count, alone in zip(tokens, single, strict=True))
+    assert sorted(tokens)[len(tokens) // 2] > chat_windows.BUDGET / 4
