@@ -83,6 +83,15 @@ def word_segmenter(model: bytes) -> Callable[[list[str]], list[bytes]]:
         [MARKER + word for word in words], num_threads=1)]
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed with all their lowest bytes first, then all the next ones, and so on."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 class WordTable:
     """Words and their ids, packed tightly, as each worker holds them."""
 
@@ -171,14 +180,14 @@ def encode_texts(frame: DataFrame, model: bytes, keep: str = "doc_id", text: str
         for row, text, kept in rows:
             found = split(text)
             found = np.fromiter(map(numbers.get, found, repeat(len(numbers))), dtype="<u4", count=len(found))
-            yield row, -1, zlib.compress(found.tobytes(), 1), kept
+            yield row, -1, pack_numbers(found), kept
 
     def join(rows):
         processor, common = _processor(model), [*table.value.ids(), b""]
         packed = id_type(processor)
         begin, end = (np.asarray([i], dtype=packed).tobytes() for i in (processor.bos_id(), processor.eos_id()))
         for (_, _, written, kept), others in by_row(rows):
-            numbers = np.frombuffer(zlib.decompress(written), dtype="<u4")
+            numbers = unpack_numbers(written)
             found = list(map(common.__getitem__, numbers.tolist()))
             for at, other in zip(np.flatnonzero(numbers == len(common) - 1).tolist(), others, strict=True):
                 found[at] = other[2]
