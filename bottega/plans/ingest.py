@@ -193,9 +193,11 @@ def history_backfill(spark: SparkSession, data_dir: str, live: str | None = None
         keys = config.TABLE_KEYS[table]
         target, taken = kept.read(table), kept.state(table).get("history")
         if target is None:
-            target = kept.replace(table, wh.load(table), layout(table))
+            kept.replace(table, wh.load(table), layout(table))
+            target = kept.read(table)
         zone = f"history/{table}/{uuid.uuid4().hex}"
-        history = kept.replace(zone, wh.history(table))
+        kept.replace(zone, wh.history(table))
+        history = kept.read(zone)
         fresh = history
         if taken is not None:
             earlier = kept.read(taken).filter(~all_present(keys)).select(*history.columns)

@@ -120,3 +120,12 @@ def test_ordered_upsert_into_existing_target_equals_sequential_merge(spark, seed
     df = spark.createDataFrame([(r["archive"], r["k"], r["v"]) for r in rows], "archive string, k long, v string")
     got = Counter(tuple(r) for r in upsert_archives(target, df, ["k"]).table.select("k", "v").collect())
     assert got == sequential_merge(rows, start=start)
+
+
+def test_one_snapshot_is_merged_in_a_single_join(spark):
+    target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], SCHEMA)
+    rows = [("a.zip", 1, None), ("a.zip", 3, "e"), ("a.zip", 3, "f"), ("a.zip", None, "g"), ("a.zip", None, "g")]
+    table = upsert_archives(target, spark.createDataFrame(rows, f"archive string, {SCHEMA}"), ["k"]).table
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert Counter(tuple(r) for r in table.collect()) == Counter(
+        [(1, None), (1, None), (2, "c"), (None, "d"), (3, "e"), (3, "f"), (None, "g"), (None, "g")])
