@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bottega.functions.numbers import REPORT_MONEY, parse_decimal_comma
+from bottega.operators import forecast
 from bottega.operators.forecast import sales_forecast
 from bottega.operators.margins import product_margins
 from bottega.plans import reports
@@ -87,3 +88,25 @@ def test_units_and_revenue_add_up_to_those_of_the_shipped_lines(spark):
         F.sum("qta_spedita"), F.sum(parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY))).first()
     found = sold.agg(F.sum("units"), F.sum("revenue")).first()
     assert found[0] == units and found[1] == pytest.approx(float(revenue))
+
+
+def test_rates_are_tried_on_sums_that_equal_the_week_by_week_forecasts(spark):
+    last, weeks, fading = dt.date(2025, 3, 3), 2, (1.0, 0.8, 0.0)
+    sold = {"a": {0: 5, 3: 2, 9: 7}, "b": {1: 4, 2: -6}, "c": {12: 3, 4: 1}}
+    sales = spark.createDataFrame([(sku, last - dt.timedelta(weeks=ago), units) for sku, by_week in sold.items()
+                                   for ago, units in by_week.items()], "sku string, week date, units long")
+    expected = []
+    for rate in fading:
+        expected.append([])
+        for back in range(0, (forecast.TRIALS + 1) * weeks, weeks):
+            error = 0.0
+            for by_week in sold.values():
+                series = [by_week.get(ago, 0) for ago in range(max(by_week), -1, -1)]
+                known, total, weight = series[:max(0, len(series) - back - weeks)], 0.0, 0.0
+                for units in known:
+                    total, weight = total * rate + units, weight * rate + 1
+                mean = max(0.0, total / weight) if known else 0.0
+                error += sum((units - mean) ** 2 for units in series[::-1][back:back + weeks])
+            expected[-1].append(error)
+    for found, wanted in zip(forecast._trial_errors(sales, last, weeks, fading), expected, strict=True):
+        assert found == pytest.approx(wanted)
