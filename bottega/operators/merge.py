@@ -24,6 +24,7 @@ A single snapshot needs none of this: it is one full join with the target.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from bottega.operators.common import NULL_KEY_SPREAD, SPREAD_KEY, all_present
 
 RANK = "_snapshot_rank"
 
+# Snapshots noted in one whole number, a bit for each.
+BITS = 63
+
 
 @dataclass
 class MergeResult:
@@ -123,34 +127,53 @@ def upsert_archives(target: DataFrame | None, batches: DataFrame, keys: list[str
         touched = current.join(incoming, keys, "left_semi")
         rows = touched.withColumn(RANK, F.lit(0)).unionByName(rows)
 
+    # Few keys occur twice in one snapshot.  All others are reduced to their last row in one grouped pass; only these need
+    # their rows counted per snapshot.
     keyed = rows.filter(present)
-    counts = keyed.groupBy(*keys, RANK).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = counts.filter((F.col("_n") > 1) & (F.col(RANK) > 0)).select(*keys, F.col(RANK).alias("_later"))
-    seen = counts.select(*keys, F.col(RANK).alias("_before"))
-    pairs = (repeated.join(seen, keys).filter(F.col("_before") < F.col("_later"))
-             .select("_later", "_before").distinct().collect())
-    failed = _resolve_failures(order, {(r._later, r._before) for r in pairs})
-
-    good = rows.filter(~F.col(RANK).isin(list(failed))) if failed else rows
-    good_counts = counts.filter(~F.col(RANK).isin(list(failed))) if failed else counts
-    # Per key: first and last successful snapshot holding it, and how many rows the first inserted.  These are
-    # aggregates over the (key, snapshot) counts, so a key with very many copies is combined map-side and never
-    # gathered into one task; the join back is a plain equi-join that adaptive execution can split when skewed.
-    spans = good_counts.groupBy(*keys).agg(
+    ranks_seen = [F.bit_or(F.when(F.floor(F.col(RANK) / BITS) == at, F.expr(f"shiftleft(1L, {RANK} % {BITS})")).otherwise(
+        F.lit(0).cast("long"))) for at in range(len(order) // BITS + 1)]
+    snapshots = reduce(lambda a, b: a + b, [F.bit_count(seen) for seen in ranks_seen])
+    repeated = keyed.groupBy(*keys).agg((F.count(F.lit(1)) > snapshots).alias("_repeated")).filter("_repeated").select(*keys)
+    repeated = repeated.persist()
+    several = repeated.count() > 0
+    plain = keyed.join(repeated, keys, "left_anti") if several else keyed
+    odd = keyed.join(repeated, keys, "left_semi") if several else keyed.limit(0)
+
+    counts = odd.groupBy(*keys, RANK).agg(F.count(F.lit(1)).alias("_n"))
+    failed: set[int] = set()
+    if several:
+        later = counts.filter((F.col("_n") > 1) & (F.col(RANK) > 0)).select(*keys, F.col(RANK).alias("_later"))
+        seen = counts.select(*keys, F.col(RANK).alias("_before"))
+        pairs = (later.join(seen, keys).filter(F.col("_before") < F.col("_later"))
+                 .select("_later", "_before").distinct().collect())
+        failed = _resolve_failures(order, {(r._later, r._before) for r in pairs})
+
+    def good(df: DataFrame) -> DataFrame:
+        return df.filter(~F.col(RANK).isin(list(failed))) if failed else df
+
+    # Both are aggregates, so a key with very many rows is combined map-side and never gathered into one task.
+    rest = [c for c in cols if c not in keys]
+    last = good(plain).groupBy(*keys).agg(F.max_by(F.struct(F.lit(0).alias("_row"), *rest), RANK).alias("_row"))
+    table = last.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in cols])
+    # Per key: first and last successful snapshot holding it, and how many rows the first inserted.
+    spans = good(counts).groupBy(*keys).agg(
         F.min(RANK).alias("_first"), F.max(RANK).alias("_last"), F.min_by("_n", RANK).alias("_first_n"))
-    latest = good.filter(present).join(spans, keys).filter(F.col(RANK) == F.col("_last"))
-    copies = F.when(F.col("_first") < F.col("_last"), F.col("_first_n")).otherwise(F.lit(1))
-    merged = latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*cols)
-    unkeyed = good.filter(~present).select(*cols)
-
-    loaded = [n for i, n in enumerate(order, start=1) if i not in failed]
-    table = merged.unionByName(unkeyed)
+    if several:
+        latest = good(odd).join(spans, keys).filter(F.col(RANK) == F.col("_last"))
+        copies = F.when(F.col("_first") < F.col("_last"), F.col("_first_n")).otherwise(F.lit(1))
+        table = table.unionByName(
+            latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*cols))
+    unkeyed = good(rows).filter(~present)
+    table = table.unionByName(unkeyed.select(*cols))
     if untouched is not None:
         table = untouched.unionByName(table)
+
+    loaded = [n for i, n in enumerate(order, start=1) if i not in failed]
     # A key's rows in its first snapshot are inserted, and so are all rows without a full key; the others are updates.
-    arrived = good.filter(F.col(RANK) > 0)
-    inserted = spans.filter(F.col("_first") > 0).select(F.col("_first").alias(RANK), F.col("_first_n").alias("_n")).unionByName(
-        arrived.filter(~present).select(RANK, F.lit(1).cast("long").alias("_n")))
+    one = F.lit(1).cast("long").alias("_n")
+    inserted = (good(plain).groupBy(*keys).agg(F.min(RANK).alias(RANK)).select(RANK, one)
+                .unionByName(spans.select(F.col("_first").alias(RANK), F.col("_first_n").alias("_n")))
+                .unionByName(unkeyed.select(RANK, one)).filter(F.col(RANK) > 0))
     named = F.broadcast(ranks)  # one row per snapshot
     return MergeResult(table, loaded, [order[i - 1] for i in sorted(failed)],
                        read, inserted.groupBy(RANK).agg(F.sum("_n").alias("_n")).join(named, RANK).select(archive, "_n"))

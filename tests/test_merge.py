@@ -129,3 +129,11 @@ def test_one_snapshot_is_merged_in_a_single_join(spark):
     assert table._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     assert Counter(tuple(r) for r in table.collect()) == Counter(
         [(1, None), (1, None), (2, "c"), (None, "d"), (3, "e"), (3, "f"), (None, "g"), (None, "g")])
+
+
+def test_rows_of_unrepeated_keys_are_not_joined_with_their_counts(spark):
+    rows = [(archive, key, archive) for archive in ("a.zip", "b.zip") for key in range(5)]
+    result = upsert_archives(None, spark.createDataFrame(rows, f"archive string, {SCHEMA}"), ["k"])
+    # The only joins give the rows with and without a key the place of their snapshot.
+    assert result.table._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    assert Counter(tuple(r) for r in result.table.collect()) == Counter((key, "b.zip") for key in range(5))
