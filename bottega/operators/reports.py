@@ -10,18 +10,20 @@ SKU holding a large share of all lines never becomes one skewed join task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bottega.functions.numbers import REPORT_MONEY, compact_date, parse_decimal_comma
+from bottega.functions.numbers import REPORT_MONEY, compact_date, date_parts, parse_decimal_comma
 from bottega.functions.text import strip_quotes, trim_all
-from bottega.operators.common import left_join_present_keys
+from bottega.operators.common import SPREAD_KEY, left_join_present_keys, null_key_spread
 
 SENTINEL_DATE = "000000"
 
 SUPPLIER_KEYS = ["sku", "fornitore", "costo", "iva", "nazione_des", "pagamento_def", "nome",
                  "data_spedizione", "anno_spedizione", "mese_spedizione"]
+SUPPLIER_MEASURES = ["prezzo_totale", "tot_qta_spedita", "qta_gratuita", "prezzo_unitario"]
 STOCK_KEYS = ["sku", "fornitore", "magazzino", "DATA_MOVIMENTO", "anno_movimento", "mese_movimento",
               "CLASSIFICAZIONE"]
 
@@ -56,44 +58,60 @@ def _unit_price(total: Column, qty: Column) -> Column:
     return F.when(qty != 0, F.try_divide(total.cast("double"), qty.cast("double")))
 
 
-def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
-    """Daily supplier sales with exact decimal measures (``prezzo_totale`` decimal).
+def _daily_groups(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
+    """Daily supplier sales, all rows of one SKU and ``SPREAD_KEY`` in one partition.
 
     Lines join their header first (one row per order, NULL orders bypass the
     join), are reduced per SKU, country, payment and day, and only then meet
     the catalog, whose rows multiply each reduced group exactly as they would
-    multiply the raw lines.
+    multiply the raw lines.  ``SPREAD_KEY`` follows from the other keys, so
+    grouping by it too changes no group, and no rows move after that join.
     """
-    day, year, month = compact_date(F.col("DATAISO"))
     unit = parse_decimal_comma(F.col("PREZZO_UNITARIO"), "double")
-    lines = shipped.select(
-        "sku", "ORDINE", "qta_spedita",
-        parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY).alias("_total"),
-        F.when(unit == 0, F.col("qta_spedita")).alias("_free"),
-        day.alias("data_spedizione"), year.alias("anno_spedizione"), month.alias("mese_spedizione"))
+    lines = shipped.select("sku", "ORDINE", "qta_spedita", "PREZZO_TOTALE", F.when(unit == 0, F.col("qta_spedita")).alias("_free"),
+                           F.substring(trim_all(F.col("DATAISO")), 1, 8).alias("_date"))
     with_head = left_join_present_keys(lines, headers_for_orders(headers), ["ORDINE"])
-    partial = with_head.groupBy(
-        "sku", F.col("NAZIONE_DES").alias("nazione_des"), "pagamento_def",
-        "data_spedizione", "anno_spedizione", "mese_spedizione",
-    ).agg(F.sum("_total").alias("_total"), F.sum("qta_spedita").alias("_qty"), F.sum("_free").alias("_free"))
-    cat = catalog_for_orders(catalog).select(
-        "sku", "fornitore", parse_decimal_comma(F.col("costo"), REPORT_MONEY).alias("costo"), "iva",
-        strip_quotes(F.col("name")).alias("nome"))
-    joined = left_join_present_keys(partial, cat, ["sku"])
-    daily = joined.groupBy(*SUPPLIER_KEYS).agg(
+    partial = with_head.groupBy("sku", F.col("NAZIONE_DES").alias("nazione_des"), "pagamento_def", "_date").agg(
+        F.sum(parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY)).alias("_total"),
+        F.sum("qta_spedita").alias("_qty"), F.sum("_free").alias("_free"))
+    day, year, month = date_parts(F.col("_date"))
+    dated = partial.select("*", day.alias("data_spedizione"), year.alias("anno_spedizione"),
+                           month.alias("mese_spedizione")).drop("_date")
+    spread = null_key_spread("sku", "nazione_des", "pagamento_def", "anno_spedizione", "mese_spedizione")
+    cat = catalog_for_orders(catalog).filter(F.col("sku").isNotNull()).select(
+        "sku", F.lit(0).cast("long").alias(SPREAD_KEY), "fornitore",
+        parse_decimal_comma(F.col("costo"), REPORT_MONEY).alias("costo"), "iva", strip_quotes(F.col("name")).alias("nome"))
+    joined = dated.withColumn(SPREAD_KEY, spread.cast("long")).join(cat, ["sku", SPREAD_KEY], "left")
+    daily = joined.groupBy(*SUPPLIER_KEYS, SPREAD_KEY).agg(
         F.sum("_total").alias("prezzo_totale"),
         F.sum("_qty").alias("tot_qta_spedita"),
         F.sum("_free").alias("qta_gratuita"))
     return daily.withColumn("prezzo_unitario", _unit_price(F.col("prezzo_totale"), F.col("tot_qta_spedita")))
 
 
-def supplier_sales_monthly(daily: DataFrame) -> DataFrame:
-    """Monthly supplier sales from the daily table; the unit price is recomputed from the sums."""
+def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
+    """Daily supplier sales with exact decimal measures (``prezzo_totale`` decimal)."""
+    return _daily_groups(shipped, catalog, headers).drop(SPREAD_KEY)
+
+
+def supplier_sales(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
+    """Monthly supplier sales, each row with its daily rows in ``days``: at most one per day of the month and one undated."""
+    return supplier_sales_monthly(_daily_groups(shipped, catalog, headers), [SPREAD_KEY], F.collect_list(
+        F.struct("data_spedizione", *SUPPLIER_MEASURES)).alias("days")).drop(SPREAD_KEY)
+
+
+def supplier_days(sales: DataFrame) -> DataFrame:
+    """The daily rows of ``supplier_sales``."""
+    return sales.drop(*SUPPLIER_MEASURES).select("*", F.inline("days")).select(*SUPPLIER_KEYS, *SUPPLIER_MEASURES)
+
+
+def supplier_sales_monthly(daily: DataFrame, more_keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Monthly supplier sales from the daily ones; the unit price is recomputed from the sums."""
     keys = [k for k in SUPPLIER_KEYS if k != "data_spedizione"]
-    monthly = daily.groupBy(*keys).agg(
+    monthly = daily.groupBy(*keys, *more_keys).agg(
         F.sum("prezzo_totale").alias("prezzo_totale"),
         F.sum("tot_qta_spedita").alias("tot_qta_spedita"),
-        F.sum("qta_gratuita").alias("qta_gratuita"))
+        F.sum("qta_gratuita").alias("qta_gratuita"), *more)
     return monthly.withColumn("prezzo_unitario", _unit_price(F.col("prezzo_totale"), F.col("tot_qta_spedita")))
 
 

@@ -166,3 +166,32 @@ def test_surviving_copies_do_not_depend_on_the_time_zone(spark):
         assert sorted(map(tuple, jobs.retained_reports(spark, source).collect())) == kept != []
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_supplier_rows_move_once_per_join_and_grouping(spark):
+    lines = spark.createDataFrame([
+        (1, 1, "S", 2, "20250301", "250301", "1,00", "2,00"), (1, 2, "S", 3, "20250302", "250302", "0", "0"),
+        (2, 1, None, 1, "20250301", "250301", "1,00", "1,00"), (2, 2, None, 4, "20250399", "250301", "1,00", "4,00"),
+        (2, 3, None, 5, "20250398", "250301", "1,00", "5,00")], LINES)
+    catalog = spark.createDataFrame([("S", "F", None, None, "n"), ("S", "F", None, None, "n")], CATALOG)
+    headers = spark.createDataFrame([(1, "x", "IT")], HEADERS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = R.supplier_sales(lines, catalog, headers)
+        # Lines and headers by order, groups by day, then groups and catalog by SKU.
+        assert sales._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 5
+        months = {row.sku: row for row in sales.collect()}
+        days = {(row.sku, row.data_spedizione): row.tot_qta_spedita for row in R.supplier_days(sales).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {sku: row.tot_qta_spedita for sku, row in months.items()} == {"S": 10, None: 10}
+    assert days == {("S", dt.date(2025, 3, 1)): 4, ("S", dt.date(2025, 3, 2)): 6, (None, dt.date(2025, 3, 1)): 1, (None, None): 9}
+
+
+def test_a_publication_is_written_without_dealing_its_rows_anew(spark, tmp_path, monkeypatch):
+    hints = []
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda self, *args: hints.append(args) or hint(self, *args))
+    copy = sinks.publish_dated(spark.range(3), str(tmp_path), "supplier", dt.date(2025, 12, 31))
+    assert copy.count() == 3 and not hints
