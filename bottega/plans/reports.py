@@ -33,7 +33,7 @@ DEFAULT_DAY = dt.date(2025, 12, 31)
 
 
 def _catalog(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
-    catalog = wh.catalog()
+    catalog = wh.order_catalog()
     return C.one_row_per_sku(catalog) if one_row_per_sku else catalog.drop("article_id")
 
 
@@ -49,26 +49,27 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                          wh.backfilled(config.ORDER_HEADERS))
 
 
-def supplier_daily_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
-    """The daily supplier table with exact decimal measures, written once per run."""
+def supplier_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
+    """The supplier sales by month and day with exact decimal measures, written once per run."""
     def build() -> DataFrame:
         wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS),
-                   wh.catalog)
+                   wh.order_catalog)
         shipped = R.shipped_lines(wh.backfilled(config.ORDER_LINES))
-        return R.supplier_sales_daily(shipped, _catalog(wh, one_row_per_sku), wh.backfilled(config.ORDER_HEADERS))
-    return wh._store("reports/supplier_daily", build)
+        return R.supplier_sales(shipped, _catalog(wh, one_row_per_sku), wh.backfilled(config.ORDER_HEADERS))
+    return wh._store("reports/supplier", build)
 
 
 def supplier_report_daily(spark: SparkSession, data_dir: str, live: str | None = None,
                           one_row_per_sku: bool = False) -> DataFrame:
     """Shipped sales per product, supplier, country, payment method and shipping day."""
-    return R.supplier_output(supplier_daily_table(Warehouse(spark, data_dir, live), one_row_per_sku), R.SUPPLIER_KEYS)
+    sales = supplier_table(Warehouse(spark, data_dir, live), one_row_per_sku)
+    return R.supplier_output(R.supplier_days(sales), R.SUPPLIER_KEYS)
 
 
 def monthly_supplier(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
-    """Monthly supplier sales in published form, summed again from this run's daily table."""
+    """Monthly supplier sales in published form, summed from the daily ones that this run's table holds beside them."""
     keys = [k for k in R.SUPPLIER_KEYS if k != "data_spedizione"]
-    return R.supplier_output(R.supplier_sales_monthly(supplier_daily_table(wh, one_row_per_sku)), keys)
+    return R.supplier_output(supplier_table(wh, one_row_per_sku), keys)
 
 
 def supplier_report_monthly(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY, live: str | None = None,
@@ -129,7 +130,7 @@ def stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_daily_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
     """The daily stock-movement table, written once per run."""
     def build() -> DataFrame:
-        wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), wh.catalog)
+        wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), wh.order_catalog)
         return R.stock_movements_daily(wh.backfilled(config.MOVEMENTS), _catalog(wh, one_row_per_sku))
     return wh._store("reports/stock_daily", build)
 
@@ -158,7 +159,7 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
     ``as_of`` is the day of the latest movement unless given.
     """
     wh = Warehouse(spark, data_dir, live)
-    wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), lambda: wh.backfilled(config.ORDER_LINES), wh.catalog)
+    wh.prepare(lambda: wh.backfilled(config.MOVEMENTS), lambda: wh.backfilled(config.ORDER_LINES), wh.order_catalog)
     return R.stock_cover(wh.backfilled(config.MOVEMENTS), R.shipped_lines(wh.backfilled(config.ORDER_LINES)),
                          _catalog(wh, True), as_of, window)
 
@@ -194,7 +195,7 @@ def price_list_impact(spark: SparkSession, data_dir: str, live: str | None = Non
 def product_margins(spark: SparkSession, data_dir: str, live: str | None = None) -> DataFrame:
     """What each product earns per shipping market after goods and shipping costs."""
     wh = Warehouse(spark, data_dir, live)
-    wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS), wh.catalog)
+    wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS), wh.order_catalog)
     return M.product_margins(R.shipped_lines(wh.backfilled(config.ORDER_LINES)), wh.backfilled(config.ORDER_HEADERS),
                              _catalog(wh, True), shipping_fees(spark, data_dir))
 

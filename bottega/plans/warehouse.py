@@ -145,3 +145,9 @@ class Warehouse:
         """The product master with its article id (dropped on publication)."""
         return self._store("catalog", lambda: C.product_catalog(
             self.attributes(), self.articles(), prefix, supplier_pairs, with_article_id=True))
+
+    def order_catalog(self) -> DataFrame:
+        """The columns of the product master that reports on orders use; the others are never built."""
+        return self._store("order_catalog", lambda: C.product_catalog(
+            self.attributes(), self.articles(), with_article_id=True).select(
+            "sku", "fornitore", "costo", "iva", "name", "article_id"))
