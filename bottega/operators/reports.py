@@ -70,7 +70,7 @@ def _daily_groups(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) ->
     unit = parse_decimal_comma(F.col("PREZZO_UNITARIO"), "double")
     lines = shipped.select("sku", "ORDINE", "qta_spedita", "PREZZO_TOTALE", F.when(unit == 0, F.col("qta_spedita")).alias("_free"),
                            F.substring(trim_all(F.col("DATAISO")), 1, 8).alias("_date"))
-    with_head = left_join_present_keys(lines, headers_for_orders(headers), ["ORDINE"])
+    with_head = left_join_present_keys(lines, headers_for_orders(headers), ["ORDINE"], spread_by=["sku", "_date"])
     partial = with_head.groupBy("sku", F.col("NAZIONE_DES").alias("nazione_des"), "pagamento_def", "_date").agg(
         F.sum(parse_decimal_comma(F.col("PREZZO_TOTALE"), REPORT_MONEY)).alias("_total"),
         F.sum("qta_spedita").alias("_qty"), F.sum("_free").alias("_free"))
@@ -95,9 +95,12 @@ def supplier_sales_daily(shipped: DataFrame, catalog: DataFrame, headers: DataFr
 
 
 def supplier_sales(shipped: DataFrame, catalog: DataFrame, headers: DataFrame) -> DataFrame:
-    """Monthly supplier sales, each row with its daily rows in ``days``: at most one per day of the month and one undated."""
+    """Monthly supplier sales, each row with its daily rows in ``days``: at most one per day of the month and one undated.
+
+    ``SPREAD_KEY`` stays among the columns: grouping by it and the SKU, and by others, moves no rows.
+    """
     return supplier_sales_monthly(_daily_groups(shipped, catalog, headers), [SPREAD_KEY], F.collect_list(
-        F.struct("data_spedizione", *SUPPLIER_MEASURES)).alias("days")).drop(SPREAD_KEY)
+        F.struct("data_spedizione", *SUPPLIER_MEASURES)).alias("days"))
 
 
 def supplier_days(sales: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from bottega.operators import forecast as FC
 from bottega.operators import margins as M
 from bottega.operators import price_lists as PL
 from bottega.operators import reports as R
+from bottega.operators.common import SPREAD_KEY
 from bottega.plans.shipping import classified_items, shipping_fees
 from bottega.plans.warehouse import Warehouse
 from bottega.sources import sinks, tables
@@ -49,14 +50,18 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                          wh.backfilled(config.ORDER_HEADERS))
 
 
+def _supplier_inputs(wh: Warehouse, one_row_per_sku: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Shipped lines, catalog and order headers, each to be read once."""
+    wh.prepare(lambda: wh.with_history(config.ORDER_LINES), lambda: wh.with_history(config.ORDER_HEADERS),
+               wh.order_catalog)
+    return (R.shipped_lines(wh.with_history(config.ORDER_LINES)), _catalog(wh, one_row_per_sku),
+            wh.with_history(config.ORDER_HEADERS))
+
+
 def supplier_table(wh: Warehouse, one_row_per_sku: bool = False) -> DataFrame:
     """The supplier sales by month and day with exact decimal measures, written once per run."""
-    def build() -> DataFrame:
-        wh.prepare(lambda: wh.backfilled(config.ORDER_LINES), lambda: wh.backfilled(config.ORDER_HEADERS),
-                   wh.order_catalog)
-        shipped = R.shipped_lines(wh.backfilled(config.ORDER_LINES))
-        return R.supplier_sales(shipped, _catalog(wh, one_row_per_sku), wh.backfilled(config.ORDER_HEADERS))
-    return wh._store("reports/supplier", build)
+    return wh._store("reports/supplier", lambda: R.supplier_sales(
+        *_supplier_inputs(wh, one_row_per_sku)).drop(SPREAD_KEY))
 
 
 def supplier_report_daily(spark: SparkSession, data_dir: str, live: str | None = None,
@@ -98,20 +103,21 @@ def publish_dated_reports(spark: SparkSession, data_dir: str, day: dt.date = DEF
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly supplier rows with their reading position (year, month, supplier descending).
 
-    The sort is distributed (range partitioning, tie-broken by the report key
-    so one large supplier-month still spreads over many tasks); positions are
-    the partition's offset plus the row's index inside it, with the offsets
-    taken from per-partition counts, so no step sees all rows at once.
+    A product's rows of one month and supplier look alike here, so they are
+    sorted as one row with their number and repeated afterwards.  The sort is
+    distributed (range partitioning, tie-broken by SKU so one large
+    supplier-month still spreads over many tasks); positions are the
+    partition's offset plus the row's index inside it, with the offsets taken
+    from per-partition counts, so no step sees all rows at once.
     """
     wh = Warehouse(spark, data_dir)
-    monthly = monthly_supplier(wh)
-    order = [F.col("anno_spedizione").desc_nulls_last(), F.col("mese_spedizione").desc_nulls_last(),
-             F.col("fornitore").desc_nulls_last(), F.col("sku").asc_nulls_last(),
-             F.col("nazione_des").asc_nulls_last(), F.col("pagamento_def").asc_nulls_last(),
-             F.col("costo").asc_nulls_last(), F.col("iva").asc_nulls_last(), F.col("nome").asc_nulls_last()]
-    numbered = monthly.orderBy(*order).select(
-        "anno_spedizione", "mese_spedizione", "fornitore", "sku",
-        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
+    shown = ["anno_spedizione", "mese_spedizione", "fornitore", "sku"]
+    monthly = R.supplier_output(R.supplier_sales(*_supplier_inputs(wh)), [*shown, SPREAD_KEY])
+    products = monthly.groupBy(*shown, SPREAD_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    ordered = products.orderBy(F.col("anno_spedizione").desc_nulls_last(), F.col("mese_spedizione").desc_nulls_last(),
+                               F.col("fornitore").desc_nulls_last(), F.col("sku").asc_nulls_last())
+    numbered = ordered.select(*shown, F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
+        *shown, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     numbered = sinks.overwrite_table(numbered, f"{wh.root}/reports/report_order")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = sizes.withColumn(

@@ -120,18 +120,23 @@ class Warehouse:
         kept = self.kept(table)
         return self._store(f"live/{table}", lambda: self.checked_snapshot(table)) if kept is None else kept
 
-    def backfilled(self, table: str) -> DataFrame:
-        """Live table plus history rows whose key it lacks (the live row always wins).
+    def with_history(self, table: str) -> DataFrame:
+        """``backfilled``, but not written: for a job that reads the table once, of which only the needed columns then move.
 
-        A table kept by earlier loads is returned as it is.
+        The live table is written, as it is read twice.
         """
         kept = self.kept(table)
         if kept is not None:
             return kept
+        return insert_missing(self.load(table), self.history(table), config.TABLE_KEYS[table])
 
-        def build() -> DataFrame:
-            return insert_missing(self.load(table), self.history(table), config.TABLE_KEYS[table])
-        return self._store(f"merged/{table}", build)
+    def backfilled(self, table: str) -> DataFrame:
+        """Live table plus history rows whose key it lacks (the live row always wins).
+
+        A table kept by earlier loads is returned as it is.
+        """
+        kept = self.kept(table)
+        return self._store(f"merged/{table}", lambda: self.with_history(table)) if kept is None else kept
 
     # Catalog ------------------------------------------------------------
 
@@ -147,7 +152,13 @@ class Warehouse:
             self.attributes(), self.articles(), prefix, supplier_pairs, with_article_id=True))
 
     def order_catalog(self) -> DataFrame:
-        """The columns of the product master that reports on orders use; the others are never built."""
+        """The columns of the product master that reports on orders use; the others are never built.
+
+        They are read from the checked snapshots themselves, without a copy of all their columns.
+        """
+        def snapshot(table: str) -> DataFrame:
+            kept = self.kept(table)
+            return self.checked_snapshot(table) if kept is None else kept
         return self._store("order_catalog", lambda: C.product_catalog(
-            self.attributes(), self.articles(), with_article_id=True).select(
+            snapshot(config.ATTRIBUTES), snapshot(config.ARTICLES), with_article_id=True).select(
             "sku", "fornitore", "costo", "iva", "name", "article_id"))

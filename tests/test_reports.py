@@ -106,6 +106,37 @@ def test_report_order_positions(spark):
     assert rows(ranked) == rows(monthly)
 
 
+def test_reading_order_counts_equal_rows_and_copies_no_table(spark, tmp_path, monkeypatch):
+    from bottega.plans import warehouse
+
+    source = str(tmp_path)
+    when = dt.datetime(2025, 3, 9)
+    history, weekly = "storico_2023_2025.zip", "export_20250309.zip"
+    spark.createDataFrame([
+        (history, when, 1, 1, "S", 1, "20250301", "250301", "1,00", "1,00"),
+        (history, when, 2, 1, "S", 1, "20250302", "250302", "1,00", "1,00"),
+        (weekly, when, 2, 1, "S", 4, "20250303", "250303", "1,00", "4,00"),
+        (weekly, when, 3, 1, "T", 1, "20250401", "250401", "1,00", "1,00"),
+        (weekly, when, None, 1, None, 1, "20250402", "250402", "1,00", "1,00"),
+        (weekly, when, 4, 1, "T", 1, "20250501", "000000", "1,00", "1,00"),
+    ], f"archive string, exported_at timestamp, {LINES}").write.parquet(f"{source}/order_rows.parquet")
+    spark.createDataFrame([(weekly, when, 1, "PayPal", "IT"), (weekly, when, 2, "Bonifico", "IT")],
+                          f"archive string, exported_at timestamp, {HEADERS}").write.parquet(f"{source}/order_head_rows.parquet")
+    spark.createDataFrame([(1, "S", "fornitore=F"), (2, "T", "fornitore=G")],
+                          "id long, sku string, additional_attributes string").write.parquet(f"{source}/attribute_rows.parquet")
+    texts = ["name", "description", "short_description", "base_image", "small_image", "thumbnail_image", "additional_images",
+             "product_type", "categories", "color", "size", "price", "special_price", "qty", "parent"]
+    spark.createDataFrame([(1, "S", *[None] * len(texts))], "id long, sku string, " + ", ".join(f"{c} string" for c in texts)
+                          ).write.parquet(f"{source}/article_rows.parquet")
+    written, write = [], warehouse.overwrite_table
+    monkeypatch.setattr(warehouse, "overwrite_table", lambda df, path: written.append(path) or write(df, path))
+    ranked = sorted(map(tuple, jobs.report_order(spark, source).collect()))
+    assert ranked == [(1, "2025", "04", "G", "T"), (2, "2025", "04", None, None),
+                      (3, "2025", "03", "F", "S"), (4, "2025", "03", "F", "S")]
+    # Merged lines and headers, raw catalog rows and monthly amounts are each used once or not at all.
+    assert sorted(path.rsplit("/", 1)[1] for path in written) == ["dbo_ordini_righe", "dbo_ordini_testate_pag", "order_catalog"]
+
+
 def test_report_money_keeps_every_digit(spark):
     from pyspark.sql import functions as F
 
